@@ -1,0 +1,201 @@
+"""Upserts into a stored, keyed Parquet table.
+
+``KeyedTable`` is a Parquet dataset hash-bucketed on its key
+(``<path>/_bucket=<b>/``).  An upsert:
+
+1. reduces the incoming rows to one per key (latest version, or simply the
+   incoming row in ``replace`` mode);
+2. reads only the buckets those keys fall in (partition pruning);
+3. merges old and new rows per key;
+4. writes the merged buckets to a staging folder named by the batch id,
+   then swaps them in with a dynamic partition overwrite -- every other
+   bucket is left untouched;
+5. records the batch id in the table's commit log.
+
+With ``version`` set, a stored row is replaced only by a later version, so
+applying a batch twice, or batches in another order or split, gives the
+same table.  A batch whose commit marker exists is skipped, which is how a
+stopped job resumes: it re-runs from the first batch without a marker.  A
+crash after staging but before the commit marker is repaired on the rerun by
+swapping the staged buckets in again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from featurepanel.operators.ingest import latest_versions
+from featurepanel.sources import files
+
+BUCKET = "_bucket"
+
+
+class KeyedTable:
+    """A Parquet table with one row per ``key``, upserted batch by batch."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str | Sequence[str],
+        version: str | None = None,
+        bucket_by: str | None = None,
+        buckets: int = 16,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = [key] if isinstance(key, str) else list(key)
+        self.version = version
+        self.bucket_by = bucket_by or self.keys[0]
+        self.buckets = buckets
+
+    # -- layout ---------------------------------------------------------
+    def _log(self) -> str:
+        return f"{self.path}/_commits"
+
+    def _staging(self, batch_id: str) -> str:
+        return f"{self.path}/_staging/{_safe(batch_id)}"
+
+    def _data_written(self) -> bool:
+        return any(n.startswith(f"{BUCKET}=") for n in files.list_names(self.spark, self.path))
+
+    # -- commit log -------------------------------------------------------
+    def committed_batches(self) -> set[str]:
+        """Ids of all committed batches (one small read of the commit log)."""
+        if not files.list_names(self.spark, self._log()):
+            return set()
+        return {r[0] for r in self.spark.read.parquet(self._log()).collect()}
+
+    def committed(self, batch_id: str) -> bool:
+        return batch_id in self.committed_batches()
+
+    def mark_committed(self, batch_ids: Sequence[str]) -> None:
+        """Append batch ids to the commit log (one small write)."""
+        rows = [(str(b),) for b in batch_ids]
+        self.spark.createDataFrame(rows, "batch_id string").coalesce(1).write.mode("append").parquet(self._log())
+
+    def bucket_of(self, col: str):
+        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
+
+    # -- reading ---------------------------------------------------------
+    def read(self) -> DataFrame:
+        """The current rows, without the bucket column."""
+        return self.spark.read.parquet(self.path).drop(BUCKET)
+
+    # -- writing ---------------------------------------------------------
+    def initialize(self, df: DataFrame, batch_id: str = "initial") -> None:
+        """Write the table's starting content unless that batch is committed."""
+        if self.committed(batch_id):
+            return
+        rows = df.withColumn(BUCKET, self.bucket_of(self.bucket_by))
+        rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        self.mark_committed([batch_id])
+
+    def upsert(self, incoming: DataFrame, batch_id: str) -> bool:
+        """Merge ``incoming`` into the table as batch ``batch_id``.
+
+        Returns False when the batch was already committed (nothing done).
+        """
+        if self.committed(batch_id):
+            return False
+        staging = self._staging(batch_id)
+        if not files.exists(self.spark, f"{staging}/_SUCCESS"):
+            self._stage(incoming, staging)
+        staged = self.spark.read.parquet(staging)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+        self.mark_committed([batch_id])
+        files.remove_own(self.spark, staging)
+        return True
+
+    def _reduce(self, df: DataFrame) -> DataFrame:
+        if self.version:
+            if len(self.keys) != 1:
+                raise ValueError("versioned upserts take a single key column")
+            return latest_versions(df, self.keys[0], self.version)
+        return df
+
+    def _stage(self, incoming: DataFrame, staging: str) -> None:
+        inc = self._reduce(incoming).withColumn(BUCKET, self.bucket_of(self.bucket_by))
+        inc = inc.withColumn("_incoming", F.lit(True))
+        # The buckets a batch touches: at most ``buckets`` small integers.
+        touched = [r[0] for r in inc.select(BUCKET).distinct().collect()]
+        if not touched:
+            self.spark.createDataFrame([], inc.drop("_incoming").schema).write.mode(
+                "overwrite"
+            ).partitionBy(BUCKET).parquet(staging)
+            return
+        if self._data_written():
+            current = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
+            current = current.withColumn("_incoming", F.lit(False))
+            both = current.unionByName(inc.select(*current.columns))
+        else:
+            both = inc
+        if self.version:
+            merged = latest_versions(both.drop("_incoming"), self.keys[0], self.version)
+        else:
+            # Replace mode: an incoming row wins over the stored row of its key.
+            ranked = both.groupBy(*self.keys).agg(
+                F.max_by(F.struct(*[c for c in both.columns if c not in self.keys]), F.col("_incoming")).alias("_r")
+            )
+            rest = [c for c in both.columns if c not in self.keys and c != "_incoming"]
+            merged = ranked.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+
+
+def batch_groups(batch_ids: Sequence, max_per_commit: int) -> list[list]:
+    """Consecutive runs of at most ``max_per_commit`` batch ids.
+
+    Applying a run of consecutive batches in one upsert gives the same table
+    as applying them one by one, because the merge keeps the latest version
+    of each key whatever the split.  A backfill over years of daily batches
+    therefore commits in a few large steps, while a daily run commits one
+    batch at a time.
+    """
+    if max_per_commit < 1:
+        raise ValueError("max_per_commit must be >= 1")
+    ids = list(batch_ids)
+    return [ids[i : i + max_per_commit] for i in range(0, len(ids), max_per_commit)]
+
+
+def apply_batches(
+    table: KeyedTable,
+    rows: DataFrame,
+    batch_col: str,
+    max_per_commit: int = 1,
+) -> list[list]:
+    """Upsert ``rows`` into ``table`` batch by batch, in ascending
+    ``batch_col`` order, skipping batches already committed.
+
+    Returns the groups of batch ids applied in this call.  The distinct
+    batch ids are collected to plan the run; they are few (one per day).
+    """
+    ids = batch_ids(rows, batch_col)
+    done = table.committed_batches()
+    pending = [b for b in ids if str(b) not in done]
+    groups = batch_groups(pending, max_per_commit)
+    for g in groups:
+        batch = rows.where(F.col(batch_col).isin(g)).drop(batch_col)
+        table.upsert(batch, group_id(g))
+        table.mark_committed([str(b) for b in g])
+    return groups
+
+
+def batch_ids(rows: DataFrame, batch_col: str) -> list:
+    """The distinct batch ids in ascending order (few: one per day)."""
+    return [r[0] for r in rows.select(batch_col).distinct().orderBy(batch_col).collect()]
+
+
+def group_id(group: Sequence) -> str:
+    return f"{group[0]}..{group[-1]}"
+
+
+def _safe(batch_id: str) -> str:
+    return "".join(c if c.isalnum() or c in "-_." else "_" for c in str(batch_id))
