@@ -17,6 +17,7 @@ window over the (large) expanded table.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,6 +34,11 @@ from featurepanel.functions.dates import (
 # Calendars up to this many dates are attached as a literal array.
 MAX_LITERAL_DATES = 20_000
 
+# Expansion multiplies rows by the number of dates; the input is first
+# spread over enough partitions that each task grows its slice at most
+# about this many times.
+GROWTH_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -116,6 +122,23 @@ def calendar_frame(spark: SparkSession, cal: Calendar) -> DataFrame:
     return frame.withColumn("idx", F.row_number().over(order).cast("int"))
 
 
+def spread_for_growth(df: DataFrame, growth: int) -> DataFrame:
+    """Round-robin ``df`` over enough partitions that a step multiplying
+    each row ``growth`` times keeps tasks of about the input's size.
+
+    A members file of one 128 MB partition expanded over three years of
+    weeks would otherwise become one 20 GB task.  Shuffling the input costs
+    a fraction of the output it balances.
+    """
+    factor = math.ceil(growth / GROWTH_PER_TASK)
+    if factor <= 1:
+        return df
+    sc = df.sparkSession.sparkContext
+    if df.isStreaming:
+        return df.repartition(sc.defaultParallelism * factor)
+    return df.repartition(max(sc.defaultParallelism, df.rdd.getNumPartitions() * factor))
+
+
 def expand_calendar(
     df: DataFrame,
     cal: Calendar,
@@ -124,6 +147,7 @@ def expand_calendar(
     week_col: str | None = "weekofyear",
     index_col: str | None = None,
     index_by: list[str] | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """Repeat every row of ``df`` once per calendar date.
 
@@ -131,8 +155,13 @@ def expand_calendar(
     the row's index among its entity's rows ordered by (ISO week, date).
     ``index_by`` names the entity columns; it is only needed for calendars
     too long to attach literally, where the index falls back to a window.
+    ``spread`` first spreads the input over more partitions in proportion to
+    the growth (see ``spread_for_growth``); pass False when the input is
+    already generated with the right parallelism.
     """
     spark = df.sparkSession
+    if spread:
+        df = spread_for_growth(df, cal.n_dates)
     wanted = [("date_from", date_col), ("year", year_col), ("weekofyear", week_col), ("idx", index_col)]
     wanted = [(src, dst) for src, dst in wanted if dst]
     if cal.n_dates <= MAX_LITERAL_DATES:

@@ -123,30 +123,23 @@ class KeyedTable:
         return df
 
     def _stage(self, incoming: DataFrame, staging: str) -> None:
+        # The reduced batch is used twice (bucket list, merge): checkpoint it
+        # in the shared folder instead of computing it again.
         inc = self._reduce(incoming).withColumn(BUCKET, self.bucket_of(self.bucket_by))
-        inc = inc.withColumn("_incoming", F.lit(True))
+        inc = inc.checkpoint(eager=True)
         # The buckets a batch touches: at most ``buckets`` small integers.
         touched = [r[0] for r in inc.select(BUCKET).distinct().collect()]
-        if not touched:
-            self.spark.createDataFrame([], inc.drop("_incoming").schema).write.mode(
-                "overwrite"
-            ).partitionBy(BUCKET).parquet(staging)
-            return
-        if self._data_written():
+        if touched and self._data_written():
             current = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-            current = current.withColumn("_incoming", F.lit(False))
-            both = current.unionByName(inc.select(*current.columns))
-        else:
-            both = inc
-        if self.version:
-            merged = latest_versions(both.drop("_incoming"), self.keys[0], self.version)
+            inc = inc.select(*current.columns)
+            if self.version:
+                merged = latest_versions(current.unionByName(inc), self.keys[0], self.version)
+            else:
+                # Replace mode: stored rows whose key arrives again are dropped.
+                kept = current.join(inc.select(*self.keys), self.keys, "left_anti")
+                merged = kept.unionByName(inc)
         else:
-            # Replace mode: an incoming row wins over the stored row of its key.
-            ranked = both.groupBy(*self.keys).agg(
-                F.max_by(F.struct(*[c for c in both.columns if c not in self.keys]), F.col("_incoming")).alias("_r")
-            )
-            rest = [c for c in both.columns if c not in self.keys and c != "_incoming"]
-            merged = ranked.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+            merged = inc
         merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
 
 
