@@ -17,6 +17,10 @@ gathering a group in one place:
    in earlier partitions.
 5. Join the summary back: ``idx = position - first + 1 + earlier rows``.
 
+The tagged rows are checkpointed (to the shared checkpoint folder) between
+steps 2 and 3, so steps 3 and 5 read the same slices even if an executor is
+lost and range sampling would be redone.
+
 Ties in the order are numbered consecutively in an arbitrary order, exactly
 as with ``row_number``.
 """
@@ -59,6 +63,10 @@ def with_row_number(
             "_pos": F.col("_rid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),
         }
     ).drop("_rid")
+    # The range boundaries come from sampling, and a resample may differ
+    # between two evaluations; both uses below must see the same slices, so
+    # the numbered rows are written once to the shared checkpoint folder.
+    t = t.checkpoint(eager=True)
     slices = t.groupBy("_pid", *partition_by).agg(
         F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first")
     )
