@@ -19,6 +19,7 @@ from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, judge_ob
 from featurepanel.operators.merge import KeyedTable
 from featurepanel.plans._tables import calendar, table
 from featurepanel.plans.quality import OBSERVATION_SCHEMA
+from featurepanel.sources import files
 from featurepanel.sources.workspace import new_workspace
 from featurepanel.streaming.files import (
     append_files,
@@ -36,8 +37,18 @@ MEMBER_SCHEMA = "member_id bigint, gid string, segment string, country string, s
 RUNS = 2
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """Files of table ``name`` as a stream: the folder ``<folder>/<name>.parquet``
+    when the table is stored as a folder of part files (new parts are picked
+    up as they land), else the single file of that name in ``folder``."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if files.is_dir(spark, path):
+        return file_stream(spark, path, schema)
+    return file_stream(spark, folder, schema, glob=f"{name}.parquet")
+
+
 def _observations(spark: SparkSession, folder: str) -> DataFrame:
-    return file_stream(spark, folder, OBSERVATION_SCHEMA, glob="feature_values.parquet")
+    return table_stream(spark, folder, "feature_values", OBSERVATION_SCHEMA)
 
 
 def _run_twice(start) -> None:
@@ -129,7 +140,7 @@ def stream_calendar_expand(spark: SparkSession, folder: str, root: str | None =
     out, ckpt = f"{root}/output", f"{root}/checkpoint"
 
     def panel() -> DataFrame:
-        members = file_stream(spark, folder, MEMBER_SCHEMA, glob="members.parquet").select("member_id")
+        members = table_stream(spark, folder, "members", MEMBER_SCHEMA).select("member_id")
         rows = expand_calendar(members, cal, year_col="year", week_col="weekofyear")
         rows = rows.withColumn("gid", F.col("member_id").cast("string"))
         rows = with_features(rows, 3, keys=["member_id", "date_from"])
