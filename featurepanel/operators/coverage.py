@@ -139,6 +139,99 @@ def coverage_report(pairs: DataFrame, entity: str, by: str | Sequence[str] | Non
     return pairs.agg(*aggs)
 
 
+def coverage_by_features(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    features: Sequence[str],
+) -> DataFrame:
+    """One coverage report row per right-side feature, with ``feature``
+    naming it.  Each side is scanned and summarised once for all features
+    (one join), instead of once per feature."""
+    on = _names(on)
+    entity = on[0]
+    if len(on) != 1:
+        raise ValueError("coverage_by_features joins on a single entity key")
+    lsum = left.groupBy(entity).agg(F.count(F.lit(1)).alias("_n"))
+    aggs = []
+    for i, f in enumerate(features):
+        aggs += [F.count(F.when(F.col(f).isNull(), F.lit(1))).alias(f"_m{i}"), F.count(F.col(f)).alias(f"_p{i}")]
+    rsum = right.where(F.col(entity).isNotNull()).groupBy(entity).agg(*aggs)
+    joined = lsum.join(rsum, entity, "left")
+    e, n = F.col(entity), F.col("_n")
+    cols = []
+    for i, f in enumerate(features):
+        miss = n * F.coalesce(F.col(f"_m{i}"), F.lit(1))
+        pres = n * F.coalesce(F.col(f"_p{i}"), F.lit(0))
+        cols += [
+            F.count(e).alias(f"_e{i}"),
+            F.count(F.when(miss > 0, e)).alias(f"_em{i}"),
+            F.count(F.when(pres > 0, e)).alias(f"_ep{i}"),
+            F.sum(miss).cast("bigint").alias(f"_rm{i}"),
+            F.sum(pres).cast("bigint").alias(f"_rp{i}"),
+        ]
+    wide = joined.agg(*cols)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(f).alias("feature"),
+                F.col(f"_e{i}").alias("entities"),
+                F.col(f"_em{i}").alias("entities_missing"),
+                F.col(f"_ep{i}").alias("entities_present"),
+                F.col(f"_rm{i}").alias("rows_missing"),
+                F.col(f"_rp{i}").alias("rows_present"),
+            )
+            for i, f in enumerate(features)
+        ]
+    )
+    return wide.select(F.inline(rows))
+
+
+def on_calendar(date_col: str, cal) -> Column:
+    """True when the date is one of the calendar's dates (arithmetic test)."""
+    d = F.col(date_col)
+    diff = F.datediff(d, F.lit(cal.start))
+    return d.isNotNull() & (diff >= 0) & (d <= F.lit(cal.last_date)) & (F.pmod(diff, F.lit(cal.step_days)) == 0)
+
+
+def calendar_grid_coverage(
+    entities: DataFrame,
+    right: DataFrame,
+    cal,
+    entity: str,
+    feature: str,
+    date_col: str = "date_from",
+) -> DataFrame:
+    """Coverage of ``right[feature]`` over the grid *entities x calendar
+    dates*, joined on (entity, date) -- without building the grid.
+
+    Every grid cell of an entity has the same left multiplicity (its rows in
+    ``entities``), so per entity it is enough to know how many calendar dates
+    the right side matches and its NULL / non-NULL counts on them.  A
+    cell without a match yields one missing pair.  The plan joins one row
+    per entity on each side instead of ``len(calendar)`` rows per entity.
+    """
+    n_dates = cal.n_dates
+    f = F.col(feature)
+    cells = (
+        right.where(F.col(entity).isNotNull() & on_calendar(date_col, cal))
+        .groupBy(entity, date_col)
+        .agg(F.count(F.when(f.isNull(), F.lit(1))).alias("_m"), F.count(f).alias("_p"))
+    )
+    per_entity = cells.groupBy(entity).agg(
+        F.count(F.lit(1)).alias("_k"), F.sum("_m").alias("_msum"), F.sum("_p").alias("_psum")
+    )
+    lsum = entities.groupBy(entity).agg(F.count(F.lit(1)).alias("_n"))
+    joined = lsum.join(per_entity, entity, "left")
+    unmatched = F.lit(n_dates) - F.coalesce(F.col("_k"), F.lit(0))
+    pairs = joined.select(
+        entity,
+        (F.col("_n") * (unmatched + F.coalesce(F.col("_msum"), F.lit(0)))).alias("_miss"),
+        (F.col("_n") * F.coalesce(F.col("_psum"), F.lit(0))).alias("_pres"),
+    )
+    return coverage_report(pairs, entity)
+
+
 def coverage_detail(
     left: DataFrame,
     right: DataFrame,

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurepanel.functions.keys import feature_key, trim_blanks
-from featurepanel.operators.calendar import expand_calendar
 from featurepanel.operators.coverage import (
     approx_coverage_audit,
     audit_pairs,
+    calendar_grid_coverage,
+    coverage_by_features,
     coverage_audit,
     coverage_detail,
     coverage_report,
@@ -69,21 +70,11 @@ def week_aligned_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coverage_by_feature(spark: SparkSession, folder: str) -> DataFrame:
-    """One coverage report per right-side feature (feat_0, feat_1).
-
-    The left side is summarised once per id and shared by both reports.
-    """
+    """One coverage report per right-side feature (feat_0, feat_1), from a
+    single scan and summary of each side."""
     left = _activity(spark, folder, "id")
-    reports = []
-    for f in ("feat_0", "feat_1"):
-        right = _scores(spark, folder, f, "_f")
-        reports.append(
-            coverage_audit(left, right, on="id", feature="_f").select(F.lit(f).alias("feature"), *REPORT)
-        )
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    right = table(spark, folder, "score_panel").select("id", "feat_0", "feat_1")
+    return coverage_by_features(left, right, "id", ["feat_0", "feat_1"]).select("feature", *REPORT)
 
 
 def entity_coverage_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,9 +98,8 @@ def calendar_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How completely activity_panel fills the member x week grid."""
     cal = calendar(spark, folder)
     members = table(spark, folder, "members").select(F.col("member_id").alias("id"))
-    grid = expand_calendar(members, cal, week_col=None)
     right = _activity(spark, folder, "id", "date_from", "feat_0")
-    return coverage_audit(grid, right, on=["id", "date_from"], feature="feat_0", entity="id").select(*REPORT)
+    return calendar_grid_coverage(members, right, cal, entity="id", feature="feat_0").select(*REPORT)
 
 
 def feature_values_coverage(spark: SparkSession, folder: str) -> DataFrame:
