@@ -20,16 +20,15 @@ def key_violations(df: DataFrame, keys: Sequence[str] = ("id", "date_from")) ->
     grouping semantics); ``n_versions = 1`` means the repeats are exact
     copies.
 
-    The rows are hash-partitioned by the key once; both aggregations then
-    run on that partitioning (a clustering on the key also clusters on all
-    columns), so the plan has a single shuffle.
+    Both aggregations combine map-side before they shuffle: exact copies
+    collapse first, then each task sends one partial count per key, so a
+    key holding a large share of the rows never lands whole in one task.
     """
     keys = list(keys)
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    keyed = df.where(cond).repartition(*keys)
-    versions = keyed.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    versions = df.where(cond).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
     return (
         versions.groupBy(*keys)
         .agg(F.sum("_c").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))

@@ -100,3 +100,33 @@ def approx_members_per_feature(spark: SparkSession, folder: str, lg_config_k: in
     return specs.join(per_feature, "feature", "left").select(
         "feature", F.coalesce(F.col("_est"), F.lit(0)).cast("bigint").alias("members_est")
     )
+
+
+def feature_lateness(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """How late each registered feature's observations land: rows, share
+    landing more than 7 days after measurement, and the median, 95th
+    percentile and maximum lag in hours (valid observations only).
+
+    Quantiles are approximate (Greenwald-Khanna summaries merged across
+    partitions, relative rank error 1/accuracy), so a hot feature never
+    gathers its values in one task.  The figures size streaming watermarks.
+    """
+    judged = _judged(spark, folder).where(F.col("reason").isNull())
+    lag_h = (F.unix_micros("ingested_at") - F.unix_micros("obs_ts")) / F.lit(3_600_000_000)
+    per_feature = judged.select("feature_key", lag_h.alias("lag_h")).groupBy("feature_key").agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        F.avg((F.col("lag_h") > 7 * 24).cast("double")).alias("share_late_7d"),
+        F.percentile_approx("lag_h", 0.5, accuracy).alias("lag_p50_h"),
+        F.percentile_approx("lag_h", 0.95, accuracy).alias("lag_p95_h"),
+        F.max("lag_h").alias("lag_max_h"),
+    )
+    specs = maybe_broadcast(table(spark, folder, "feature_specs").select(F.col("feature").alias("feature_key")))
+    out = specs.join(per_feature, "feature_key", "left")
+    return out.select(
+        F.col("feature_key").alias("feature"),
+        F.coalesce("n_obs", F.lit(0)).alias("n_obs"),
+        "share_late_7d",
+        "lag_p50_h",
+        "lag_p95_h",
+        "lag_max_h",
+    )

@@ -118,9 +118,48 @@ def test_panel_dedupe(spark, odd):
     assert out.exceptAll(raw).count() == 0
 
 
+VALID_OBS = """
+    SELECT lower(trim(feature, ' ' || chr(9))) AS feature_key, obs_ts, ingested_at,
+           (obs_ts AT TIME ZONE 'UTC')::DATE AS d
+    FROM feature_values
+    WHERE member_id IS NOT NULL
+      AND lower(trim(feature, ' ' || chr(9))) IN (SELECT feature FROM feature_specs)
+      AND obs_ts >= TIMESTAMPTZ '2020-12-24 00:00:00+00' AND obs_ts < TIMESTAMPTZ '2023-12-28 00:00:00+00'
+"""
+
+
 def test_stream_weekly_counts_late(spark, small):
     out = streams.stream_weekly_counts_late(spark, small)
     assert out.columns == ["week_start", "feature_key", "n_obs"]
     rows = out.collect()
     assert rows and all(r.week_start.weekday() == 3 for r in rows)  # Thursdays
-    assert out.groupBy("week_start", "feature_key").count().where("count > 1").count() == 0
+    # One micro-batch: nothing is late, so every emitted week holds its exact count.
+    _, exact = duckdb_rows(
+        f"""SELECT DATE '2020-12-24' + (7 * ((d - DATE '2020-12-24') // 7))::INTEGER AS week_start,
+                   feature_key, count(*) FROM ({VALID_OBS}) GROUP BY 1, 2""",
+        small,
+    )
+    exact = {(w, k): n for w, k, n in exact}
+    assert {(r.week_start, r.feature_key): r.n_obs for r in rows}.items() <= exact.items()
+
+
+def test_feature_lateness(spark, small):
+    got = {r.feature: r for r in quality.feature_lateness(spark, small).collect()}
+    _, exact = duckdb_rows(
+        f"""SELECT s.feature, count(o.feature_key),
+                   avg(CASE WHEN epoch(o.ingested_at) - epoch(o.obs_ts) > 7 * 86400 THEN 1.0 ELSE 0.0 END),
+                   max((epoch(o.ingested_at) - epoch(o.obs_ts)) / 3600.0),
+                   list((epoch(o.ingested_at) - epoch(o.obs_ts)) / 3600.0 ORDER BY o.obs_ts)
+            FROM feature_specs s LEFT JOIN ({VALID_OBS}) o ON o.feature_key = s.feature GROUP BY 1""",
+        small,
+    )
+    assert set(got) == {e[0] for e in exact}
+    for feature, n, share, mx, lags in exact:
+        g = got[feature]
+        assert g.n_obs == n
+        if n == 0:
+            continue
+        assert abs(g.share_late_7d - share) < 1e-9 and abs(g.lag_max_h - mx) < 1e-6
+        lags = sorted(x for x in lags if x is not None)
+        rank = sum(1 for x in lags if x <= g.lag_p50_h)
+        assert abs(rank - 0.5 * n) <= max(2, 0.01 * n)
