@@ -63,19 +63,27 @@ class KeyedTable:
         return any(n.startswith(f"{BUCKET}=") for n in files.list_names(self.spark, self.path))
 
     # -- commit log -------------------------------------------------------
+    # One small text file per commit under ``_commits/``, listing the batch
+    # ids it applied, one per line; the whole log is read in one pass.
     def committed_batches(self) -> set[str]:
-        """Ids of all committed batches (one small read of the commit log)."""
+        """Ids of all committed batches."""
         if not files.list_names(self.spark, self._log()):
             return set()
-        return {r[0] for r in self.spark.read.parquet(self._log()).collect()}
+        return {r[0] for r in self.spark.read.text(self._log()).collect() if r[0]}
 
     def committed(self, batch_id: str) -> bool:
-        return batch_id in self.committed_batches()
+        return str(batch_id) in self.committed_batches()
+
+    @staticmethod
+    def committed_in(done: set[str], batch_id) -> bool:
+        """Whether ``batch_id`` is in a set read by ``committed_batches``."""
+        return str(batch_id) in done
 
     def mark_committed(self, batch_ids: Sequence[str]) -> None:
-        """Append batch ids to the commit log (one small write)."""
-        rows = [(str(b),) for b in batch_ids]
-        self.spark.createDataFrame(rows, "batch_id string").coalesce(1).write.mode("append").parquet(self._log())
+        ids = [str(b) for b in batch_ids]
+        if ids:
+            name = _safe(ids[0] if len(ids) == 1 else f"{ids[0]}..{ids[-1]}")
+            files.write_text(self.spark, f"{self._log()}/{name}.txt", "\n".join(ids) + "\n")
 
     def bucket_of(self, col: str):
         return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
@@ -172,7 +180,7 @@ def apply_batches(
     """
     ids = batch_ids(rows, batch_col)
     done = table.committed_batches()
-    pending = [b for b in ids if str(b) not in done]
+    pending = [b for b in ids if not table.committed_in(done, b)]
     groups = batch_groups(pending, max_per_commit)
     for g in groups:
         batch = rows.where(F.col(batch_col).isin(g)).drop(batch_col)

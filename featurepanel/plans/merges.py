@@ -76,7 +76,7 @@ def weekly_panel_upsert(
 
     ids = batch_ids(good, "_batch")
     done = panel.committed_batches()
-    pending = [b for b in ids if str(b) not in done]
+    pending = [b for b in ids if not panel.committed_in(done, b)]
     for g in batch_groups(pending, _per_commit(len(ids), commits)):
         bid = group_id(g)
         inc = good.where(F.col("_batch").isin(g)).drop("_batch")

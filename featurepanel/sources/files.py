@@ -31,6 +31,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create (or replace) a small text file (parent folders included)."""
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Recursively delete a folder this process created itself (staging
     data); never call it on a path that came from a caller."""
