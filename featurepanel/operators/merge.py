@@ -22,6 +22,7 @@ swapping the staged buckets in again.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,15 @@ from featurepanel.sources import files
 
 BUCKET = "_bucket"
 
+# Target stored bytes per bucket when the bucket count is derived from data size.
+BUCKET_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = 20_000
+
+
+def buckets_for(n_bytes: int, minimum: int = 16) -> int:
+    """A bucket count that keeps buckets near ``BUCKET_BYTES`` of input."""
+    return int(min(MAX_BUCKETS, max(minimum, math.ceil(n_bytes / BUCKET_BYTES))))
+
 
 class KeyedTable:
     """A Parquet table with one row per ``key``, upserted batch by batch."""
@@ -50,7 +60,10 @@ class KeyedTable:
         self.keys = [key] if isinstance(key, str) else list(key)
         self.version = version
         self.bucket_by = bucket_by or self.keys[0]
-        self.buckets = buckets
+        # The bucket count is fixed when the table is created: a table that
+        # exists keeps the count recorded with it.
+        recorded = files.read_text(spark, f"{self.path}/_meta/buckets")
+        self.buckets = int(recorded) if recorded else buckets
 
     # -- layout ---------------------------------------------------------
     def _log(self) -> str:
@@ -65,6 +78,10 @@ class KeyedTable:
     # -- commit log -------------------------------------------------------
     # One small text file per commit under ``_commits/``, listing the batch
     # ids it applied, one per line; the whole log is read in one pass.
+    def _record_layout(self) -> None:
+        if files.read_text(self.spark, f"{self.path}/_meta/buckets") is None:
+            files.write_text(self.spark, f"{self.path}/_meta/buckets", str(self.buckets))
+
     def committed_batches(self) -> set[str]:
         """Ids of all committed batches."""
         if not files.list_names(self.spark, self._log()):
@@ -98,6 +115,7 @@ class KeyedTable:
         """Write the table's starting content unless that batch is committed."""
         if self.committed(batch_id):
             return
+        self._record_layout()
         rows = df.withColumn(BUCKET, self.bucket_of(self.bucket_by))
         rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
         self.mark_committed([batch_id])
@@ -109,6 +127,7 @@ class KeyedTable:
         """
         if self.committed(batch_id):
             return False
+        self._record_layout()
         staging = self._staging(batch_id)
         if not files.exists(self.spark, f"{staging}/_SUCCESS"):
             self._stage(incoming, staging)

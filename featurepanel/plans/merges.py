@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from featurepanel.functions.dates import utc_date
 from featurepanel.operators.calendar import expand_calendar
 from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, judge_observations, known_features
-from featurepanel.operators.merge import KeyedTable, apply_batches, batch_groups, batch_ids, group_id
+from featurepanel.operators.merge import KeyedTable, apply_batches, batch_groups, batch_ids, buckets_for, group_id
+from featurepanel.sources import files
 from featurepanel.operators.weekly import period_start, weekly_means
 from featurepanel.plans._tables import PANEL_FEATURES, calendar, table
 from featurepanel.plans.quality import OBSERVATION_SCHEMA
@@ -21,8 +22,12 @@ from featurepanel.sources.workspace import new_workspace
 BACKFILL_COMMITS = 4
 
 
+def _observations_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}/feature_values.parquet"
+
+
 def _observations(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{folder.rstrip('/')}/feature_values.parquet")
+    return spark.read.schema(OBSERVATION_SCHEMA).parquet(_observations_path(folder))
 
 
 def _per_commit(n_batches: int, commits: int) -> int:
@@ -40,7 +45,8 @@ def feature_values_merge(
     resumes after the last committed batch."""
     root = root or new_workspace(spark, "merge")
     obs = _observations(spark, folder).withColumn("_batch", utc_date("ingested_at"))
-    tbl = KeyedTable(spark, f"{root}/feature_values_merged", "obs_id", version="ingested_at")
+    buckets = buckets_for(files.size_bytes(spark, _observations_path(folder)))
+    tbl = KeyedTable(spark, f"{root}/feature_values_merged", "obs_id", version="ingested_at", buckets=buckets)
     n = len(batch_ids(obs, "_batch"))
     apply_batches(tbl, obs, "_batch", _per_commit(n, commits))
     return tbl.read().select(*[c for c in obs.columns if c != "_batch"])
@@ -68,8 +74,11 @@ def weekly_panel_upsert(
     good = judged.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
     good = good.withColumn("_batch", utc_date("ingested_at"))
 
-    store = KeyedTable(spark, f"{root}/clean_observations", "obs_id", version="ingested_at")
-    panel = KeyedTable(spark, f"{root}/weekly_feature_panel", ["member_id", "date_from"], bucket_by="member_id")
+    buckets = buckets_for(files.size_bytes(spark, _observations_path(folder)))
+    store = KeyedTable(spark, f"{root}/clean_observations", "obs_id", version="ingested_at", buckets=buckets)
+    panel = KeyedTable(
+        spark, f"{root}/weekly_feature_panel", ["member_id", "date_from"], bucket_by="member_id", buckets=buckets
+    )
     grid = expand_calendar(members, cal, week_col=None)
     empty = grid.select("member_id", "date_from", *[F.lit(None).cast("double").alias(f) for f in PANEL_FEATURES])
     panel.initialize(empty)

@@ -16,7 +16,7 @@ from featurepanel.functions.keys import feature_key
 from featurepanel.operators.calendar import expand_calendar
 from featurepanel.operators.features import with_features
 from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, judge_observations, known_features
-from featurepanel.operators.merge import KeyedTable
+from featurepanel.operators.merge import KeyedTable, buckets_for
 from featurepanel.plans._tables import calendar, table
 from featurepanel.plans.quality import OBSERVATION_SCHEMA
 from featurepanel.sources import files
@@ -155,7 +155,9 @@ def stream_feature_values_merge(spark: SparkSession, folder: str, root: str | No
     table, keeping the version with the latest ingested_at.  A replayed
     micro-batch is recognised by its id and changes nothing."""
     root = root or new_workspace(spark, "stream_merge")
-    tbl = KeyedTable(spark, f"{root}/table", "obs_id", version="ingested_at")
+    # Buckets sized from the data at rest; the table keeps the count it was created with.
+    tbl = KeyedTable(spark, f"{root}/table", "obs_id", version="ingested_at",
+                     buckets=buckets_for(files.size_bytes(spark, folder)))
     ckpt = f"{root}/checkpoint"
     _run_twice(lambda: epoch_folders(_observations(spark, folder), ckpt, lambda df, i: tbl.upsert(df, f"epoch-{i}")))
     cols = [c.split()[0] for c in OBSERVATION_SCHEMA.split(", ")]

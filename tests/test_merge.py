@@ -76,3 +76,12 @@ def test_replace_mode(spark):
 def test_batch_groups():
     assert batch_groups([1, 2, 3, 4, 5], 2) == [[1, 2], [3, 4], [5]]
     assert batch_groups([], 3) == []
+
+
+def test_bucket_count_is_kept_with_the_table(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA).drop("day")
+    path = tempfile.mkdtemp(prefix="merge-", dir="/tmp") + "/t"
+    KeyedTable(spark, path, "obs_id", version="ingested_at", buckets=3).upsert(df, "b1")
+    reopened = KeyedTable(spark, path, "obs_id", version="ingested_at", buckets=50)
+    assert reopened.buckets == 3
+    assert sorted(r.obs_id for r in reopened.read().collect()) == [1, 2, 3, 4]
