@@ -19,27 +19,43 @@ from featurepanel.functions.hashing import seeded_uniform
 MAX_SPECS = 10_000
 
 
+def _needs_escape(df: DataFrame, keys: Sequence[str]) -> bool:
+    types = dict(df.dtypes)
+    return any(types.get(k) == "string" for k in keys)
+
+
 def with_features(
     df: DataFrame,
     n: int,
-    keys: Sequence[str],
+    keys: Sequence[str] = (),
     seed: int = 1,
     prefix: str = "feat_",
     scale: float = 100.0,
+    method: str = "hash",
 ) -> DataFrame:
     """Add ``prefix0 .. prefix{n-1}``; feature ``i`` lies in
     ``[0, scale * (i + 1))`` and uses seed ``seed + i``.
 
-    Columns of the same name are replaced; ``n <= 0`` returns ``df`` as is.
-    All features are added in one projection.
+    ``method='hash'`` (the default) hashes the row's ``keys``, so values
+    are reproducible under any partitioning.  ``method='rand'`` uses
+    ``rand(seed + i)`` for tables without a key; its values depend on the
+    partitioning.  Columns of the same name are replaced; ``n <= 0`` returns
+    ``df`` as is.  All features are added in one projection.
     """
     if n <= 0:
         return df
-    cols = {
-        f"{prefix}{i}": seeded_uniform(seed + i, *keys) * F.lit(scale * (i + 1))
-        for i in range(n)
-    }
-    return df.withColumns(cols)
+    if method not in ("hash", "rand"):
+        raise ValueError(f"unknown method {method!r}; expected 'hash' or 'rand'")
+    if method == "hash" and not keys:
+        raise ValueError("hashed features need key columns; use method='rand' for keyless tables")
+    escape = method == "hash" and _needs_escape(df, keys)
+
+    def draw(i: int):
+        if method == "rand":
+            return F.rand(seed + i)
+        return seeded_uniform(seed + i, *keys, escape=escape)
+
+    return df.withColumns({f"{prefix}{i}": draw(i) * F.lit(scale * (i + 1)) for i in range(n)})
 
 
 def spec_features(
@@ -82,5 +98,5 @@ def spec_features(
     return exploded.select(
         F.col(key),
         F.col("_feature").alias("feature"),
-        (seeded_uniform(F.col("_salt"), F.col(key)) * F.col("_scale")).alias("value"),
+        (seeded_uniform(F.col("_salt"), F.col(key), escape=_needs_escape(df, [key])) * F.col("_scale")).alias("value"),
     )

@@ -19,8 +19,7 @@ from featurepanel.operators.coverage import (
 )
 from featurepanel.operators.joins import attach
 from featurepanel.plans._tables import calendar, table
-from featurepanel.sources.datasets import read_dataset, write_dataset
-from featurepanel.sources.tables import register_view
+from featurepanel.operators.workflow import audit_and_store
 from featurepanel.sources.workspace import new_workspace
 
 REPORT = ["entities", "entities_missing", "entities_present", "rows_missing", "rows_present"]
@@ -41,25 +40,17 @@ def coverage_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     return coverage_audit(left, right, on="id", feature="f_1").select(*REPORT)
 
 
-def audit_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Coverage of score_panel's feat_0 (as f_0) over activity_panel, on id."""
-    left = _activity(spark, folder, "id")
-    right = _scores(spark, folder, "feat_0", "f_0")
-    return coverage_audit(left, right, on="id", feature="f_0").select(*REPORT)
-
-
 def audit_workflow(spark: SparkSession, folder: str, root: str | None = None, name: str = "coverage_report") -> DataFrame:
-    """Audit, store the one-row report as a single Parquet file at
-    ``<root>/data/<name>.parquet``, reload it and read it through a view.
+    """Audit score_panel's feat_0 (as f_0) over activity_panel on id, store
+    the one-row report as a single Parquet file at ``<root>/data/<name>.parquet``,
+    reload it and read it through a view.
 
     ``root`` is the storage root (a folder or bucket URI); by default a new
     workspace in the shared folder.
     """
-    root = root or new_workspace(spark, "audit")
-    write_dataset(audit_report(spark, folder), root, name, mode="overwrite", single_file=True)
-    stored = read_dataset(spark, root, name)
-    register_view(stored, "coverage_report")
-    return spark.sql(f"SELECT {', '.join(REPORT)} FROM coverage_report LIMIT 5")
+    left = _activity(spark, folder, "id")
+    right = _scores(spark, folder, "feat_0", "f_0")
+    return audit_and_store(left, right, "id", "f_0", root or new_workspace(spark, "audit"), name)
 
 
 def week_aligned_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,8 +184,8 @@ def project_rename(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def direct_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The feat_0 audit computed on the materialised join (for comparison
-    with ``audit_report``; quadratic in repeated keys)."""
+    """The feat_0 audit computed on the materialised join, as a check of the
+    summary-based audit (quadratic in repeated keys; use on small tables)."""
     pairs = attach(_activity(spark, folder, "id"), _scores(spark, folder, "feat_0", "f_0"), on="id")
     return audit_pairs(pairs, "id", "f_0")
 

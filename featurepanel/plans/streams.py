@@ -28,6 +28,7 @@ from featurepanel.streaming.files import (
     latest_per_key,
     read_epochs,
     run_available,
+    run_microbatch,
     write_epoch,
 )
 
@@ -74,7 +75,7 @@ def stream_microbatch(spark: SparkSession, folder: str, root: str | None = None)
     """feature_values with panel keys per row, appended to a Parquet folder."""
     root = root or new_workspace(spark, "stream_keys")
     out, ckpt = f"{root}/output", f"{root}/checkpoint"
-    _run_twice(lambda: append_files(observation_keys(_observations(spark, folder)), out, ckpt))
+    _run_twice(lambda: run_microbatch(_observations(spark, folder), observation_keys, out, ckpt))
     return spark.read.parquet(out)
 
 

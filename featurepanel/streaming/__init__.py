@@ -23,6 +23,7 @@ from featurepanel.streaming.files import (
     latest_per_key,
     read_epochs,
     run_available,
+    run_microbatch,
     write_epoch,
 )
 
@@ -33,5 +34,6 @@ __all__ = [
     "latest_per_key",
     "read_epochs",
     "run_available",
+    "run_microbatch",
     "write_epoch",
 ]

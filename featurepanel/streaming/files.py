@@ -105,3 +105,21 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
     return query
+
+
+def run_microbatch(
+    stream: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    output: str,
+    checkpoint: str,
+    interval: int | None = None,
+) -> StreamingQuery:
+    """Apply a stateless ``transform`` to an arriving stream and append the
+    result to a Parquet folder, with progress in ``checkpoint``.
+
+    Without ``interval`` the backlog is consumed and the query stops (and
+    this call waits for it); with ``interval`` seconds it keeps running and
+    the running query is returned.
+    """
+    query = append_files(stream.transform(transform), output, checkpoint, trigger_seconds=interval)
+    return query if interval else run_available(query)

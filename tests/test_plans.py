@@ -163,3 +163,9 @@ def test_feature_lateness(spark, small):
         lags = sorted(x for x in lags if x is not None)
         rank = sum(1 for x in lags if x <= g.lag_p50_h)
         assert abs(rank - 0.5 * n) <= max(2, 0.01 * n)
+
+
+def test_summary_audit_equals_direct_join(spark, odd):
+    summary = coverage.audit_workflow(spark, odd).collect()
+    direct = coverage.direct_audit(spark, odd).collect()
+    assert [tuple(r) for r in summary] == [tuple(r) for r in direct]

@@ -86,3 +86,28 @@ def test_workspace(spark):
     root = shared_root(spark)
     a, b = new_workspace(spark, "x"), new_workspace(spark, "x")
     assert a != b and a.startswith(root)
+
+
+def test_audit_and_store(spark):
+    from featurepanel.operators.workflow import audit_and_store
+
+    left = spark.createDataFrame([(1,), (1,), (2,), (None,)], "id bigint")
+    right = spark.createDataFrame([(1, 3.0), (2, None)], "id bigint, f_0 double")
+    root = "file://" + tempfile.mkdtemp(prefix="audit-", dir="/tmp")
+    out = audit_and_store(left, right, "id", "f_0", root, "enjoy")
+    assert [tuple(r) for r in out.collect()] == [(2, 1, 1, 2, 2)]
+    assert read_dataset(spark, root, "enjoy").count() == 1
+
+
+def test_run_microbatch(spark):
+    from pyspark.sql import functions as F
+
+    from featurepanel.streaming import file_stream, run_microbatch
+
+    src = tempfile.mkdtemp(prefix="src-", dir="/tmp")
+    spark.createDataFrame([(1,), (2,)], "k bigint").write.mode("overwrite").parquet(src + "/a")
+    out, ckpt = src + "_out", src + "_ckpt"
+    stream = file_stream(spark, src + "/a", "k bigint")
+    run_microbatch(stream, lambda d: d.withColumn("k2", F.col("k") * 2), out, ckpt)
+    run_microbatch(file_stream(spark, src + "/a", "k bigint"), lambda d: d.withColumn("k2", F.col("k") * 2), out, ckpt)
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [(1, 2), (2, 4)]

@@ -70,3 +70,25 @@ def test_spec_features(spark):
     for r in rows:
         if r.feature == "feat_0":
             assert r.value == by_member[r.member_id]
+
+
+def test_rand_method_and_string_keys(spark):
+    df = spark.createDataFrame([("a|b", "c"), ("a", "b|c")], "x string, y string")
+    rows = with_features(df, 1, ["x", "y"]).collect()
+    assert rows[0].feat_0 != rows[1].feat_0  # escaped separators keep keys apart
+    keyless = with_features(spark.range(10), 2, method="rand")
+    assert all(0 <= r.feat_0 < 100 and 0 <= r.feat_1 < 200 for r in keyless.collect())
+
+
+def test_synthetic_panel_same_on_any_partitioning(spark):
+    import datetime as dt
+
+    from featurepanel.operators.calendar import Calendar
+    from featurepanel.operators.panel import synthetic_panel
+
+    cal = Calendar("c", dt.date(1984, 1, 1), dt.date(1987, 1, 1), 7)
+    one = synthetic_panel(spark, 30, 2, cal, num_partitions=1)
+    many = synthetic_panel(spark, 30, 2, cal, num_partitions=8)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    idx = one.groupBy("id").agg(F.count("*").alias("n"), F.count_distinct("idx").alias("d"), F.max("idx").alias("hi"))
+    assert {(r.n, r.d, r.hi) for r in idx.collect()} == {(157, 157, 157)}
