@@ -169,3 +169,29 @@ def test_summary_audit_equals_direct_join(spark, odd):
     summary = coverage.audit_workflow(spark, odd).collect()
     direct = coverage.direct_audit(spark, odd).collect()
     assert [tuple(r) for r in summary] == [tuple(r) for r in direct]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_audit_plan_prunes_and_pushes_down(spark, small):
+    plan = _plan(coverage.coverage_audit_job(spark, small))
+    assert "ReadSchema: struct<id:bigint,feat_1:double>" in plan
+    assert "ReadSchema: struct<id:bigint>" in plan
+    assert "IsNotNull(id)" in plan
+    assert "Expand" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_calendar_jobs_do_not_shuffle_the_expansion(spark, small):
+    plan = _plan(panels.calendar_expand(spark, small))
+    assert "Generate inline" in plan
+    assert "Window" not in plan and "Join" not in plan
+    grid = _plan(coverage.calendar_coverage_audit(spark, small))
+    assert "Generate" not in grid  # the member x week grid is never built
+
+
+def test_no_python_udfs_anywhere(spark, small):
+    for name in ("weekly_feature_panel", "entity_row_number", "feature_values_ingest", "spec_driven_features"):
+        plan = _plan(JOBS[name](spark, small))
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
