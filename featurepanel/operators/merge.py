@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from featurepanel.operators.ingest import latest_versions
 from featurepanel.sources import files
+from featurepanel.sources.workspace import reliable_checkpoint
 
 BUCKET = "_bucket"
 
@@ -153,7 +154,7 @@ class KeyedTable:
         # The reduced batch is used twice (bucket list, merge): checkpoint it
         # in the shared folder instead of computing it again.
         inc = self._reduce(incoming).withColumn(BUCKET, self.bucket_of(self.bucket_by))
-        inc = inc.checkpoint(eager=True)
+        inc = reliable_checkpoint(inc)
         # The buckets a batch touches: at most ``buckets`` small integers.
         touched = [r[0] for r in inc.select(BUCKET).distinct().collect()]
         if touched and self._data_written():

@@ -32,6 +32,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurepanel.sources.workspace import reliable_checkpoint
+
 _POS_BITS = 33
 
 
@@ -66,7 +68,7 @@ def with_row_number(
     # The range boundaries come from sampling, and a resample may differ
     # between two evaluations; both uses below must see the same slices, so
     # the numbered rows are written once to the shared checkpoint folder.
-    t = t.checkpoint(eager=True)
+    t = reliable_checkpoint(t)
     slices = t.groupBy("_pid", *partition_by).agg(
         F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first")
     )

@@ -12,11 +12,11 @@ from featurepanel.functions.dates import utc_date
 from featurepanel.operators.calendar import expand_calendar
 from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, judge_observations, known_features
 from featurepanel.operators.merge import KeyedTable, apply_batches, batch_groups, batch_ids, buckets_for, group_id
-from featurepanel.sources import files
 from featurepanel.operators.weekly import period_start, weekly_means
 from featurepanel.plans._tables import PANEL_FEATURES, calendar, table
 from featurepanel.plans.quality import OBSERVATION_SCHEMA
-from featurepanel.sources.workspace import new_workspace
+from featurepanel.sources import files
+from featurepanel.sources.workspace import new_workspace, reliable_checkpoint
 
 # A backfill over the whole history commits in about this many steps.
 BACKFILL_COMMITS = 4
@@ -109,4 +109,4 @@ def _touched_weeks(spark: SparkSession, store: KeyedTable, inc: DataFrame, cal)
         old_weeks = old.select("member_id", period_start(F.col("obs_ts"), cal).alias("date_from"))
         new_weeks = new_weeks.unionByName(old_weeks)
     weeks = new_weeks.where(F.col("date_from").isNotNull() & F.col("member_id").isNotNull()).distinct()
-    return weeks.checkpoint(eager=True)
+    return reliable_checkpoint(weeks)

@@ -8,6 +8,7 @@ survives the loss of any one machine -- unlike a machine-local temp folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,17 +18,22 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Falls back to the SparkContext's checkpoint directory when the setting
-    was given through ``setCheckpointDir``.  Raises when neither is set: a
-    job must not silently fall back to a machine-local folder.
+    was given through ``setCheckpointDir``.  When neither is set, a session
+    with a ``local`` master (one machine, so every folder is shared) gets a
+    fresh temporary folder of its own; on a cluster this raises, because a
+    machine-local folder would not survive the loss of that machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir "
-            "(or SparkContext.setCheckpointDir) to a location all executors can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder configured: set spark.checkpoint.dir "
+                "(or SparkContext.setCheckpointDir) to a location all executors can reach"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="featurepanel-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -39,3 +45,10 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     read from it, so nothing here deletes it.
     """
     return f"{shared_root(spark)}/featurepanel/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint(eager=True)`` into the shared folder: cuts the lineage
+    and keeps the rows where every executor can read them after a loss."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
