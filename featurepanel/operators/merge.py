@@ -107,9 +107,19 @@ class KeyedTable:
         return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
 
     # -- reading ---------------------------------------------------------
-    def read(self) -> DataFrame:
-        """The current rows, without the bucket column."""
-        return self.spark.read.parquet(self.path).drop(BUCKET)
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, without the bucket column; with ``buckets`` only
+        those buckets are read (partition pruning, no other files opened)."""
+        rows = self.spark.read.parquet(self.path)
+        if buckets is not None:
+            rows = rows.where(F.col(BUCKET).isin(list(buckets)))
+        return rows.drop(BUCKET)
+
+    def buckets_of(self, df: DataFrame, col: str | None = None) -> list[int]:
+        """The buckets the values of ``col`` (default: the bucketing column)
+        in ``df`` fall in; at most ``buckets`` small integers."""
+        b = self.bucket_of(col or self.bucket_by).alias(BUCKET)
+        return sorted(r[0] for r in df.select(b).distinct().collect())
 
     # -- writing ---------------------------------------------------------
     def initialize(self, df: DataFrame, batch_id: str = "initial") -> None:

@@ -105,7 +105,10 @@ def _touched_weeks(spark: SparkSession, store: KeyedTable, inc: DataFrame, cal)
     versions they may replace; checkpointed, because the store changes next."""
     new_weeks = inc.select("member_id", period_start(F.col("obs_ts"), cal).alias("date_from"))
     if store.committed_batches():
-        old = store.read().join(inc.select("obs_id").distinct(), "obs_id", "left_semi")
+        # Only the store buckets the batch's obs_ids fall in can hold their
+        # earlier versions.
+        ids = inc.select("obs_id").distinct()
+        old = store.read(store.buckets_of(ids)).join(ids, "obs_id", "left_semi")
         old_weeks = old.select("member_id", period_start(F.col("obs_ts"), cal).alias("date_from"))
         new_weeks = new_weeks.unionByName(old_weeks)
     weeks = new_weeks.where(F.col("date_from").isNotNull() & F.col("member_id").isNotNull()).distinct()
