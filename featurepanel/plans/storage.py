@@ -4,6 +4,8 @@ collection."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -29,8 +31,11 @@ EMPTY_SIDE_SCHEMA = "id string, name int, attr_one double, attr_two double"
 
 
 def _as_uri(root: str) -> str:
-    """A bucket-style URI for a root: kept as is when it has a scheme."""
-    return root if "://" in root else f"file://{root}"
+    """A bucket-style URI for a root: kept as is when it has a scheme
+    (``gs://b``, ``file:/x``), else a ``file://`` URI of the absolute path."""
+    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", root):
+        return root
+    return f"file://{root}"
 
 
 def parquet_scan(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
