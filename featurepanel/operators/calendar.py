@@ -135,7 +135,8 @@ def spread_for_growth(df: DataFrame, growth: int) -> DataFrame:
         return df
     sc = df.sparkSession.sparkContext
     if df.isStreaming:
-        return df.repartition(sc.defaultParallelism * factor)
+        # A micro-batch's size is unknown up front; spread it over the cores.
+        return df.repartition(sc.defaultParallelism)
     return df.repartition(max(sc.defaultParallelism, df.rdd.getNumPartitions() * factor))
 
 
