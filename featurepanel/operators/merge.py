@@ -201,14 +201,19 @@ def apply_batches(
     rows: DataFrame,
     batch_col: str,
     max_per_commit: int = 1,
+    commits: int | None = None,
 ) -> list[list]:
     """Upsert ``rows`` into ``table`` batch by batch, in ascending
     ``batch_col`` order, skipping batches already committed.
 
+    ``commits`` (a backfill target) overrides ``max_per_commit`` with the
+    run size that spreads all batch ids over about that many commits.
     Returns the groups of batch ids applied in this call.  The distinct
     batch ids are collected to plan the run; they are few (one per day).
     """
     ids = batch_ids(rows, batch_col)
+    if commits:
+        max_per_commit = max(1, math.ceil(len(ids) / commits))
     done = table.committed_batches()
     pending = [b for b in ids if not table.committed_in(done, b)]
     groups = batch_groups(pending, max_per_commit)

@@ -47,8 +47,7 @@ def feature_values_merge(
     obs = _observations(spark, folder).withColumn("_batch", utc_date("ingested_at"))
     buckets = buckets_for(files.size_bytes(spark, _observations_path(folder)))
     tbl = KeyedTable(spark, f"{root}/feature_values_merged", "obs_id", version="ingested_at", buckets=buckets)
-    n = len(batch_ids(obs, "_batch"))
-    apply_batches(tbl, obs, "_batch", _per_commit(n, commits))
+    apply_batches(tbl, obs, "_batch", commits=commits)
     return tbl.read().select(*[c for c in obs.columns if c != "_batch"])
 
 
