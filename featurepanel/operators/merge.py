@@ -140,7 +140,10 @@ class KeyedTable:
             return False
         self._record_layout()
         staging = self._staging(batch_id)
-        if not files.exists(self.spark, f"{staging}/_SUCCESS"):
+        # A complete staging folder left by an interrupted run is reused
+        # as is (and left in place); one staged now is removed after use.
+        staged_now = not files.exists(self.spark, f"{staging}/_SUCCESS")
+        if staged_now:
             self._stage(incoming, staging)
         staged = self.spark.read.parquet(staging)
         (
@@ -150,7 +153,8 @@ class KeyedTable:
             .parquet(self.path)
         )
         self.mark_committed([batch_id])
-        files.remove_own(self.spark, staging)
+        if staged_now:
+            files.remove_own(self.spark, staging)
         return True
 
     def _reduce(self, df: DataFrame) -> DataFrame:

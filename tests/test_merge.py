@@ -10,6 +10,7 @@ def _ts(d, h=0):
     return dt.datetime(2021, 1, d, h, tzinfo=dt.timezone.utc)
 
 
+# Made-up observation versions arriving over three days.
 ROWS = [
     (1, "a1", _ts(1), 1), (2, "b1", _ts(1), 1), (2, "b1", _ts(1), 1),   # re-delivery
     (1, "a2", _ts(2), 2), (3, "c1", _ts(2), 2),

@@ -15,6 +15,7 @@ PANEL = "id bigint, gid string, date_from date, feat_0 double"
 
 
 def test_key_violations(spark):
+    # Made-up panel rows covering copies, NaN, NULL and conflicting versions.
     rows = [
         (1, "1", D(2021, 1, 7), 1.0), (1, "1", D(2021, 1, 7), 1.0),          # exact copies
         (2, "2", D(2021, 1, 7), NAN), (2, "2", D(2021, 1, 7), NAN),          # NaN equals NaN
@@ -61,6 +62,7 @@ def _ts(*a):
 
 
 def test_judge_and_clean(spark):
+    # The observation rows below are made up for the test.
     cal = Calendar("w", D(2020, 12, 24), D(2023, 12, 24), 7)
     t, late = _ts(2021, 5, 1), _ts(2021, 6, 1)
     rows = [
