@@ -55,12 +55,18 @@ class KeyedTable:
         version: str | None = None,
         bucket_by: str | None = None,
         buckets: int = 16,
+        keep_buckets: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = [key] if isinstance(key, str) else list(key)
         self.version = version
         self.bucket_by = bucket_by or self.keys[0]
+        # With keep_buckets, every rewritten bucket also gets one placeholder
+        # row (all keys NULL, hidden from reads): a dynamic overwrite only
+        # replaces buckets present in its output, so a bucket whose last rows
+        # move elsewhere must still appear in it to be emptied.
+        self.keep_buckets = keep_buckets
         # The bucket count is fixed when the table is created: a table that
         # exists keeps the count recorded with it.
         recorded = files.read_text(spark, f"{self.path}/_meta/buckets")
@@ -113,8 +119,16 @@ class KeyedTable:
         rows = self.spark.read.parquet(self.path)
         if buckets is not None:
             rows = rows.where(F.col(BUCKET).isin(list(buckets)))
+        if self.keep_buckets:
+            rows = rows.where(self._real_rows())
         return rows.drop(BUCKET)
 
+    def _real_rows(self):
+        cond = F.lit(True)
+        for k in self.keys:
+            cond = cond & F.col(k).isNotNull()
+        return cond
+
     def buckets_of(self, df: DataFrame, col: str | None = None) -> list[int]:
         """The buckets the values of ``col`` (default: the bucketing column)
         in ``df`` fall in; at most ``buckets`` small integers."""
@@ -131,10 +145,14 @@ class KeyedTable:
         rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
         self.mark_committed([batch_id])
 
-    def upsert(self, incoming: DataFrame, batch_id: str) -> bool:
+    def upsert(self, incoming: DataFrame, batch_id: str, extra_buckets: Sequence[int] = ()) -> bool:
         """Merge ``incoming`` into the table as batch ``batch_id``.
 
-        Returns False when the batch was already committed (nothing done).
+        ``extra_buckets`` are rewritten too, even without incoming rows: in
+        replace mode, stored rows whose key arrives in ``incoming`` are
+        dropped from every rewritten bucket, which is how a row that moves to
+        another bucket leaves its old one.  Returns False when the batch was
+        already committed (nothing done).
         """
         if self.committed(batch_id):
             return False
@@ -144,7 +162,7 @@ class KeyedTable:
         # as is (and left in place); one staged now is removed after use.
         staged_now = not files.exists(self.spark, f"{staging}/_SUCCESS")
         if staged_now:
-            self._stage(incoming, staging)
+            self._stage(incoming, staging, extra_buckets)
         staged = self.spark.read.parquet(staging)
         (
             staged.write.mode("overwrite")
@@ -164,15 +182,17 @@ class KeyedTable:
             return latest_versions(df, self.keys[0], self.version)
         return df
 
-    def _stage(self, incoming: DataFrame, staging: str) -> None:
+    def _stage(self, incoming: DataFrame, staging: str, extra_buckets: Sequence[int] = ()) -> None:
         # The reduced batch is used twice (bucket list, merge): checkpoint it
         # in the shared folder instead of computing it again.
         inc = self._reduce(incoming).withColumn(BUCKET, self.bucket_of(self.bucket_by))
         inc = reliable_checkpoint(inc)
         # The buckets a batch touches: at most ``buckets`` small integers.
-        touched = [r[0] for r in inc.select(BUCKET).distinct().collect()]
+        touched = sorted({r[0] for r in inc.select(BUCKET).distinct().collect()} | set(extra_buckets))
         if touched and self._data_written():
             current = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
+            if self.keep_buckets:
+                current = current.where(self._real_rows())
             inc = inc.select(*current.columns)
             if self.version:
                 merged = latest_versions(current.unionByName(inc), self.keys[0], self.version)
@@ -182,6 +202,15 @@ class KeyedTable:
                 merged = kept.unionByName(inc)
         else:
             merged = inc
+        if self.keep_buckets and touched:
+            marks = self.spark.createDataFrame([(int(b),) for b in touched], f"{BUCKET} int")
+            marks = marks.select(
+                *[
+                    F.col(BUCKET) if f.name == BUCKET else F.lit(None).cast(f.dataType).alias(f.name)
+                    for f in merged.schema
+                ]
+            )
+            merged = merged.unionByName(marks)
         merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
 
 

@@ -59,11 +59,15 @@ def weekly_panel_upsert(
 ) -> DataFrame:
     """Keep the stored weekly feature panel current as observations land.
 
-    Per batch: the good rows are upserted into the clean observation store
-    (latest version per obs_id); the member-weeks touched -- by the new rows
-    and by the versions they replace -- are recomputed from the store and
-    replaced in the panel.  Panel buckets without a touched member-week are
-    not rewritten.
+    Three stored tables, upserted per batch:
+
+    * ``clean_observations`` -- latest good version per obs_id, bucketed by
+      obs_id, so finding a batch's earlier versions reads only its buckets;
+    * ``observations_by_member`` -- the same rows bucketed by member, so the
+      member-weeks a batch touches are recomputed from their buckets only
+      (a version that moves to another member leaves its old bucket);
+    * ``weekly_feature_panel`` -- the panel, bucketed by member the same way;
+      only the buckets holding a touched member-week are rewritten.
     """
     cal = calendar(spark, folder)
     root = root or new_workspace(spark, "weekly_upsert")
@@ -75,6 +79,9 @@ def weekly_panel_upsert(
 
     buckets = buckets_for(files.size_bytes(spark, _observations_path(folder)))
     store = KeyedTable(spark, f"{root}/clean_observations", "obs_id", version="ingested_at", buckets=buckets)
+    by_member = KeyedTable(
+        spark, f"{root}/observations_by_member", "obs_id", bucket_by="member_id", buckets=buckets, keep_buckets=True
+    )
     panel = KeyedTable(
         spark, f"{root}/weekly_feature_panel", ["member_id", "date_from"], bucket_by="member_id", buckets=buckets
     )
@@ -82,15 +89,24 @@ def weekly_panel_upsert(
     empty = grid.select("member_id", "date_from", *[F.lit(None).cast("double").alias(f) for f in PANEL_FEATURES])
     panel.initialize(empty)
 
-    ids = batch_ids(good, "_batch")
+    ids_all = batch_ids(good, "_batch")
     done = panel.committed_batches()
-    pending = [b for b in ids if not panel.committed_in(done, b)]
-    for g in batch_groups(pending, _per_commit(len(ids), commits)):
+    pending = [b for b in ids_all if not panel.committed_in(done, b)]
+    for g in batch_groups(pending, _per_commit(len(ids_all), commits)):
         bid = group_id(g)
         inc = good.where(F.col("_batch").isin(g)).drop("_batch")
-        touched = _touched_weeks(spark, store, inc, cal)
+        ids = inc.select("obs_id").distinct()
+        id_buckets = store.buckets_of(ids)
+        old = _versions(store, ids, id_buckets)
+        if old is not None:
+            old = reliable_checkpoint(old)  # read before the store changes
         store.upsert(inc, bid)
-        current = store.read().withColumn("date_from", period_start(F.col("obs_ts"), cal))
+        latest = _versions(store, ids, id_buckets)  # the committed store: stable
+        moved_from = by_member.buckets_of(old, "member_id") if old is not None else []
+        by_member.upsert(latest, bid, extra_buckets=moved_from)
+        touched = _weeks(latest, cal, old)
+        member_buckets = panel.buckets_of(touched, "member_id")
+        current = by_member.read(member_buckets).withColumn("date_from", period_start(F.col("obs_ts"), cal))
         current = current.join(touched, ["member_id", "date_from"], "left_semi")
         means = weekly_means(current.drop("date_from"), cal, PANEL_FEATURES)
         rows = touched.join(members, "member_id", "left_semi").join(means, ["member_id", "date_from"], "left")
@@ -99,16 +115,21 @@ def weekly_panel_upsert(
     return panel.read().select("member_id", "date_from", *PANEL_FEATURES)
 
 
-def _touched_weeks(spark: SparkSession, store: KeyedTable, inc: DataFrame, cal) -> DataFrame:
-    """Distinct (member_id, date_from) of the incoming rows and of the stored
-    versions they may replace; checkpointed, because the store changes next."""
-    new_weeks = inc.select("member_id", period_start(F.col("obs_ts"), cal).alias("date_from"))
-    if store.committed_batches():
-        # Only the store buckets the batch's obs_ids fall in can hold their
-        # earlier versions.
-        ids = inc.select("obs_id").distinct()
-        old = store.read(store.buckets_of(ids)).join(ids, "obs_id", "left_semi")
-        old_weeks = old.select("member_id", period_start(F.col("obs_ts"), cal).alias("date_from"))
-        new_weeks = new_weeks.unionByName(old_weeks)
-    weeks = new_weeks.where(F.col("date_from").isNotNull() & F.col("member_id").isNotNull()).distinct()
+def _versions(store: KeyedTable, ids: DataFrame, id_buckets) -> DataFrame | None:
+    """Stored rows of the given obs_ids, reading only their buckets; None
+    while the store is still empty."""
+    if not store.committed_batches():
+        return None
+    return store.read(id_buckets).join(ids, "obs_id", "left_semi")
+
+
+def _weeks(latest: DataFrame, cal, old: DataFrame | None) -> DataFrame:
+    """Distinct (member_id, date_from) of the latest versions and of the
+    versions they replaced -- the member-weeks whose means may change."""
+    frames = [latest] if old is None else [latest, old]
+    weeks = None
+    for f in frames:
+        w = f.select("member_id", period_start(F.col("obs_ts"), cal).alias("date_from"))
+        weeks = w if weeks is None else weeks.unionByName(w)
+    weeks = weeks.where(F.col("date_from").isNotNull() & F.col("member_id").isNotNull()).distinct()
     return reliable_checkpoint(weeks)

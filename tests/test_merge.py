@@ -86,3 +86,15 @@ def test_bucket_count_is_kept_with_the_table(spark):
     reopened = KeyedTable(spark, path, "obs_id", version="ingested_at", buckets=50)
     assert reopened.buckets == 3
     assert sorted(r.obs_id for r in reopened.read().collect()) == [1, 2, 3, 4]
+
+
+def test_rows_moving_between_buckets_leave_their_old_bucket(spark):
+    path = tempfile.mkdtemp(prefix="merge-", dir="/tmp") + "/m"
+    t = KeyedTable(spark, path, "obs_id", bucket_by="member", buckets=8, keep_buckets=True)
+    schema = "obs_id bigint, member bigint, v double"
+    t.upsert(spark.createDataFrame([(1, 10, 1.0), (2, 11, 2.0)], schema), "b1")
+    old_bucket = t.buckets_of(spark.createDataFrame([(11,)], "member bigint"), "member")
+    # obs 2 moves from member 11 to member 12; member 11's bucket empties.
+    moved = spark.createDataFrame([(2, 12, 3.0)], schema)
+    t.upsert(moved, "b2", extra_buckets=old_bucket)
+    assert sorted(map(tuple, t.read().collect())) == [(1, 10, 1.0), (2, 12, 3.0)]
