@@ -2,7 +2,7 @@
 
 Rows land as senders wrote them: missing members, feature names in odd
 case or with blanks, junk timestamps, re-deliveries and corrections.  The
-ingest step judges each row on its own, quarantines bad rows with the first
+ingest step checks each row on its own, quarantines bad rows with the first
 reason that applies, and reduces good rows to the latest version of each
 observation.
 """
@@ -68,7 +68,7 @@ def rejection_reason(
     )
 
 
-def judge_observations(
+def check_observations(
     obs: DataFrame,
     known: Sequence[str],
     span: tuple[_dt.date, _dt.date],
@@ -97,13 +97,13 @@ def latest_versions(
     return out.select(F.col(key), *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*cols)
 
 
-def clean_observations(judged: DataFrame) -> DataFrame:
-    """The clean table from judged rows: good rows only, latest version per
+def clean_observations(checked: DataFrame) -> DataFrame:
+    """The clean table from checked rows: good rows only, latest version per
     observation, in the clean column layout (``note`` dropped)."""
-    good = judged.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    good = checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
     return latest_versions(good, "obs_id", "ingested_at")
 
 
-def quarantined(judged: DataFrame) -> DataFrame:
+def quarantined(checked: DataFrame) -> DataFrame:
     """Bad rows as they arrived, with their ``reason``."""
-    return judged.where(F.col("reason").isNotNull())
+    return checked.where(F.col("reason").isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from featurepanel.functions.dates import utc_date
 from featurepanel.operators.calendar import expand_calendar
-from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, judge_observations, known_features
+from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, check_observations, known_features
 from featurepanel.operators.merge import KeyedTable, apply_batches, batch_groups, batch_ids, buckets_for, group_id
 from featurepanel.operators.weekly import period_start, weekly_means
 from featurepanel.plans._tables import PANEL_FEATURES, calendar, table
@@ -69,8 +69,8 @@ def weekly_panel_upsert(
     root = root or new_workspace(spark, "weekly_upsert")
     known = known_features(table(spark, folder, "feature_specs"))
     members = table(spark, folder, "members").select("member_id")
-    judged = judge_observations(_observations(spark, folder), known, calendar_span(cal))
-    good = judged.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    checked = check_observations(_observations(spark, folder), known, calendar_span(cal))
+    good = checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
     good = good.withColumn("_batch", utc_date("ingested_at"))
 
     buckets = buckets_for(files.size_bytes(spark, _observations_path(folder)))

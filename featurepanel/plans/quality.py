@@ -11,7 +11,7 @@ from featurepanel.functions.keys import feature_key
 from featurepanel.operators.ingest import (
     calendar_span,
     clean_observations,
-    judge_observations,
+    check_observations,
     known_features,
     quarantined,
 )
@@ -55,20 +55,20 @@ def panel_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_on_key(table(spark, folder, "activity_panel"), ["id", "date_from"])
 
 
-def _judged(spark: SparkSession, folder: str) -> DataFrame:
+def _checked(spark: SparkSession, folder: str) -> DataFrame:
     cal = calendar(spark, folder)
     known = known_features(table(spark, folder, "feature_specs"))
     obs = spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{folder.rstrip('/')}/feature_values.parquet")
-    return judge_observations(obs, known, calendar_span(cal))
+    return check_observations(obs, known, calendar_span(cal))
 
 
 def feature_values_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Quarantine bad observations with a reason, keep the latest version of
     each good one, write both tables and return the clean one."""
-    judged = _judged(spark, folder)
+    checked = _checked(spark, folder)
     root = root or new_workspace(spark, "ingest")
-    write_dataset(quarantined(judged), root, "feature_values_quarantine")
-    write_dataset(clean_observations(judged), root, "feature_values_clean")
+    write_dataset(quarantined(checked), root, "feature_values_quarantine")
+    write_dataset(clean_observations(checked), root, "feature_values_clean")
     return read_dataset(spark, root, "feature_values_clean")
 
 
@@ -76,7 +76,7 @@ def weekly_feature_panel(spark: SparkSession, folder: str, root: str | None = No
     """Clean observations as the wide weekly panel: every member x panel
     week with the mean of each feature; stored and read back."""
     cal = calendar(spark, folder)
-    clean = clean_observations(_judged(spark, folder))
+    clean = clean_observations(_checked(spark, folder))
     members = table(spark, folder, "members").select("member_id")
     panel = build_weekly_panel(clean, members, cal, PANEL_FEATURES)
     root = root or new_workspace(spark, "weekly_panel")
@@ -111,9 +111,9 @@ def feature_lateness(spark: SparkSession, folder: str, accuracy: int = 10_000) -
     partitions, relative rank error 1/accuracy), so a hot feature never
     gathers its values in one task.  The figures size streaming watermarks.
     """
-    judged = _judged(spark, folder).where(F.col("reason").isNull())
+    checked = _checked(spark, folder).where(F.col("reason").isNull())
     lag_h = (F.unix_micros("ingested_at") - F.unix_micros("obs_ts")) / F.lit(3_600_000_000)
-    per_feature = judged.select("feature_key", lag_h.alias("lag_h")).groupBy("feature_key").agg(
+    per_feature = checked.select("feature_key", lag_h.alias("lag_h")).groupBy("feature_key").agg(
         F.count(F.lit(1)).alias("n_obs"),
         F.avg((F.col("lag_h") > 7 * 24).cast("double")).alias("share_late_7d"),
         F.percentile_approx("lag_h", 0.5, accuracy).alias("lag_p50_h"),

@@ -15,7 +15,7 @@ from featurepanel.functions.dates import iso_week, iso_year, utc_date
 from featurepanel.functions.keys import feature_key
 from featurepanel.operators.calendar import expand_calendar
 from featurepanel.operators.features import with_features
-from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, judge_observations, known_features
+from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, check_observations, known_features
 from featurepanel.operators.merge import KeyedTable, buckets_for
 from featurepanel.plans._tables import calendar, table
 from featurepanel.plans.quality import OBSERVATION_SCHEMA
@@ -94,7 +94,7 @@ def stream_dedupe(spark: SparkSession, folder: str, root: str | None = None) ->
 
 
 def stream_ingest_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Rows judged one by one: good rows to ``clean``, bad rows with their
+    """Rows checked one by one: good rows to ``clean``, bad rows with their
     reason to ``quarantine``.  Returns the clean output."""
     cal = calendar(spark, folder)
     known = known_features(table(spark, folder, "feature_specs"))
@@ -103,10 +103,10 @@ def stream_ingest_quarantine(spark: SparkSession, folder: str, root: str | None
     clean, bad, ckpt = f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_observations(batch, known, span).persist()
-        write_epoch(judged.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS), clean, batch_id)
-        write_epoch(judged.where(F.col("reason").isNotNull()), bad, batch_id)
-        judged.unpersist()
+        checked = check_observations(batch, known, span).persist()
+        write_epoch(checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS), clean, batch_id)
+        write_epoch(checked.where(F.col("reason").isNotNull()), bad, batch_id)
+        checked.unpersist()
 
     _run_twice(lambda: epoch_folders(_observations(spark, folder), ckpt, write))
     return read_epochs(spark, clean).drop("epoch")
@@ -180,8 +180,8 @@ def stream_weekly_counts_late(
     out, ckpt = f"{root}/output", f"{root}/checkpoint"
 
     def counts() -> DataFrame:
-        judged = judge_observations(_observations(spark, folder), known, span)
-        valid = judged.where(F.col("reason").isNull())
+        checked = check_observations(_observations(spark, folder), known, span)
+        valid = checked.where(F.col("reason").isNull())
         # 7-day windows from the epoch start on Thursdays, like the panel weeks.
         weekly = (
             valid.withWatermark("obs_ts", lateness)

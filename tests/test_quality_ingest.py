@@ -4,7 +4,7 @@ from featurepanel.operators.calendar import Calendar
 from featurepanel.operators.ingest import (
     calendar_span,
     clean_observations,
-    judge_observations,
+    check_observations,
     latest_versions,
 )
 from featurepanel.operators.quality import dedupe_on_key, key_violations, off_grid_rows, orphans
@@ -61,7 +61,7 @@ def _ts(*a):
     return dt.datetime(*a, tzinfo=dt.timezone.utc)
 
 
-def test_judge_and_clean(spark):
+def test_check_and_clean(spark):
     # The observation rows below are made up for the test.
     cal = Calendar("w", D(2020, 12, 24), D(2023, 12, 24), 7)
     t, late = _ts(2021, 5, 1), _ts(2021, 6, 1)
@@ -77,11 +77,11 @@ def test_judge_and_clean(spark):
         (7, 10, "feat_2", _ts(2023, 12, 28), 1.0, "web", t, None),          # first instant outside
     ]
     obs = spark.createDataFrame(rows, OBS)
-    judged = judge_observations(obs, ["feat_1", "feat_2"], calendar_span(cal))
-    reasons = sorted((r.obs_id, r.reason) for r in judged.collect() if r.reason)
+    checked = check_observations(obs, ["feat_1", "feat_2"], calendar_span(cal))
+    reasons = sorted((r.obs_id, r.reason) for r in checked.collect() if r.reason)
     assert reasons == [(2, "no_member"), (3, "unknown_feature"), (4, "unknown_feature"),
                        (5, "out_of_span"), (7, "out_of_span")]
-    clean = {r.obs_id: r for r in clean_observations(judged).collect()}
+    clean = {r.obs_id: r for r in clean_observations(checked).collect()}
     assert sorted(clean) == [1, 6]
     assert clean[1].value == 2.0 and clean[1].feature_key == "feat_1"
     assert clean[6].value != clean[6].value  # NaN kept
