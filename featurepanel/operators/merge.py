@@ -22,11 +22,13 @@ swapping the staged buckets in again.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featurepanel.operators.ingest import latest_versions
 from featurepanel.sources import files
@@ -89,6 +91,22 @@ class KeyedTable:
         if files.read_text(self.spark, f"{self.path}/_meta/buckets") is None:
             files.write_text(self.spark, f"{self.path}/_meta/buckets", str(self.buckets))
 
+    def _record_schema(self, schema: StructType) -> None:
+        """Keep the stored schema (bucket column included) with the table,
+        so an empty table or an empty batch still reads with its columns."""
+        if files.read_text(self.spark, f"{self.path}/_meta/schema") is None:
+            files.write_text(self.spark, f"{self.path}/_meta/schema", schema.json())
+
+    def declare(self, df: DataFrame) -> None:
+        """Record the table's columns from a DataFrame of its rows, so it
+        reads back with them even if no batch ever brings a row."""
+        self._record_layout()
+        self._record_schema(df.withColumn(BUCKET, self.bucket_of(self.bucket_by)).schema)
+
+    def schema(self) -> StructType | None:
+        text = files.read_text(self.spark, f"{self.path}/_meta/schema")
+        return StructType.fromJson(json.loads(text)) if text else None
+
     def committed_batches(self) -> set[str]:
         """Ids of all committed batches."""
         if not files.list_names(self.spark, self._log()):
@@ -116,6 +134,11 @@ class KeyedTable:
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """The current rows, without the bucket column; with ``buckets`` only
         those buckets are read (partition pruning, no other files opened)."""
+        if not self._data_written():
+            schema = self.schema()
+            if schema is None:
+                raise ValueError(f"no data and no recorded schema at {self.path}")
+            return self.spark.createDataFrame([], schema).drop(BUCKET)
         rows = self.spark.read.parquet(self.path)
         if buckets is not None:
             rows = rows.where(F.col(BUCKET).isin(list(buckets)))
@@ -140,9 +163,12 @@ class KeyedTable:
         """Write the table's starting content unless that batch is committed."""
         if self.committed(batch_id):
             return
-        self._record_layout()
         rows = df.withColumn(BUCKET, self.bucket_of(self.bucket_by))
+        # A full overwrite replaces the folder, so the layout, schema and
+        # commit are recorded after it.
         rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        self._record_layout()
+        self._record_schema(rows.schema)
         self.mark_committed([batch_id])
 
     def upsert(self, incoming: DataFrame, batch_id: str, extra_buckets: Sequence[int] = ()) -> bool:
@@ -163,7 +189,7 @@ class KeyedTable:
         staged_now = not files.exists(self.spark, f"{staging}/_SUCCESS")
         if staged_now:
             self._stage(incoming, staging, extra_buckets)
-        staged = self.spark.read.parquet(staging)
+        staged = self.spark.read.schema(self.schema()).parquet(staging)
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -211,6 +237,7 @@ class KeyedTable:
                 ]
             )
             merged = merged.unionByName(marks)
+        self._record_schema(merged.schema)
         merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
 
 
@@ -244,6 +271,7 @@ def apply_batches(
     Returns the groups of batch ids applied in this call.  The distinct
     batch ids are collected to plan the run; they are few (one per day).
     """
+    table.declare(rows.drop(batch_col))
     ids = batch_ids(rows, batch_col)
     if commits:
         max_per_commit = max(1, math.ceil(len(ids) / commits))

@@ -195,3 +195,37 @@ def test_no_python_udfs_anywhere(spark, small):
     for name in ("weekly_feature_panel", "entity_row_number", "feature_values_ingest", "spec_driven_features"):
         plan = _plan(JOBS[name](spark, small))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, small):
+    """The small tables with members, both panels and feature_values emptied."""
+    import os
+    import shutil
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="empty-", dir="/tmp")
+    for name in os.listdir(small):
+        shutil.copy(os.path.join(small, name), os.path.join(folder, name))
+    for t in ("members", "activity_panel", "score_panel", "feature_values"):
+        staged = tempfile.mkdtemp(prefix="empty-part-", dir="/tmp") + "/t"
+        spark.read.parquet(os.path.join(small, f"{t}.parquet")).limit(0).coalesce(1).write.parquet(staged)
+        part = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
+        os.remove(os.path.join(folder, f"{t}.parquet"))
+        shutil.copy(os.path.join(staged, part), os.path.join(folder, f"{t}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["coverage_audit", "calendar_coverage_audit", "feature_values_merge", "weekly_panel_upsert",
+     "stream_feature_values_merge", "stream_coverage_counts", "feature_values_ingest", "entity_row_number"],
+)
+def test_empty_inputs(spark, empty_tables, name):
+    out = JOBS[name](spark, empty_tables)
+    rows = out.collect()
+    if name in ("coverage_audit", "calendar_coverage_audit"):
+        assert [tuple(r) for r in rows] == [(0, 0, 0, None, None)]
+    else:
+        assert rows == []
+    assert_same(out, reference_sql(name), empty_tables)
