@@ -73,8 +73,8 @@ def may_train(doc_id: Column) -> Column:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Network:
-    labelled = docs.where(may_train(F.col("doc_id"))).join(labels.select(F.col("doc_id").alias("labelled_id"), "toxic"), F.col("doc_id") == F.col("labelled_id"))
-    return toxicity.fit_toxicity(labelled)
+    """The toxicity classifier, trained without the rows kept for testing."""
+    return toxicity.fit_toxicity(docs, labels.where(may_train(F.col("doc_id"))))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

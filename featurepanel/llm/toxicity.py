@@ -258,17 +258,20 @@ def _thresholds(scores: np.ndarray, labels: np.ndarray, langs: Sequence[str | No
     return found
 
 
-def fit_toxicity(labelled: DataFrame, most: int = 8_000, text: str = "text", toxic: str = "toxic", lang: str = "lang", key: str = "doc_id") -> Network:
-    """Train on at most ``most`` labelled rows, chosen by a hash of their key
-    so that the choice does not depend on order or partitioning.  Rows without
-    a label or text are left out."""
-    sample = (
-        labelled.where(F.col(toxic).isNotNull() & F.col(text).isNotNull())
-        .select(F.col(text).alias("text"), F.col(toxic).alias("toxic"), F.col(lang).alias("lang"), F.xxhash64(F.col(key)).alias("at"))
-        .orderBy("at", "text", "toxic", "lang")
-        .limit(most)
-        .toPandas()
-    )
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8_000, text: str = "text", lang: str = "lang", key: str = "doc_id") -> Network:
+    """Train on the documents of at most ``most`` labelled ids.
+
+    ``labels`` has the key and ``toxic`` (0 or 1).  Ids are chosen by their hash,
+    so the choice does not depend on order or partitioning, and only then joined
+    with the texts.  Null ids, labels and texts are left out; an id with several
+    labels is toxic if one of them says so.
+    """
+    known = labels.where(F.col(key).isNotNull() & F.col("toxic").isNotNull())
+    known = known.groupBy(F.col(key).alias("_id")).agg(F.max("toxic").alias("_toxic"))
+    chosen = F.broadcast(known.orderBy(F.xxhash64("_id"), "_id").limit(most))
+    texts = docs.where(F.col(text).isNotNull()).join(chosen, F.col(key) == F.col("_id"))
+    sample = texts.select(F.xxhash64("_id").alias("at"), F.col(text).alias("text"), F.col(lang).alias("lang"), F.col("_toxic").alias("toxic")).toPandas()
+    sample = sample.sort_values(["at", "text"])
     return train(sample["text"].tolist(), sample["toxic"].tolist(), sample["lang"].tolist())
 
 
