@@ -38,7 +38,7 @@ def pieces(words: Sequence[str]) -> np.ndarray:
     """Hash buckets of each word (one row): the word itself and its longer
     beginnings.  Bucket 0 stands for beginnings that a short word lacks."""
     letters = np.array([w.encode()[:LONGEST] for w in words], dtype=f"S{LONGEST}").view(np.uint8).reshape(len(words), LONGEST)
-    found = np.zeros((len(words), len(STEMS) + 1), dtype=np.int64)
+    found = np.zeros((len(words), len(STEMS) + 1), dtype=np.int32)
     rolling = np.full(len(words), 14695981039346656037, dtype=np.uint64)
     for at in range(LONGEST):
         rolling = (rolling ^ letters[:, at]) * np.uint64(1099511628211)
@@ -52,6 +52,15 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return ((hashes ^ (hashes >> np.uint64(29))) % np.uint64(BUCKETS - 1) + np.uint64(1)).astype(np.int64)
 
 
+def word_vectors(embedding: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """The sum of the vectors of each word's pieces, one piece at a time to keep
+    memory low."""
+    total = embedding[buckets[:, 0]]
+    for k in range(1, buckets.shape[1]):
+        total += embedding[buckets[:, k]]
+    return total
+
+
 class Vocabulary:
     """Numbers words in the order in which they first appear; 0 is a blank."""
 
@@ -63,7 +72,7 @@ class Vocabulary:
         """Word numbers of a text, with blanks so that the widest filter fits
         and an empty text has a place to look at."""
         words = WORD.findall((text or "").lower())
-        return np.array([*map(self.numbers.__getitem__, words), *[0] * max(WIDTHS)], dtype=np.int64)
+        return np.array([*map(self.numbers.__getitem__, words), *[0] * max(WIDTHS)], dtype=np.int32)
 
     def pieces(self, since: int = 0) -> np.ndarray:
         return pieces(list(islice(self.numbers, since, None)))
@@ -119,7 +128,7 @@ class Scorer:
         since = len(next(iter(self.known.values()), ()))
         encoded = [self.vocabulary.encode(text) for text in texts]
         if len(self.vocabulary.numbers) > since:
-            new = self.network.responses(self.network.embedding[self.vocabulary.pieces(since)].sum(axis=1))
+            new = self.network.responses(word_vectors(self.network.embedding, self.vocabulary.pieces(since)))
             self.known = {k: np.concatenate([self.known[k], v]) if since else v for k, v in new.items()}
         return _logistic(self.network.logits(self.network.pooled(self.known, encoded)[0]))
 
@@ -142,6 +151,7 @@ def train(texts: Sequence[str | None], toxic: Sequence[int], langs: Sequence[str
     vocabulary = Vocabulary()
     encoded = [vocabulary.encode(text) for text in texts]
     buckets = vocabulary.pieces()
+    del vocabulary
     kept = np.arange(len(encoded)) % 5 != 4
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     embedding = rng.normal(0, 0.01, (BUCKETS, DIMENSIONS)).astype(np.float32)
@@ -162,7 +172,7 @@ def train(texts: Sequence[str | None], toxic: Sequence[int], langs: Sequence[str
     rows = np.flatnonzero(kept)
     for _ in range(max(epochs, epochs * 1000 // len(rows))):
         rng.shuffle(rows)
-        vectors = embedding[buckets].sum(axis=1)
+        vectors = word_vectors(embedding, buckets)
         responses = net.responses(vectors)
         for batch in np.array_split(rows, max(1, len(rows) // 128)):
             chosen = [encoded[i] for i in batch]
@@ -189,7 +199,7 @@ def train(texts: Sequence[str | None], toxic: Sequence[int], langs: Sequence[str
             embedding[0] = 0
 
     rest = np.flatnonzero(~kept)
-    best, _ = net.pooled(net.responses(embedding[buckets].sum(axis=1)), [encoded[i] for i in rest])
+    best, _ = net.pooled(net.responses(word_vectors(embedding, buckets)), [encoded[i] for i in rest])
     net.bias = float(bias[0])
     slope, shift = _calibration(net.logits(best), labels[rest])
     net.weights, net.bias = net.weights * slope, net.bias * slope + shift
