@@ -87,13 +87,13 @@ def latest_versions(
     """One row per ``key``: its row with the greatest ``version``.
 
     Rows equal in key and version must be copies, so the choice is exact.
-    A single aggregation (``max_by``) with map-side partial aggregation, so
-    re-deliveries collapse before the shuffle.
+    Rows are dealt by key first: aggregating text columns sorts its input, and
+    this way it does so once.
     """
     cols = list(columns or df.columns)
     rest = [c for c in cols if c != key]
     row = F.struct(*[F.col(c) for c in rest])
-    out = df.groupBy(key).agg(F.max_by(row, F.col(version)).alias("_row"))
+    out = df.repartition(key).groupBy(key).agg(F.max_by(row, F.col(version)).alias("_row"))
     return out.select(F.col(key), *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*cols)
 
 

@@ -1,10 +1,10 @@
 """Joins with a size-checked broadcast.
 
-A broadcast copies one side to every executor, so it is only safe for a
-side whose size is known to be small.  ``attach`` counts the candidate side
-first and broadcasts it only under the limit; above it the join is left to
-the planner (sort-merge, with adaptive execution free to re-plan it and to
-split skewed partitions at runtime).
+A broadcast copies one side to every executor, so it is only safe for a side
+known to be small.  ``attach`` takes the planner's own estimate of its size,
+which needs no job, and broadcasts only below the limit.  Above it the join is
+left to the planner (sort-merge, with adaptive execution free to re-plan it and
+to split skewed partitions at runtime).
 """
 
 from __future__ import annotations
@@ -14,23 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default ceiling for broadcasting a side, in rows.  Ten million narrow rows
-# are a few hundred MB on each executor -- the upper end of what is sensible.
-MAX_BROADCAST_ROWS = 10_000_000
+# Default ceiling for broadcasting a side, in estimated bytes.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Runs a bounded count: at most ``max_rows + 1`` rows are counted, so the
-    check stays cheap even when the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimised plan's estimate of the size of ``df``.  Unknown sizes are
+    estimated as very large."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def maybe_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``broadcast(df)`` when it passes the size check, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def _keys(on: str | Sequence[str]) -> list[str]:
@@ -43,7 +39,7 @@ def attach(
     on: str | Sequence[str],
     how: str = "left",
     broadcast: bool | None = True,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Equi-join ``right`` onto ``left`` on same-named key columns.
 
@@ -57,5 +53,5 @@ def attach(
     """
     keys = _keys(on)
     if broadcast is True:
-        right = maybe_broadcast(right, max_broadcast_rows)
+        right = maybe_broadcast(right, max_broadcast_bytes)
     return left.join(right, keys, how)

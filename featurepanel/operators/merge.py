@@ -1,32 +1,22 @@
 """Upserts into a stored, keyed Parquet table.
 
-``KeyedTable`` is a Parquet dataset hash-bucketed on its key
-(``<path>/_bucket=<b>/``).  An upsert:
-
-1. reduces the incoming rows to one per key (latest version, or simply the
-   incoming row in ``replace`` mode);
-2. reads only the buckets those keys fall in (partition pruning);
-3. merges old and new rows per key;
-4. writes the merged buckets to a staging folder named by the batch id,
-   then swaps them in with a dynamic partition overwrite -- every other
-   bucket is left untouched;
-5. records the batch id in the table's commit log.
+``KeyedTable`` is a Parquet dataset partitioned by week
+(``<path>/_part=<n>/``).  An upsert reads and rewrites only the weeks that hold
+incoming rows or earlier versions of them; files of other weeks stay as they
+are.  It first writes the new weeks to a staging folder, swaps them in with a
+dynamic partition overwrite, and then records the commit.  A run that was
+stopped in between is finished by the next one, which then merges its own rows.
 
 With ``version`` set, a stored row is replaced only by a later version, so
-applying a batch twice, or batches in another order or split, gives the
-same table.  A batch whose commit marker exists is skipped, which is how a
-stopped job resumes: it re-runs from the first batch without a marker.  A
-crash after staging but before the commit marker is repaired on the rerun by
-swapping the staged buckets in again.
+applying rows twice, in another order or in another split gives the same table.
 """
 
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,265 +24,148 @@ from featurepanel.operators.ingest import latest_versions
 from featurepanel.sources import files
 from featurepanel.sources.workspace import reliable_checkpoint
 
-BUCKET = "_bucket"
+PART = "_part"
+# Marks the one row that a rewritten week holds besides its own: a dynamic
+# overwrite only replaces partitions present in its output, so a week whose last
+# rows have left must still appear in it.
+FILLER = "_filler"
+
+DAY_MICROS = 86_400_000_000
+
 
-# Target stored bytes per bucket when the bucket count is derived from data size.
-BUCKET_BYTES = 256 * 1024 * 1024
-MAX_BUCKETS = 20_000
+def week_number(day: Column) -> Column:
+    """Weeks since 1970-01-01 (a Thursday) of a date."""
+    return F.floor(F.datediff(day, F.lit("1970-01-01").cast("date")) / 7).cast("int")
 
 
-def buckets_for(n_bytes: int, minimum: int = 16) -> int:
-    """A bucket count that keeps buckets near ``BUCKET_BYTES`` of input."""
-    return int(min(MAX_BUCKETS, max(minimum, math.ceil(n_bytes / BUCKET_BYTES))))
+def week_of(ts: Column) -> Column:
+    """Weeks since 1970-01-01 of an instant, in UTC; -1,000,000 for null."""
+    return F.coalesce(F.floor(F.unix_micros(ts) / (7 * DAY_MICROS)).cast("int"), F.lit(-1_000_000))
 
 
 class KeyedTable:
-    """A Parquet table with one row per ``key``, upserted batch by batch."""
+    """A Parquet table with one row per ``key``, stored by week ``part``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: str | Sequence[str],
-        version: str | None = None,
-        bucket_by: str | None = None,
-        buckets: int = 16,
-        keep_buckets: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], part: Column, version: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = [key] if isinstance(key, str) else list(key)
+        self.part = part
         self.version = version
-        self.bucket_by = bucket_by or self.keys[0]
-        # With keep_buckets, every rewritten bucket also gets one placeholder
-        # row (all keys NULL, hidden from reads): a dynamic overwrite only
-        # replaces buckets present in its output, so a bucket whose last rows
-        # move elsewhere must still appear in it to be emptied.
-        self.keep_buckets = keep_buckets
-        # The bucket count is fixed when the table is created: a table that
-        # exists keeps the count recorded with it.
-        recorded = files.read_text(spark, f"{self.path}/_meta/buckets")
-        self.buckets = int(recorded) if recorded else buckets
-
-    # -- layout ---------------------------------------------------------
-    def _log(self) -> str:
-        return f"{self.path}/_commits"
-
-    def _staging(self, batch_id: str) -> str:
-        return f"{self.path}/_staging/{_safe(batch_id)}"
-
-    def _data_written(self) -> bool:
-        return any(n.startswith(f"{BUCKET}=") for n in files.list_names(self.spark, self.path))
-
-    # -- commit log -------------------------------------------------------
-    # One small text file per commit under ``_commits/``, listing the batch
-    # ids it applied, one per line; the whole log is read in one pass.
-    def _record_layout(self) -> None:
-        if files.read_text(self.spark, f"{self.path}/_meta/buckets") is None:
-            files.write_text(self.spark, f"{self.path}/_meta/buckets", str(self.buckets))
-
-    def _record_schema(self, schema: StructType) -> None:
-        """Keep the stored schema (bucket column included) with the table,
-        so an empty table or an empty batch still reads with its columns."""
+        if version and len(self.keys) != 1:
+            raise ValueError("versioned upserts take a single key column")
+
+    # -- commits ----------------------------------------------------------
+    # The last commit is a small file.  Two files take turns, so that one is
+    # whole even if the job stops while it writes the other.
+    def last_commit(self) -> tuple[int, str | None]:
+        """Number and mark of the last commit; (0, None) for a new table."""
+        found = [(0, None)]
+        for turn in (0, 1):
+            text = files.read_text(self.spark, f"{self.path}/_commits/{turn}.json")
+            try:
+                found.append(tuple(json.loads(text or "")))
+            except ValueError:
+                continue
+        return max(found, key=lambda commit: commit[0])
+
+    @property
+    def mark(self) -> str | None:
+        """What the last commit recorded as its progress."""
+        return self.last_commit()[1]
+
+    def _commit(self, number: int, mark: str | None) -> None:
+        files.write_text(self.spark, f"{self.path}/_commits/{number % 2}.json", json.dumps([number, mark]))
+
+    # -- reading ----------------------------------------------------------
+    def declare(self, df: DataFrame) -> None:
+        """Record the table's columns from a DataFrame of its rows, so that it
+        reads back with them even if no row ever arrives."""
         if files.read_text(self.spark, f"{self.path}/_meta/schema") is None:
-            files.write_text(self.spark, f"{self.path}/_meta/schema", schema.json())
+            files.write_text(self.spark, f"{self.path}/_meta/schema", self._placed(df).schema.json())
 
-    def declare(self, df: DataFrame) -> None:
-        """Record the table's columns from a DataFrame of its rows, so it
-        reads back with them even if no batch ever brings a row."""
-        self._record_layout()
-        self._record_schema(df.withColumn(BUCKET, self.bucket_of(self.bucket_by)).schema)
+    def _placed(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({FILLER: F.lit(False), PART: self.part})
 
-    def schema(self) -> StructType | None:
+    def _stored(self) -> DataFrame:
         text = files.read_text(self.spark, f"{self.path}/_meta/schema")
-        return StructType.fromJson(json.loads(text)) if text else None
-
-    def committed_batches(self) -> set[str]:
-        """Ids of all committed batches."""
-        if not files.list_names(self.spark, self._log()):
-            return set()
-        return {r[0] for r in self.spark.read.text(self._log()).collect() if r[0]}
-
-    def committed(self, batch_id: str) -> bool:
-        return str(batch_id) in self.committed_batches()
-
-    @staticmethod
-    def committed_in(done: set[str], batch_id) -> bool:
-        """Whether ``batch_id`` is in a set read by ``committed_batches``."""
-        return str(batch_id) in done
-
-    def mark_committed(self, batch_ids: Sequence[str]) -> None:
-        ids = [str(b) for b in batch_ids]
-        if ids:
-            name = _safe(ids[0] if len(ids) == 1 else f"{ids[0]}..{ids[-1]}")
-            files.write_text(self.spark, f"{self._log()}/{name}.txt", "\n".join(ids) + "\n")
-
-    def bucket_of(self, col: str):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
-
-    # -- reading ---------------------------------------------------------
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The current rows, without the bucket column; with ``buckets`` only
-        those buckets are read (partition pruning, no other files opened)."""
-        if not self._data_written():
-            schema = self.schema()
-            if schema is None:
-                raise ValueError(f"no data and no recorded schema at {self.path}")
-            return self.spark.createDataFrame([], schema).drop(BUCKET)
-        rows = self.spark.read.parquet(self.path)
-        if buckets is not None:
-            rows = rows.where(F.col(BUCKET).isin(list(buckets)))
-        if self.keep_buckets:
-            rows = rows.where(self._real_rows())
-        return rows.drop(BUCKET)
-
-    def _real_rows(self):
-        cond = F.lit(True)
-        for k in self.keys:
-            cond = cond & F.col(k).isNotNull()
-        return cond
-
-    def buckets_of(self, df: DataFrame, col: str | None = None) -> list[int]:
-        """The buckets the values of ``col`` (default: the bucketing column)
-        in ``df`` fall in; at most ``buckets`` small integers."""
-        b = self.bucket_of(col or self.bucket_by).alias(BUCKET)
-        return sorted(r[0] for r in df.select(b).distinct().collect())
+        if text is None:
+            raise ValueError(f"no table at {self.path}")
+        schema = StructType.fromJson(json.loads(text))
+        if any(name.startswith(f"{PART}=") for name in files.list_names(self.spark, self.path)):
+            return self.spark.read.schema(schema).parquet(self.path).where(~F.col(FILLER))
+        return self.spark.createDataFrame([], schema)
+
+    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
+        """The current rows; with ``parts``, only files of those weeks are read."""
+        rows = self._stored()
+        if parts is not None:
+            rows = rows.where(F.col(PART).isin(list(parts)))
+        return rows.drop(PART, FILLER)
+
+    # -- writing ----------------------------------------------------------
+    def _staging(self, number: int) -> str:
+        return f"{self.path}/_staging/{number}"
+
+    def _swap(self, number: int) -> None:
+        staged = self.spark.read.schema(self._stored().schema).parquet(self._staging(number))
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path)
+
+    def upsert(self, incoming: DataFrame, mark: str | None = None) -> None:
+        """Merge rows into the table and record ``mark`` as its progress."""
+        self.declare(incoming)
+        number, before = self.last_commit()
+        if files.exists(self.spark, f"{self._staging(number + 1)}/_SUCCESS"):
+            # An earlier run stopped while it swapped these weeks in.  Its input
+            # may have grown since, so its progress is not taken over.
+            number += 1
+            self._swap(number)
+            self._commit(number, before)
+        number += 1
 
-    # -- writing ---------------------------------------------------------
-    def initialize(self, df: DataFrame, batch_id: str = "initial") -> None:
-        """Write the table's starting content unless that batch is committed."""
-        if self.committed(batch_id):
-            return
-        rows = df.withColumn(BUCKET, self.bucket_of(self.bucket_by))
-        # A full overwrite replaces the folder, so the layout, schema and
-        # commit are recorded after it.
-        rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-        self._record_layout()
-        self._record_schema(rows.schema)
-        self.mark_committed([batch_id])
-
-    def upsert(self, incoming: DataFrame, batch_id: str, extra_buckets: Sequence[int] = ()) -> bool:
-        """Merge ``incoming`` into the table as batch ``batch_id``.
-
-        ``extra_buckets`` are rewritten too, even without incoming rows: in
-        replace mode, stored rows whose key arrives in ``incoming`` are
-        dropped from every rewritten bucket, which is how a row that moves to
-        another bucket leaves its old one.  Returns False when the batch was
-        already committed (nothing done).
-        """
-        if self.committed(batch_id):
-            return False
-        self._record_layout()
-        staging = self._staging(batch_id)
-        # A complete staging folder left by an interrupted run is reused
-        # as is (and left in place); one staged now is removed after use.
-        staged_now = not files.exists(self.spark, f"{staging}/_SUCCESS")
-        if staged_now:
-            self._stage(incoming, staging, extra_buckets)
-        staged = self.spark.read.schema(self.schema()).parquet(staging)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-        self.mark_committed([batch_id])
-        if staged_now:
-            files.remove_own(self.spark, staging)
-        return True
-
-    def _reduce(self, df: DataFrame) -> DataFrame:
         if self.version:
-            if len(self.keys) != 1:
-                raise ValueError("versioned upserts take a single key column")
-            return latest_versions(df, self.keys[0], self.version)
-        return df
-
-    def _stage(self, incoming: DataFrame, staging: str, extra_buckets: Sequence[int] = ()) -> None:
-        # The reduced batch is used twice (bucket list, merge): checkpoint it
-        # in the shared folder instead of computing it again.
-        inc = self._reduce(incoming).withColumn(BUCKET, self.bucket_of(self.bucket_by))
-        inc = reliable_checkpoint(inc)
-        # The buckets a batch touches: at most ``buckets`` small integers.
-        touched = sorted({r[0] for r in inc.select(BUCKET).distinct().collect()} | set(extra_buckets))
-        if touched and self._data_written():
-            current = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-            if self.keep_buckets:
-                current = current.where(self._real_rows())
-            inc = inc.select(*current.columns)
+            incoming = latest_versions(incoming, self.keys[0], self.version)
+        incoming = reliable_checkpoint(self._placed(incoming))
+        stored = self._stored()
+        moved = stored.select(*self.keys, PART).join(incoming.select(*self.keys), self.keys, "left_semi")
+        touched = [row[0] for row in incoming.select(PART).union(moved.select(PART)).distinct().collect()]
+        if touched:
+            current = stored.where(F.col(PART).isin(touched))
             if self.version:
-                merged = latest_versions(current.unionByName(inc), self.keys[0], self.version)
+                merged = latest_versions(current.unionByName(incoming), self.keys[0], self.version)
             else:
-                # Replace mode: stored rows whose key arrives again are dropped.
-                kept = current.join(inc.select(*self.keys), self.keys, "left_anti")
-                merged = kept.unionByName(inc)
-        else:
-            merged = inc
-        if self.keep_buckets and touched:
-            marks = self.spark.createDataFrame([(int(b),) for b in touched], f"{BUCKET} int")
-            marks = marks.select(
-                *[
-                    F.col(BUCKET) if f.name == BUCKET else F.lit(None).cast(f.dataType).alias(f.name)
-                    for f in merged.schema
-                ]
-            )
-            merged = merged.unionByName(marks)
-        self._record_schema(merged.schema)
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-
-
-def batch_groups(batch_ids: Sequence, max_per_commit: int) -> list[list]:
-    """Consecutive runs of at most ``max_per_commit`` batch ids.
-
-    Applying a run of consecutive batches in one upsert gives the same table
-    as applying them one by one, because the merge keeps the latest version
-    of each key whatever the split.  A backfill over years of daily batches
-    therefore commits in a few large steps, while a daily run commits one
-    batch at a time.
+                merged = current.join(incoming.select(*self.keys), self.keys, "left_anti").unionByName(incoming)
+            empty = {f.name: F.lit(None).cast(f.dataType) for f in merged.schema if f.name not in (PART, FILLER)}
+            fillers = self.spark.createDataFrame([(part,) for part in touched], f"{PART} int").withColumns(empty | {FILLER: F.lit(True)})
+            # Rebalancing splits a large week over several tasks and files.
+            rows = merged.unionByName(fillers).hint("rebalance", PART)
+            rows.write.mode("overwrite").partitionBy(PART).parquet(self._staging(number))
+            self._swap(number)
+        self._commit(number, mark)
+        if touched:
+            files.remove_own(self.spark, self._staging(number))
+
+
+def _micros(value: int) -> Column:
+    return F.timestamp_micros(F.lit(value).cast("long"))
+
+
+def pending_batches(rows: DataFrame, landed: str, mark: str | None, days: int = 1) -> Iterator[tuple[DataFrame, str]]:
+    """Rows not yet applied, in runs of ``days`` UTC days of the time at which
+    they landed, each with the mark to record after it.
+
+    Marks are landing times.  The next run starts at the last mark and includes
+    it, so rows that land later on the same day, or at the same instant, are not
+    missed; the merge makes the overlap harmless.  Runs are ranges of the column
+    itself, which Parquet can use to skip row groups.
     """
-    if max_per_commit < 1:
-        raise ValueError("max_per_commit must be >= 1")
-    ids = list(batch_ids)
-    return [ids[i : i + max_per_commit] for i in range(0, len(ids), max_per_commit)]
-
-
-def apply_batches(
-    table: KeyedTable,
-    rows: DataFrame,
-    batch_col: str,
-    max_per_commit: int = 1,
-    commits: int | None = None,
-) -> list[list]:
-    """Upsert ``rows`` into ``table`` batch by batch, in ascending
-    ``batch_col`` order, skipping batches already committed.
-
-    ``commits`` (a backfill target) overrides ``max_per_commit`` with the
-    run size that spreads all batch ids over about that many commits.
-    Returns the groups of batch ids applied in this call.  The distinct
-    batch ids are collected to plan the run; they are few (one per day).
-    """
-    table.declare(rows.drop(batch_col))
-    ids = batch_ids(rows, batch_col)
-    if commits:
-        max_per_commit = max(1, math.ceil(len(ids) / commits))
-    done = table.committed_batches()
-    pending = [b for b in ids if not table.committed_in(done, b)]
-    groups = batch_groups(pending, max_per_commit)
-    for g in groups:
-        batch = rows.where(F.col(batch_col).isin(g)).drop(batch_col)
-        table.upsert(batch, group_id(g))
-        table.mark_committed([str(b) for b in g])
-    return groups
-
-
-def batch_ids(rows: DataFrame, batch_col: str) -> list:
-    """The distinct batch ids in ascending order (few: one per day)."""
-    return [r[0] for r in rows.select(batch_col).distinct().orderBy(batch_col).collect()]
-
-
-def group_id(group: Sequence) -> str:
-    return f"{group[0]}..{group[-1]}"
-
-
-def _safe(batch_id: str) -> str:
-    return "".join(c if c.isalnum() or c in "-_." else "_" for c in str(batch_id))
+    if days < 1:
+        raise ValueError("days must be >= 1")
+    if mark is not None:
+        rows = rows.where(F.col(landed) >= _micros(int(mark)))
+    first, last = rows.agg(F.min(F.unix_micros(landed)), F.max(F.unix_micros(landed))).head()
+    while first is not None and first <= last:
+        end = (first // DAY_MICROS + days) * DAY_MICROS
+        batch = rows.where((F.col(landed) >= _micros(first)) & (F.col(landed) < _micros(end)))
+        yield batch, str(min(last, end))
+        first = end

@@ -3,67 +3,53 @@ current batch by batch, with resumable commits."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurepanel.functions.dates import utc_date
-from featurepanel.operators.calendar import expand_calendar
-from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, check_observations, known_features
-from featurepanel.operators.merge import KeyedTable, apply_batches, batch_groups, batch_ids, buckets_for, group_id
+from featurepanel.operators.calendar import Calendar, expand_calendar
+from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, check_observations, known_features, latest_versions
+from featurepanel.operators.merge import KeyedTable, pending_batches, week_number, week_of
 from featurepanel.operators.weekly import period_start, weekly_means
 from featurepanel.plans._tables import PANEL_FEATURES, calendar, table
 from featurepanel.plans.quality import OBSERVATION_SCHEMA
-from featurepanel.sources import files
 from featurepanel.sources.workspace import new_workspace, reliable_checkpoint
 
-# A backfill over the whole history commits in about this many steps.
-BACKFILL_COMMITS = 4
-
-
-def _observations_path(folder: str) -> str:
-    return f"{folder.rstrip('/')}/feature_values.parquet"
+# Days of landed rows that one commit takes in.  Daily runs find one day; a first
+# run over years of history goes through it in runs of this length.
+RUN_DAYS = 180
 
 
 def _observations(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(OBSERVATION_SCHEMA).parquet(_observations_path(folder))
+    return spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{folder.rstrip('/')}/feature_values.parquet")
 
 
-def _per_commit(n_batches: int, commits: int) -> int:
-    return max(1, math.ceil(n_batches / max(commits, 1)))
+def observation_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A stored table of observations: latest version per obs_id, by week."""
+    return KeyedTable(spark, path, "obs_id", week_of(F.col("obs_ts")), version="ingested_at")
 
 
-def feature_values_merge(
-    spark: SparkSession,
-    folder: str,
-    root: str | None = None,
-    commits: int = BACKFILL_COMMITS,
-) -> DataFrame:
-    """Upsert feature_values by obs_id in daily batches of ingestion date;
-    a stored row is replaced only by a later ``ingested_at``.  Re-running
-    resumes after the last committed batch."""
+def feature_values_merge(spark: SparkSession, folder: str, root: str | None = None, days: int = RUN_DAYS) -> DataFrame:
+    """Upsert feature_values by obs_id in order of ingestion; a stored row is
+    replaced only by a later ``ingested_at``.  Another run on the same ``root``
+    takes in what has landed since."""
     root = root or new_workspace(spark, "merge")
-    obs = _observations(spark, folder).withColumn("_batch", utc_date("ingested_at"))
-    buckets = buckets_for(files.size_bytes(spark, _observations_path(folder)))
-    tbl = KeyedTable(spark, f"{root}/feature_values_merged", "obs_id", version="ingested_at", buckets=buckets)
-    apply_batches(tbl, obs, "_batch", commits=commits)
-    return tbl.read().select(*[c for c in obs.columns if c != "_batch"])
-
-
-def weekly_panel_upsert(
-    spark: SparkSession,
-    folder: str,
-    root: str | None = None,
-    commits: int = BACKFILL_COMMITS,
-) -> DataFrame:
+    rows = _observations(spark, folder)
+    merged = observation_table(spark, f"{root}/feature_values_merged")
+    merged.declare(rows)
+    for batch, mark in pending_batches(rows, "ingested_at", merged.mark, days):
+        merged.upsert(batch, mark)
+    return merged.read().select(rows.columns)
+
+
+def weekly_panel_upsert(spark: SparkSession, folder: str, root: str | None = None, days: int = RUN_DAYS) -> DataFrame:
     """Keep the stored weekly feature panel current as observations land.
 
-    Per batch: the good rows are upserted into the clean observation store
-    (latest version per obs_id); the member-weeks touched -- by the new rows
-    and by the versions they replace -- are recomputed from the store and
-    replaced in the panel.  Panel buckets without a touched member-week are
-    not rewritten.
+    Per batch, the member-weeks of its rows and of the versions they replace are
+    computed anew from the clean observation store together with the batch.  The
+    panel is updated first, then the store, whose commit records the progress: a
+    run that stops in between is repeated with the old versions still known.
+    Members that joined since the last run get all their weeks, earlier
+    observations included.
     """
     cal = calendar(spark, folder)
     root = root or new_workspace(spark, "weekly_upsert")
@@ -71,44 +57,40 @@ def weekly_panel_upsert(
     members = table(spark, folder, "members").select("member_id")
     checked = check_observations(_observations(spark, folder), known, calendar_span(cal))
     good = checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-    good = good.withColumn("_batch", utc_date("ingested_at"))
-
-    buckets = buckets_for(files.size_bytes(spark, _observations_path(folder)))
-    store = KeyedTable(spark, f"{root}/clean_observations", "obs_id", version="ingested_at", buckets=buckets)
-    panel = KeyedTable(
-        spark, f"{root}/weekly_feature_panel", ["member_id", "date_from"], bucket_by="member_id", buckets=buckets
-    )
-    grid = expand_calendar(members, cal, week_col=None)
-    empty = grid.select("member_id", "date_from", *[F.lit(None).cast("double").alias(f) for f in PANEL_FEATURES])
-    panel.initialize(empty)
-
-    ids = batch_ids(good, "_batch")
-    done = panel.committed_batches()
-    pending = [b for b in ids if not panel.committed_in(done, b)]
-    for g in batch_groups(pending, _per_commit(len(ids), commits)):
-        bid = group_id(g)
-        inc = good.where(F.col("_batch").isin(g)).drop("_batch")
-        touched = _touched_weeks(spark, store, inc, cal)
-        store.upsert(inc, bid)
-        current = store.read().withColumn("date_from", period_start(F.col("obs_ts"), cal))
-        current = current.join(touched, ["member_id", "date_from"], "left_semi")
-        means = weekly_means(current.drop("date_from"), cal, PANEL_FEATURES)
-        rows = touched.join(members, "member_id", "left_semi").join(means, ["member_id", "date_from"], "left")
-        panel.upsert(rows.select("member_id", "date_from", *PANEL_FEATURES), bid)
-        panel.mark_committed([str(b) for b in g])
+
+    store = observation_table(spark, f"{root}/clean_observations")
+    panel = KeyedTable(spark, f"{root}/weekly_feature_panel", ["member_id", "date_from"], week_number(F.col("date_from")))
+    store.declare(good)
+    panel.declare(members.select("member_id", F.lit(None).cast("date").alias("date_from"), *[F.lit(None).cast("double").alias(f) for f in PANEL_FEATURES]))
+
+    present = panel.read().where(F.col("date_from") == F.lit(cal.start)).select("member_id")
+    joined = reliable_checkpoint(members.join(present, "member_id", "left_anti").distinct())
+    if not joined.isEmpty():
+        grid = expand_calendar(joined, cal, week_col=None).select("member_id", "date_from")
+        panel.upsert(_panel_rows(grid, store.read().join(joined, "member_id", "left_semi"), cal))
+
+    for batch, mark in pending_batches(good, "ingested_at", store.mark, days):
+        batch = reliable_checkpoint(latest_versions(batch))
+        earlier = store.read().join(batch.select("obs_id"), "obs_id", "left_semi")
+        changed = batch.unionByName(earlier).select("member_id", period_start(F.col("obs_ts"), cal).alias("date_from"), week_of(F.col("obs_ts")).alias("part"))
+        changed = reliable_checkpoint(changed.where("date_from is not null and member_id is not null").distinct())
+        parts = [row[0] for row in changed.select("part").distinct().collect()]
+        weeks = changed.select("member_id", "date_from").distinct()
+        # Versions that the batch replaces can lie in any of the changed weeks.
+        current = latest_versions(store.read(_with_neighbours(parts, cal)).unionByName(batch))
+        panel.upsert(_panel_rows(weeks.join(members.distinct(), "member_id", "left_semi"), current, cal))
+        store.upsert(batch, mark)
     return panel.read().select("member_id", "date_from", *PANEL_FEATURES)
 
 
-def _touched_weeks(spark: SparkSession, store: KeyedTable, inc: DataFrame, cal) -> DataFrame:
-    """Distinct (member_id, date_from) of the incoming rows and of the stored
-    versions they may replace; checkpointed, because the store changes next."""
-    new_weeks = inc.select("member_id", period_start(F.col("obs_ts"), cal).alias("date_from"))
-    if store.committed_batches():
-        # Only the store buckets the batch's obs_ids fall in can hold their
-        # earlier versions.
-        ids = inc.select("obs_id").distinct()
-        old = store.read(store.buckets_of(ids)).join(ids, "obs_id", "left_semi")
-        old_weeks = old.select("member_id", period_start(F.col("obs_ts"), cal).alias("date_from"))
-        new_weeks = new_weeks.unionByName(old_weeks)
-    weeks = new_weeks.where(F.col("date_from").isNotNull() & F.col("member_id").isNotNull()).distinct()
-    return reliable_checkpoint(weeks)
+def _panel_rows(weeks: DataFrame, observations: DataFrame, cal: Calendar) -> DataFrame:
+    """The panel's rows for the given member-weeks."""
+    means = weekly_means(observations, cal, PANEL_FEATURES)
+    return weeks.join(means, ["member_id", "date_from"], "left").select("member_id", "date_from", *PANEL_FEATURES)
+
+
+def _with_neighbours(parts: list[int], cal: Calendar) -> list[int]:
+    """Stored weeks that can share a calendar period with ``parts``: a period
+    need not begin on the day on which stored weeks do."""
+    reach = -(-cal.step_days // 7)
+    return sorted({part + k for part in parts for k in range(-reach, reach + 1)})

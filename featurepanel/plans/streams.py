@@ -16,8 +16,8 @@ from featurepanel.functions.keys import feature_key
 from featurepanel.operators.calendar import expand_calendar
 from featurepanel.operators.features import with_features
 from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, check_observations, known_features
-from featurepanel.operators.merge import KeyedTable, buckets_for
 from featurepanel.plans._tables import calendar, table
+from featurepanel.plans.merges import observation_table
 from featurepanel.plans.quality import OBSERVATION_SCHEMA
 from featurepanel.sources import files
 from featurepanel.sources.workspace import new_workspace
@@ -153,16 +153,15 @@ def stream_calendar_expand(spark: SparkSession, folder: str, root: str | None =
 
 def stream_feature_values_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Streaming upsert by obs_id: each micro-batch is merged into a keyed
-    table, keeping the version with the latest ingested_at.  A replayed
-    micro-batch is recognised by its id and changes nothing."""
+    table, keeping the version with the latest ingested_at.  Merging a replayed
+    micro-batch again changes nothing."""
     root = root or new_workspace(spark, "stream_merge")
-    # Buckets sized from the data at rest; the table keeps the count it was created with.
-    tbl = KeyedTable(spark, f"{root}/table", "obs_id", version="ingested_at",
-                     buckets=buckets_for(files.size_bytes(spark, folder)))
+    merged = observation_table(spark, f"{root}/table")
+    merged.declare(_observations(spark, folder))
     ckpt = f"{root}/checkpoint"
-    _run_twice(lambda: epoch_folders(_observations(spark, folder), ckpt, lambda df, i: tbl.upsert(df, f"epoch-{i}")))
+    _run_twice(lambda: epoch_folders(_observations(spark, folder), ckpt, lambda df, i: merged.upsert(df, str(i))))
     cols = [c.split()[0] for c in OBSERVATION_SCHEMA.split(", ")]
-    return tbl.read().select(*cols)
+    return merged.read().select(*cols)
 
 
 def stream_weekly_counts_late(
@@ -170,8 +169,8 @@ def stream_weekly_counts_late(
 ) -> DataFrame:
     """Observations per feature and event-time week (Thursday to Wednesday,
     UTC), with a watermark on obs_ts: rows more than ``lateness`` behind the
-    latest event time seen are dropped, and a week is written once the
-    watermark has passed its end.  Rows outside the panel span are left
+    latest event time seen are dropped.  Weeks that are still open are written
+    too and replaced as their counts grow.  Rows outside the panel span are left
     out first, so junk far-future times cannot push the watermark ahead."""
     cal = calendar(spark, folder)
     known = known_features(table(spark, folder, "feature_specs"))
@@ -192,5 +191,5 @@ def stream_weekly_counts_late(
             utc_date(F.col("window.start")).alias("week_start"), "feature_key", "n_obs"
         )
 
-    _run_twice(lambda: append_files(counts(), out, ckpt))
-    return spark.read.parquet(out)
+    _run_twice(lambda: epoch_folders(counts(), ckpt, lambda df, i: write_epoch(df, out, i), output_mode="update"))
+    return latest_per_key(read_epochs(spark, out), ["week_start", "feature_key"]).select("week_start", "feature_key", "n_obs")

@@ -112,7 +112,7 @@ def test_attach_broadcasts_small_side(spark):
     l, r = _frames(spark, LEFT, RIGHT)
     plan = attach(l, r, "id")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
-    no = attach(l, r, "id", broadcast=True, max_broadcast_rows=3)._jdf.queryExecution().optimizedPlan().toString()
+    no = attach(l, r, "id", broadcast=True, max_broadcast_bytes=3)._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" not in no.lower() or "BroadcastHashJoin" not in no
 
 

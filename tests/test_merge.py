@@ -1,7 +1,13 @@
 import datetime as dt
+import glob
+import os
 import tempfile
 
-from featurepanel.operators.merge import KeyedTable, apply_batches, batch_groups
+import pytest
+from pyspark.sql import functions as F
+
+from featurepanel.operators.merge import KeyedTable, pending_batches, week_of
+from featurepanel.plans import merges, quality
 
 SCHEMA = "obs_id bigint, v string, ingested_at timestamp, day int"
 
@@ -20,8 +26,12 @@ ROWS = [
 EXPECTED = [(1, "a2"), (2, "b1"), (3, "c2"), (4, "d1")]
 
 
+def _folder(name):
+    return os.path.join(tempfile.mkdtemp(prefix="merge-", dir="/tmp"), name)
+
+
 def _table(spark, path):
-    return KeyedTable(spark, path, "obs_id", version="ingested_at", buckets=4)
+    return KeyedTable(spark, path, "obs_id", week_of(F.col("ingested_at")), version="ingested_at")
 
 
 def _state(t):
@@ -30,71 +40,136 @@ def _state(t):
 
 def test_upsert_keeps_latest_and_is_idempotent(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    path = tempfile.mkdtemp(prefix="merge-", dir="/tmp") + "/t"
-    t = _table(spark, path)
+    t = _table(spark, _folder("t"))
     for day in (1, 2, 3):
-        assert t.upsert(df.where(f"day = {day}").drop("day"), f"b{day}")
+        t.upsert(df.where(f"day = {day}").drop("day"), str(day))
     assert _state(t) == EXPECTED
-    # Re-applying a committed batch changes nothing.
-    assert not t.upsert(df.where("day = 2").drop("day"), "b2")
-    # Applying the same rows under a new id also changes nothing.
-    t.upsert(df.where("day = 1").drop("day"), "again")
+    assert t.last_commit() == (3, "3")
+    t.upsert(df.where("day = 2").drop("day"), "2")
+    t.upsert(df.where("day = 1").drop("day"), "1")
     assert _state(t) == EXPECTED
 
 
 def test_result_does_not_depend_on_split(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    one = _table(spark, tempfile.mkdtemp(prefix="merge-", dir="/tmp") + "/t")
-    one.upsert(df.drop("day"), "all")
-    reverse = _table(spark, tempfile.mkdtemp(prefix="merge-", dir="/tmp") + "/t")
+    one, reverse = _table(spark, _folder("t")), _table(spark, _folder("t"))
+    one.upsert(df.drop("day"))
     for day in (3, 2, 1):
-        reverse.upsert(df.where(f"day = {day}").drop("day"), f"b{day}")
+        reverse.upsert(df.where(f"day = {day}").drop("day"))
     assert _state(one) == _state(reverse) == EXPECTED
 
 
-def test_resume_after_stop(spark):
+def test_replace_mode(spark):
+    schema = "m bigint, w int, x double"
+    t = KeyedTable(spark, _folder("p"), ["m", "w"], F.col("w"))
+    t.upsert(spark.createDataFrame([(1, 1, None), (1, 2, None), (2, 1, None)], schema))
+    t.upsert(spark.createDataFrame([(1, 2, 5.0)], schema))
+    t.upsert(spark.createDataFrame([(1, 2, None), (2, 1, 7.0)], schema))
+    assert sorted(map(tuple, t.read().select("m", "w", "x").collect())) == [(1, 1, None), (1, 2, None), (2, 1, 7.0)]
+
+
+def test_only_touched_weeks_are_rewritten_and_emptied_weeks_stay_empty(spark):
+    schema = "obs_id bigint, obs_ts timestamp, ingested_at timestamp"
+    t = KeyedTable(spark, _folder("t"), "obs_id", week_of(F.col("obs_ts")), version="ingested_at")
+    t.upsert(spark.createDataFrame([(1, _ts(1), _ts(20)), (2, _ts(10), _ts(20)), (3, _ts(17), _ts(20))], schema))
+
+    def stamps():
+        return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{t.path}/_part=*/*.parquet")}
+
+    before = stamps()
+    # A made-up correction moves observation 2 from its week to the first one.
+    t.upsert(spark.createDataFrame([(2, _ts(1), _ts(21))], schema))
+    after = stamps()
+    kept = [f for f in before if after.get(f) == before[f]]
+    assert len({os.path.dirname(f) for f in kept}) == 1
+    assert sorted((r.obs_id, r.obs_ts.day) for r in t.read().collect()) == [(1, 1), (2, 1), (3, 17)]
+
+
+def test_interrupted_swap_is_finished_and_grown_input_is_merged(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    path = tempfile.mkdtemp(prefix="merge-", dir="/tmp") + "/t"
-    first = _table(spark, path)
-    done = apply_batches(first, df.where("day < 3"), "day", 1)
-    assert done == [[1], [2]]
-    # A new job on the same table skips the committed batches.
-    again = _table(spark, path)
-    done = apply_batches(again, df, "day", 1)
-    assert done == [[3]]
-    assert _state(again) == EXPECTED
+    t = _table(spark, _folder("t"))
+    t.upsert(df.where("day = 1").drop("day"), "1")
+    swap, t._swap = t._swap, lambda number: (_ for _ in ()).throw(RuntimeError("stopped"))
+    with pytest.raises(RuntimeError):
+        t.upsert(df.where("day = 2 and obs_id = 1").drop("day"), "2")
+    t._swap = swap
+    assert t.mark == "1"
+    t.upsert(df.where("day >= 2").drop("day"), "3")
+    assert _state(t) == EXPECTED
+    assert _state(_table(spark, t.path)) == EXPECTED
 
 
-def test_replace_mode(spark):
-    path = tempfile.mkdtemp(prefix="merge-", dir="/tmp") + "/p"
-    t = KeyedTable(spark, path, ["m", "w"], bucket_by="m", buckets=4)
-    t.initialize(spark.createDataFrame([(1, 1, None), (1, 2, None), (2, 1, None)], "m bigint, w int, x double"))
-    t.upsert(spark.createDataFrame([(1, 2, 5.0)], "m bigint, w int, x double"), "b1")
-    t.upsert(spark.createDataFrame([(1, 2, None), (2, 1, 7.0)], "m bigint, w int, x double"), "b2")
-    assert sorted(map(tuple, t.read().select("m", "w", "x").collect())) == [(1, 1, None), (1, 2, None), (2, 1, 7.0)]
+def test_batches_follow_landing_time(spark):
+    df = spark.createDataFrame([(1, _ts(1, 5)), (2, _ts(1, 9)), (3, _ts(4))], "id int, at timestamp")
+    runs = [([r.id for r in rows.collect()], mark) for rows, mark in pending_batches(df, "at", None)]
+    assert [ids for ids, _ in runs if ids] == [[1, 2], [3]]
+    again = [r.id for rows, _ in pending_batches(df, "at", runs[0][1]) for r in rows.collect()]
+    assert again == [3]
+    assert list(pending_batches(df.where("id > 9"), "at", None)) == []
+
+
+OBS = "obs_id bigint, member_id bigint, feature string, obs_ts timestamp, value double, source string, ingested_at timestamp, note string"
+
+
+class Landing:
+    """A folder of made-up tables to which observations and members are added."""
+
+    def __init__(self, spark, lookups):
+        self.spark, self.path, self.rows = spark, tempfile.mkdtemp(prefix="landing-", dir="/tmp"), []
+        for name in ("calendars", "feature_specs"):
+            spark.read.parquet(f"{lookups}/{name}.parquet").write.parquet(f"{self.path}/{name}.parquet")
+        self.members(1)
+
+    def members(self, *ids):
+        self.spark.createDataFrame([(i,) for i in ids], "member_id bigint").write.mode("overwrite").parquet(f"{self.path}/members.parquet")
+
+    def land(self, *rows):
+        rows = [(i, m, "feat_0", at, v, "app", landed, None) for i, m, at, v, landed in rows]
+        self.spark.createDataFrame(rows, OBS).write.mode("append").parquet(f"{self.path}/feature_values.parquet")
+
+
+def _panel(df):
+    return sorted((r.member_id, r.date_from, r.feat_0) for r in df.collect())
+
+
+def test_rows_landing_later_on_a_merged_day_are_taken_in(spark, small):
+    landing, root = Landing(spark, small), _folder("root")
+    landing.land((1, 1, _ts(5), 1.0, _ts(6, 8)), (2, 1, _ts(5), 2.0, _ts(6, 9)))
+    merges.feature_values_merge(spark, landing.path, root)
+    landing.land((3, 1, _ts(5), 3.0, _ts(6, 15)), (4, 1, _ts(5), 3.0, _ts(6, 9)))
+    ids = merges.feature_values_merge(spark, landing.path, root).select("obs_id").collect()
+    assert sorted(r.obs_id for r in ids) == [1, 2, 3, 4]
 
 
-def test_batch_groups():
-    assert batch_groups([1, 2, 3, 4, 5], 2) == [[1, 2], [3, 4], [5]]
-    assert batch_groups([], 3) == []
+def test_panel_stays_equal_to_a_full_build(spark, small):
+    landing, root = Landing(spark, small), _folder("root")
+    steps = [
+        lambda: landing.land((1, 1, _ts(5), 1.0, _ts(6, 8)), (9, 2, _ts(5), 8.0, _ts(6, 8))),
+        lambda: landing.land((2, 1, _ts(5), 9.0, _ts(6, 15))),  # same day, later
+        lambda: landing.members(1, 2),  # member 2 joins after its first observation
+        lambda: landing.land((1, 1, _ts(15), 4.0, _ts(16))),  # moves to another week
+    ]
+    for step in steps:
+        step()
+        expected = _panel(quality.weekly_feature_panel(spark, landing.path))
+        assert _panel(merges.weekly_panel_upsert(spark, landing.path, root, days=1000)) == expected
 
 
-def test_bucket_count_is_kept_with_the_table(spark):
-    df = spark.createDataFrame(ROWS, SCHEMA).drop("day")
-    path = tempfile.mkdtemp(prefix="merge-", dir="/tmp") + "/t"
-    KeyedTable(spark, path, "obs_id", version="ingested_at", buckets=3).upsert(df, "b1")
-    reopened = KeyedTable(spark, path, "obs_id", version="ingested_at", buckets=50)
-    assert reopened.buckets == 3
-    assert sorted(r.obs_id for r in reopened.read().collect()) == [1, 2, 3, 4]
+def test_panel_is_right_after_a_stop_between_its_two_tables(spark, small, monkeypatch):
+    landing, root = Landing(spark, small), _folder("root")
+    landing.land((1, 1, _ts(5), 1.0, _ts(6)), (2, 1, _ts(5), 3.0, _ts(6)))
+    merges.weekly_panel_upsert(spark, landing.path, root)
+    landing.land((1, 1, _ts(15), 4.0, _ts(16)))
+    upsert = KeyedTable.upsert
 
+    def stopping(self, rows, mark=None):
+        if "clean_observations" in self.path:
+            raise RuntimeError("stopped")
+        upsert(self, rows, mark)
 
-def test_rows_moving_between_buckets_leave_their_old_bucket(spark):
-    path = tempfile.mkdtemp(prefix="merge-", dir="/tmp") + "/m"
-    t = KeyedTable(spark, path, "obs_id", bucket_by="member", buckets=8, keep_buckets=True)
-    schema = "obs_id bigint, member bigint, v double"
-    t.upsert(spark.createDataFrame([(1, 10, 1.0), (2, 11, 2.0)], schema), "b1")
-    old_bucket = t.buckets_of(spark.createDataFrame([(11,)], "member bigint"), "member")
-    # obs 2 moves from member 11 to member 12; member 11's bucket empties.
-    moved = spark.createDataFrame([(2, 12, 3.0)], schema)
-    t.upsert(moved, "b2", extra_buckets=old_bucket)
-    assert sorted(map(tuple, t.read().collect())) == [(1, 10, 1.0), (2, 12, 3.0)]
+    monkeypatch.setattr(KeyedTable, "upsert", stopping)
+    with pytest.raises(RuntimeError):
+        merges.weekly_panel_upsert(spark, landing.path, root)
+    monkeypatch.undo()
+    expected = _panel(quality.weekly_feature_panel(spark, landing.path))
+    assert _panel(merges.weekly_panel_upsert(spark, landing.path, root)) == expected
