@@ -21,7 +21,7 @@ MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 def estimated_bytes(df: DataFrame) -> int:
     """The optimised plan's estimate of the size of ``df``.  Unknown sizes are
     estimated as very large."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def maybe_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -108,8 +108,11 @@ def test_single_key_plan_has_no_expand(spark):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
-def test_attach_broadcasts_small_side(spark):
+def test_attach_broadcasts_small_side(spark, tmp_path):
     l, r = _frames(spark, LEFT, RIGHT)
+    # The size of stored tables is known; that of rows from Python is not.
+    r.write.parquet(str(tmp_path / "right"))
+    r = spark.read.parquet(str(tmp_path / "right"))
     plan = attach(l, r, "id")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     no = attach(l, r, "id", broadcast=True, max_broadcast_bytes=3)._jdf.queryExecution().optimizedPlan().toString()
