@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from itertools import count, islice
 
@@ -160,7 +160,7 @@ def train(texts: Sequence[str | None], toxic: Sequence[int], langs: Sequence[str
     if len(set(labels[kept])) < 2:
         return net
 
-    embedding[:, 0] = _log_odds([np.unique(buckets[np.unique(encoded[i])]) for i in np.flatnonzero(kept)], labels[kept]) / 4
+    embedding[:, 0] = _log_odds((np.unique(buckets[np.unique(encoded[i])]) for i in np.flatnonzero(kept)), labels[kept]) / 4
     embedding[0] = 0
     for kernel in filters.values():
         kernel[:, 0] = rng.uniform(0.5, 1.0, FILTERS)
@@ -197,6 +197,8 @@ def train(texts: Sequence[str | None], toxic: Sequence[int], langs: Sequence[str
             np.add.at(slope, at.ravel(), np.repeat(np.concatenate(pulls), buckets.shape[1], axis=0))
             adam.step({"embedding": slope}, touched, 0.3)
             embedding[0] = 0
+        # Tables over all words are large: drop them before the next are made.
+        del vectors, responses
 
     rest = np.flatnonzero(~kept)
     best, _ = net.pooled(net.responses(word_vectors(embedding, buckets)), [encoded[i] for i in rest])
@@ -224,7 +226,7 @@ class Adam:
             self.values[name][rows] -= size * mean / (np.sqrt(square) + 1e-6)
 
 
-def _log_odds(held: Sequence[np.ndarray], labels: np.ndarray, prior: float = 2.0) -> np.ndarray:
+def _log_odds(held: Iterable[np.ndarray], labels: np.ndarray, prior: float = 2.0) -> np.ndarray:
     """Smoothed log-odds of a toxic text for each piece, from the pieces that
     each text holds."""
     found = np.zeros((2, BUCKETS))
