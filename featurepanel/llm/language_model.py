@@ -1,10 +1,15 @@
 """Score documents with a bigram language model of the corpus they are in.
 
-The model is a pair of count tables, partitioned by the hash of their n-gram.
-The distinct bigrams of every document are dealt by the same hash, joined with
-the counts where they lie, and the logarithms are summed per document.  Scores
-follow the "stupid backoff" rule: the relative frequency of a word after the
-one before it, or a fixed share of its overall frequency where the pair is rare.
+The model is a pair of count tables over all documents, one for words and one
+for bigrams.  The distinct bigrams of every document are dealt by the hash of
+the bigram, meet its count there, and their logarithms are summed per document.
+Scores follow the "stupid backoff" rule: the relative frequency of a word after
+the one before it, or a fixed share of its overall frequency where the pair is
+rare.
+
+Frequent words travel as short numbers and find their counts in a broadcast
+table of bounded size; all other words travel as hashes and are joined with the
+word counts.  Both ways give the same score.
 """
 
 from __future__ import annotations
@@ -17,76 +22,125 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from featurepanel.sources.workspace import reliable_checkpoint
 
 WORD = re.compile(r"\w+")
 BACKOFF = 0.4
-# Stands before the first word of a text.
+# Stands before the first word of a text.  Hashes of words are negative, and
+# numbers of frequent words positive.
 START = 0
+_SIGN = np.uint64(1 << 63)
+
+
+def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of words of each text, all words as codes, and the hash that
+    each code stands for."""
+    found = [WORD.findall((t or "").lower()) for t in texts]
+    lengths = np.array([len(words) for words in found])
+    codes, distinct = pd.factorize(np.array([w for words in found for w in words], dtype=object))
+    hashes = pd.util.hash_array(distinct, categorize=False) | _SIGN if len(codes) else np.zeros(0, np.uint64)
+    return lengths, codes, hashes.view(np.int64)
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word occurs (single, count), and under ``START`` how many
+    texts have a first word."""
+
+    def count(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                lengths, codes, hashes = _words(batch.column(0).slice(at, 500).to_pylist())
+                n = np.bincount(codes, minlength=len(hashes))
+                columns = [np.append(hashes, START), np.append(n, np.count_nonzero(lengths))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["single", "n"])
 
+    return docs.select("text").mapInArrow(count, "single long, n long").groupBy("single").agg(F.sum("n").alias("count"))
 
-def document_bigrams(docs: DataFrame) -> DataFrame:
+
+def frequent_words(singles: DataFrame, most: int) -> pd.DataFrame:
+    """The words above a count that at most ``most`` words reach, by falling
+    count: single and count."""
+    level = F.floor(F.log2("count") * 8)
+    words = singles.where(F.col("single") != START)
+    sizes = words.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
+    fits = sizes["level"][sizes["count"].cumsum() <= most]
+    if fits.empty:
+        return pd.DataFrame({"single": np.zeros(0, np.int64), "count": np.zeros(0, np.int64)})
+    return words.where(level >= int(fits.min())).toPandas().sort_values(["count", "single"], ascending=[False, True])
+
+
+def document_bigrams(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """The distinct bigrams of each document with their number: doc_id, before,
-    word (hashes) and n."""
+    word and n.  A word of ``frequent`` is given by its place there, from 1."""
+    order = np.argsort(frequent)
+    known = docs.sparkSession.sparkContext.broadcast((frequent[order], order + 1))
 
     def count(batches):
+        ordered, places = known.value
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                texts = [WORD.findall((t or "").lower()) for t in part.column("text").to_pylist()]
-                lengths = np.array([len(words) for words in texts])
-                flat = np.array([w for words in texts for w in words], dtype=object)
-                codes, distinct = pd.factorize(flat)
-                hashes = pd.util.hash_array(distinct, categorize=False).view(np.int64) if len(flat) else np.zeros(0, np.int64)
-                row = np.repeat(np.arange(len(texts)), lengths)
+                lengths, codes, names = _words(part.column("text").to_pylist())
+                if len(ordered):
+                    place = np.minimum(np.searchsorted(ordered, names), len(ordered) - 1)
+                    names = np.where(ordered[place] == names, places[place], names)
+                row = np.repeat(np.arange(len(lengths)), lengths)
                 before = np.append(-1, codes[:-1])[: len(codes)]
                 before[(np.cumsum(lengths) - lengths)[lengths > 0]] = -1
-                key = (row * (len(distinct) + 1) + before + 1) * max(1, len(distinct)) + codes
+                key = (row * (len(names) + 1) + before + 1) * max(1, len(names)) + codes
                 _, first, n = np.unique(key, return_index=True, return_counts=True)
-                previous = np.append(hashes, START)[before[first]]
-                columns = [part.column("doc_id").take(pa.array(row[first])), pa.array(previous), pa.array(hashes[codes[first]]), pa.array(n, pa.int32())]
+                previous = np.append(names, START)[before[first]]
+                columns = [part.column("doc_id").take(pa.array(row[first])), pa.array(previous), pa.array(names[codes[first]]), pa.array(n, pa.int32())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "before", "word", "n"])
 
     return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, before long, word long, n int")
 
 
-def backoff_scores(docs: DataFrame, least: int = 2) -> DataFrame:
+def backoff_scores(docs: DataFrame, least: int = 2, most_frequent: int = 1 << 18) -> DataFrame:
     """The mean log probability per word of every document: doc_id, n_words,
     seen (share of words whose bigram counts) and score.
 
     Counts cover all documents.  Bigrams that occur fewer than ``least`` times
     back off to single words.  Rows with the same doc_id are scored as one
     document.  Null texts and texts without words have no words and a null
-    score.
+    score.  ``most_frequent`` bounds the broadcast table of frequent words and
+    has no influence on the scores.
     """
-    bigrams = document_bigrams(docs).repartition("before", "word")
-    pairs = bigrams.groupBy("before", "word").agg(F.sum("n").alias("pair")).where(F.col("pair") >= least)
-    joined = bigrams.join(pairs, ["before", "word"], "left")
+    singles = reliable_checkpoint(word_counts(docs))
+    sums = {r.start: r.n for r in singles.groupBy((F.col("single") == START).alias("start")).agg(F.sum("count").alias("n")).collect()}
+    total = sums.get(False) or 1
+    frequent = frequent_words(singles, most_frequent)
+    table = pd.DataFrame({"place": np.arange(len(frequent) + 1), "log_count": np.log(np.append(max(1, sums.get(True) or 1), frequent["count"]))})
+    table = F.broadcast(docs.sparkSession.createDataFrame(table, "place long, log_count double"))
+
+    bigrams = document_bigrams(docs, frequent["single"].to_numpy(np.int64))
+    pairs = bigrams.withColumn("pair", F.sum("n").over(Window.partitionBy("before", "word")))
     # A known pair is divided by the count of its first word; other words need
     # their own count.
-    known = F.col("pair").isNotNull()
-    needs = joined.groupBy("doc_id", F.when(known, F.col("before")).otherwise(F.col("word")).alias("single"), known.alias("known")).agg(
-        F.sum("n").alias("n"), F.sum(F.col("n") * F.log("pair")).alias("gain")
-    )
-    needs = reliable_checkpoint(needs)
-    singles = reliable_checkpoint(_single_counts(docs))
-    total = singles.where(F.col("single") != START).agg(F.sum("count")).head()[0] or 1
-    frequency = F.when(F.col("known"), F.col("gain") - F.col("n") * F.log("count")).otherwise(F.col("n") * (F.log("count") + math.log(BACKOFF / total)))
-    looked_up = needs.join(singles, "single")
-    sums = looked_up.groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum(F.when(F.col("known"), F.col("n"))).alias("known"), F.sum(frequency).alias("sum"))
-    sums = sums.withColumnRenamed("doc_id", "_id")
-    every = docs.select("doc_id").distinct().join(sums, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    return every.select(
+    known = F.col("pair") >= least
+    terms = pairs.select(
         "doc_id",
-        F.coalesce("n_words", F.lit(0)).alias("n_words"),
-        (F.coalesce("known", F.lit(0)) / F.col("n_words")).alias("seen"),
-        (F.col("sum") / F.col("n_words")).alias("score"),
+        "n",
+        F.when(known, F.col("n")).otherwise(0).alias("known"),
+        F.when(known, F.col("before")).otherwise(F.col("word")).alias("single"),
+        F.when(known, -F.col("n")).otherwise(F.col("n")).alias("times"),
+        (F.col("n") * F.when(known, F.log("pair")).otherwise(math.log(BACKOFF / total))).alias("sum"),
     )
-
-
-def _single_counts(docs: DataFrame) -> DataFrame:
-    """How often each word occurs, and how many texts have a first word."""
-    counts = document_bigrams(docs).groupBy("word", (F.col("before") == START).alias("opens")).agg(F.sum("n").alias("n"))
-    single = F.explode(F.when(F.col("opens"), F.array("word", F.lit(START).cast("long"))).otherwise(F.array("word")))
-    return counts.select(single.alias("single"), "n").groupBy("single").agg(F.sum("n").alias("count"))
+    terms = terms.join(table, F.col("single") == F.col("place"), "left")
+    rare = F.when(F.col("place").isNull(), F.col("single")).alias("rare")
+    parts = terms.groupBy("doc_id", rare).agg(
+        F.sum("n").alias("n"),
+        F.sum("known").alias("known"),
+        F.sum("times").alias("times"),
+        F.sum(F.col("sum") + F.col("times") * F.coalesce("log_count", F.lit(0.0))).alias("sum"),
+    )
+    parts = reliable_checkpoint(parts)
+    looked_up = parts.where("rare is not null").join(singles, F.col("rare") == F.col("single"))
+    looked_up = looked_up.select("doc_id", "n", "known", (F.col("sum") + F.col("times") * F.log("count")).alias("sum"))
+    every = docs.select("doc_id", F.lit(0).alias("n"), F.lit(0).alias("known"), F.lit(0.0).alias("sum"))
+    rows = parts.where("rare is null").select("doc_id", "n", "known", "sum").union(looked_up).union(every)
+    scores = rows.groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum("known").alias("known"), F.sum("sum").alias("sum"))
+    words = F.nullif("n_words", F.lit(0))
+    return scores.select("doc_id", "n_words", (F.col("known") / words).alias("seen"), (F.col("sum") / words).alias("score"))

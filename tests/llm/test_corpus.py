@@ -155,9 +155,10 @@ def test_near_duplicates_against_brute_force(spark):
     assert near_duplicates.one_per_class(docs.union(docs.where("doc_id = 3"))).count() == len(set(label)) + 2
 
 
-def test_backoff_scores(spark):
+@pytest.mark.parametrize("most_frequent", [0, 2, 1000])
+def test_backoff_scores(spark, most_frequent):
     texts = ["a b a b", "a b c", "z", None, ""]
-    found = {r.doc_id: r for r in language_model.backoff_scores(make(spark, list(enumerate(texts)))).collect()}
+    found = {r.doc_id: r for r in language_model.backoff_scores(make(spark, list(enumerate(texts))), most_frequent=most_frequent).collect()}
     pairs, singles = {}, {"^": 0}
     for text in filter(None, texts):
         words = ["^", *text.split()]
