@@ -32,6 +32,8 @@ BACKOFF = 0.4
 # numbers of frequent words positive.
 START = 0
 _SIGN = np.uint64(1 << 63)
+# A pair of frequent words is one number: the first word's shifted by so many bits.
+_SHIFT = 31
 
 
 def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,9 +73,21 @@ def frequent_words(singles: DataFrame, most: int) -> pd.DataFrame:
     return words.where(level >= int(fits.min())).toPandas().sort_values(["count", "single"], ascending=[False, True])
 
 
+def _pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    mixed = before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) + word.view(np.uint64)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return ((mixed ^ (mixed >> np.uint64(32))) | _SIGN).view(np.int64)
+
+
 def document_bigrams(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """The distinct bigrams of each document with their number: doc_id, before,
-    word and n.  A word of ``frequent`` is given by its place there, from 1."""
+    """The distinct bigrams of each document with their number: doc_id, pair,
+    before, word and n.
+
+    A word of ``frequent`` is given by its place there, from 1.  If both words
+    are, ``pair`` holds both places, and before and word are null; else ``pair``
+    is a hash.
+    """
     order = np.argsort(frequent)
     known = docs.sparkSession.sparkContext.broadcast((frequent[order], order + 1))
 
@@ -91,11 +105,13 @@ def document_bigrams(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 before[(np.cumsum(lengths) - lengths)[lengths > 0]] = -1
                 key = (row * (len(names) + 1) + before + 1) * max(1, len(names)) + codes
                 _, first, n = np.unique(key, return_index=True, return_counts=True)
-                previous = np.append(names, START)[before[first]]
-                columns = [part.column("doc_id").take(pa.array(row[first])), pa.array(previous), pa.array(names[codes[first]]), pa.array(n, pa.int32())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "before", "word", "n"])
+                previous, word = np.append(names, START)[before[first]], names[codes[first]]
+                both = (previous >= 0) & (word >= 0)
+                pair = np.where(both, (previous << _SHIFT) + word, _pair_hash(previous, word))
+                columns = [part.column("doc_id").take(pa.array(row[first])), pa.array(pair), pa.array(previous, mask=both), pa.array(word, mask=both)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(n, pa.int32())], ["doc_id", "pair", "before", "word", "n"])
 
-    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, before long, word long, n int")
+    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, pair long, before long, word long, n int")
 
 
 def backoff_scores(docs: DataFrame, least: int = 2, most_frequent: int = 1 << 18) -> DataFrame:
@@ -116,17 +132,19 @@ def backoff_scores(docs: DataFrame, least: int = 2, most_frequent: int = 1 << 18
     table = F.broadcast(docs.sparkSession.createDataFrame(table, "place long, log_count double"))
 
     bigrams = document_bigrams(docs, frequent["single"].to_numpy(np.int64))
-    pairs = bigrams.withColumn("pair", F.sum("n").over(Window.partitionBy("before", "word")))
+    pairs = bigrams.withColumn("total", F.sum("n").over(Window.partitionBy("pair")))
+    before = F.coalesce("before", F.shiftright("pair", _SHIFT))
+    word = F.coalesce("word", F.col("pair").bitwiseAND(F.lit((1 << _SHIFT) - 1)))
     # A known pair is divided by the count of its first word; other words need
     # their own count.
-    known = F.col("pair") >= least
+    known = F.col("total") >= least
     terms = pairs.select(
         "doc_id",
         "n",
         F.when(known, F.col("n")).otherwise(0).alias("known"),
-        F.when(known, F.col("before")).otherwise(F.col("word")).alias("single"),
+        F.when(known, before).otherwise(word).alias("single"),
         F.when(known, -F.col("n")).otherwise(F.col("n")).alias("times"),
-        (F.col("n") * F.when(known, F.log("pair")).otherwise(math.log(BACKOFF / total))).alias("sum"),
+        (F.col("n") * F.when(known, F.log("total")).otherwise(math.log(BACKOFF / total))).alias("sum"),
     )
     terms = terms.join(table, F.col("single") == F.col("place"), "left")
     rare = F.when(F.col("place").isNull(), F.col("single")).alias("rare")
