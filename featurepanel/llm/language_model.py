@@ -32,8 +32,6 @@ BACKOFF = 0.4
 # numbers of frequent words positive.
 START = 0
 _SIGN = np.uint64(1 << 63)
-# A pair of frequent words is one number: the first word's shifted by so many bits.
-_SHIFT = 31
 
 
 def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,13 +78,13 @@ def _pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint64(32))) | _SIGN).view(np.int64)
 
 
-def document_bigrams(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def document_bigrams(docs: DataFrame, frequent: np.ndarray, shift: int) -> DataFrame:
     """The distinct bigrams of each document with their number: doc_id, pair,
     before, word and n.
 
     A word of ``frequent`` is given by its place there, from 1.  If both words
-    are, ``pair`` holds both places, and before and word are null; else ``pair``
-    is a hash.
+    are, ``pair`` holds both places, the first one shifted by ``shift`` bits, and
+    before and word are null; else ``pair`` is a hash.
     """
     order = np.argsort(frequent)
     known = docs.sparkSession.sparkContext.broadcast((frequent[order], order + 1))
@@ -107,14 +105,14 @@ def document_bigrams(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 _, first, n = np.unique(key, return_index=True, return_counts=True)
                 previous, word = np.append(names, START)[before[first]], names[codes[first]]
                 both = (previous >= 0) & (word >= 0)
-                pair = np.where(both, (previous << _SHIFT) + word, _pair_hash(previous, word))
+                pair = np.where(both, (previous << shift) + word, _pair_hash(previous, word))
                 columns = [part.column("doc_id").take(pa.array(row[first])), pa.array(pair), pa.array(previous, mask=both), pa.array(word, mask=both)]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(n, pa.int32())], ["doc_id", "pair", "before", "word", "n"])
 
     return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, pair long, before long, word long, n int")
 
 
-def backoff_scores(docs: DataFrame, least: int = 2, most_frequent: int = 1 << 18) -> DataFrame:
+def backoff_scores(docs: DataFrame, least: int = 2, most_frequent: int = (1 << 19) - 1) -> DataFrame:
     """The mean log probability per word of every document: doc_id, n_words,
     seen (share of words whose bigram counts) and score.
 
@@ -131,10 +129,11 @@ def backoff_scores(docs: DataFrame, least: int = 2, most_frequent: int = 1 << 18
     table = pd.DataFrame({"place": np.arange(len(frequent) + 1), "log_count": np.log(np.append(max(1, sums.get(True) or 1), frequent["count"]))})
     table = F.broadcast(docs.sparkSession.createDataFrame(table, "place long, log_count double"))
 
-    bigrams = document_bigrams(docs, frequent["single"].to_numpy(np.int64))
+    shift = len(frequent).bit_length()
+    bigrams = document_bigrams(docs, frequent["single"].to_numpy(np.int64), shift)
     pairs = bigrams.withColumn("total", F.sum("n").over(Window.partitionBy("pair")))
-    before = F.coalesce("before", F.shiftright("pair", _SHIFT))
-    word = F.coalesce("word", F.col("pair").bitwiseAND(F.lit((1 << _SHIFT) - 1)))
+    before = F.coalesce("before", F.shiftright("pair", shift))
+    word = F.coalesce("word", F.col("pair").bitwiseAND(F.lit((1 << shift) - 1)))
     # A known pair is divided by the count of its first word; other words need
     # their own count.
     known = F.col("total") >= least
