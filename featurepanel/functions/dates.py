@@ -85,17 +85,3 @@ def valid_date_sequence(start_date, end_date, step_days) -> Column:
     ok = calendar_problem(s, e, st) == F.lit("ok")
     step = F.make_dt_interval(days=F.when(ok, st).otherwise(F.lit(1)))
     return F.when(ok, F.sequence(s, e, step))
-
-
-def python_calendar(start: _dt.date, end: _dt.date, step_days: int) -> list[_dt.date]:
-    """The dates of a validated calendar, computed without Spark.
-
-    Used to build small literal calendars once on the driver; raises on
-    reversed bounds or a step below one day.
-    """
-    if step_days is None or step_days < 1:
-        raise ValueError(f"calendar step must be a positive number of days, got {step_days!r}")
-    if end < start:
-        raise ValueError(f"calendar end {end} is before its start {start}")
-    n = (end - start).days // step_days + 1
-    return [start + _dt.timedelta(days=step_days * k) for k in range(n)]

@@ -23,8 +23,3 @@ def feature_key(col) -> Column:
     inner blanks are kept, so ``'Feat_ 1'`` stays an unknown name.
     """
     return F.lower(trim_blanks(col))
-
-
-def canonical_text(col) -> Column:
-    """Decimal text of an integer key: no sign padding, zeros or blanks."""
-    return as_col(col).cast("bigint").cast("string")

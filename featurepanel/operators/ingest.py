@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from featurepanel.functions.keys import feature_key
 from featurepanel.operators.calendar import Calendar
+from featurepanel.operators.joins import maybe_broadcast
 
 # Quarantine reasons, in the order they are checked.
 REASONS = ("no_member", "unknown_feature", "out_of_span")
 
 CLEAN_COLUMNS = ("obs_id", "member_id", "feature_key", "obs_ts", "value", "source", "ingested_at")
 
-MAX_KNOWN_FEATURES = 100_000
-
 
 def _epoch_micros(d: _dt.date) -> int:
     return int(_dt.datetime(d.year, d.month, d.day, tzinfo=_dt.timezone.utc).timestamp()) * 1_000_000
@@ -36,46 +35,42 @@ def calendar_span(cal: Calendar) -> tuple[_dt.date, _dt.date]:
     return cal.start, cal.last_date + _dt.timedelta(days=cal.step_days)
 
 
-def known_features(specs: DataFrame, feature_col: str = "feature") -> list[str]:
-    """Feature names of a registry (retired ones included), checked small."""
-    rows = specs.select(feature_col).distinct().limit(MAX_KNOWN_FEATURES + 1).collect()
-    if len(rows) > MAX_KNOWN_FEATURES:
-        raise ValueError("feature registry is too large to use as a lookup")
-    return sorted(r[0] for r in rows if r[0] is not None)
-
-
 def rejection_reason(
-    known: Sequence[str],
+    registered: Column,
     span: tuple[_dt.date, _dt.date],
     member_col: str = "member_id",
-    key_col: str = "feature_key",
     ts_col: str = "obs_ts",
 ) -> Column:
     """First reason a row is bad, or NULL for a good row.
 
-    ``no_member``: member id is NULL; ``unknown_feature``: the normalised
-    feature name is NULL or not registered; ``out_of_span``: the instant is
+    ``no_member``: member id is NULL; ``unknown_feature``: ``registered`` is
+    NULL for its feature name; ``out_of_span``: the instant is
     outside the half-open UTC span (compared on epoch microseconds, so the
     session time zone plays no part).
     """
     lo, hi = (_epoch_micros(d) for d in span)
     micros = F.unix_micros(F.col(ts_col))
-    k = F.col(key_col)
     return (
         F.when(F.col(member_col).isNull(), F.lit("no_member"))
-        .when(k.isNull() | ~k.isin(list(known)), F.lit("unknown_feature"))
+        .when(registered.isNull(), F.lit("unknown_feature"))
         .when(micros.isNull() | (micros < F.lit(lo)) | (micros >= F.lit(hi)), F.lit("out_of_span"))
     )
 
 
 def check_observations(
     obs: DataFrame,
-    known: Sequence[str],
+    specs: DataFrame,
     span: tuple[_dt.date, _dt.date],
 ) -> DataFrame:
-    """Add ``feature_key`` (trimmed, lower-cased name) and ``reason``."""
+    """Add ``feature_key`` (trimmed, lower-cased name) and ``reason``.
+
+    ``specs`` is the feature registry, of any size; names in its ``feature``
+    column count as known, retired ones included.
+    """
+    names = maybe_broadcast(specs.select(F.col("feature").alias("_registered")).distinct())
     keyed = obs.withColumn("feature_key", feature_key("feature"))
-    return keyed.withColumn("reason", rejection_reason(known, span))
+    checked = keyed.join(names, F.col("feature_key") == F.col("_registered"), "left")
+    return checked.withColumn("reason", rejection_reason(F.col("_registered"), span)).drop("_registered")
 
 
 def latest_versions(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurepanel.functions.dates import utc_date
-from featurepanel.operators.calendar import Calendar, expand_calendar
+from featurepanel.operators.calendar import Calendar
 
 
 def period_start(ts: Column, cal: Calendar) -> Column:
@@ -56,9 +56,17 @@ def weekly_feature_panel(
 ) -> DataFrame:
     """The full grid: every entity x every calendar date, with the feature
     means of ``weekly_means`` (NULL where nothing was observed).
-    Observations of ids outside ``entities`` are ignored."""
-    grid = expand_calendar(entities.select(member_col), cal, week_col=None)
+    Observations of ids outside ``entities`` are ignored.
+
+    Each member's weeks (at most one per calendar date) are gathered into one
+    row and joined by member; the weeks without observations are filled in
+    last, so the full grid is never shuffled."""
+    week = F.struct("date_from", *features)
     means = weekly_means(obs, cal, features, member_col=member_col)
-    return grid.join(means, [member_col, "date_from"], "left").select(
-        member_col, "date_from", *features
-    )
+    seen = means.groupBy(member_col).agg(F.collect_list(week).alias("_weeks"))
+    dates = F.sequence(F.lit(cal.start), F.lit(cal.last_date), F.make_dt_interval(days=F.lit(cal.step_days)))
+    weeks = F.coalesce("_weeks", F.array().cast(seen.schema["_weeks"].dataType))
+    missing = F.array_except(dates, F.transform(weeks, lambda w: w["date_from"]))
+    no_values = [F.lit(None).cast("double").alias(f) for f in features]
+    filled = F.transform(missing, lambda d: F.struct(d.alias("date_from"), *no_values))
+    return entities.select(member_col).join(seen, member_col, "left").select(member_col, F.inline(F.concat(weeks, filled)))

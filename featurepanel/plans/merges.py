@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurepanel.operators.calendar import Calendar, expand_calendar
-from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, check_observations, known_features, latest_versions
+from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, check_observations, latest_versions
 from featurepanel.operators.merge import KeyedTable, pending_batches, week_number, week_of
 from featurepanel.operators.weekly import period_start, weekly_means
 from featurepanel.plans._tables import PANEL_FEATURES, calendar, table
@@ -53,9 +53,9 @@ def weekly_panel_upsert(spark: SparkSession, folder: str, root: str | None = Non
     """
     cal = calendar(spark, folder)
     root = root or new_workspace(spark, "weekly_upsert")
-    known = known_features(table(spark, folder, "feature_specs"))
+    specs = table(spark, folder, "feature_specs")
     members = table(spark, folder, "members").select("member_id")
-    checked = check_observations(_observations(spark, folder), known, calendar_span(cal))
+    checked = check_observations(_observations(spark, folder), specs, calendar_span(cal))
     good = checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
     store = observation_table(spark, f"{root}/clean_observations")

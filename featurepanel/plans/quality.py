@@ -12,7 +12,6 @@ from featurepanel.operators.ingest import (
     calendar_span,
     clean_observations,
     check_observations,
-    known_features,
     quarantined,
 )
 from featurepanel.operators.joins import maybe_broadcast
@@ -57,9 +56,9 @@ def panel_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 def _checked(spark: SparkSession, folder: str) -> DataFrame:
     cal = calendar(spark, folder)
-    known = known_features(table(spark, folder, "feature_specs"))
+    specs = table(spark, folder, "feature_specs")
     obs = spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{folder.rstrip('/')}/feature_values.parquet")
-    return check_observations(obs, known, calendar_span(cal))
+    return check_observations(obs, specs, calendar_span(cal))
 
 
 def feature_values_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from featurepanel.functions.dates import iso_week, iso_year, utc_date
 from featurepanel.functions.keys import feature_key
 from featurepanel.operators.calendar import expand_calendar
 from featurepanel.operators.features import with_features
-from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, check_observations, known_features
+from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, check_observations
 from featurepanel.plans._tables import calendar, table
 from featurepanel.plans.merges import observation_table
 from featurepanel.plans.quality import OBSERVATION_SCHEMA
@@ -97,16 +97,18 @@ def stream_ingest_quarantine(spark: SparkSession, folder: str, root: str | None
     """Rows checked one by one: good rows to ``clean``, bad rows with their
     reason to ``quarantine``.  Returns the clean output."""
     cal = calendar(spark, folder)
-    known = known_features(table(spark, folder, "feature_specs"))
+    specs = table(spark, folder, "feature_specs")
     span = calendar_span(cal)
     root = root or new_workspace(spark, "stream_ingest")
     clean, bad, ckpt = f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = check_observations(batch, known, span).persist()
-        write_epoch(checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS), clean, batch_id)
-        write_epoch(checked.where(F.col("reason").isNotNull()), bad, batch_id)
-        checked.unpersist()
+        checked = check_observations(batch, specs, span).persist()
+        try:
+            write_epoch(checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS), clean, batch_id)
+            write_epoch(checked.where(F.col("reason").isNotNull()), bad, batch_id)
+        finally:
+            checked.unpersist()
 
     _run_twice(lambda: epoch_folders(_observations(spark, folder), ckpt, write))
     return read_epochs(spark, clean).drop("epoch")
@@ -173,13 +175,13 @@ def stream_weekly_counts_late(
     too and replaced as their counts grow.  Rows outside the panel span are left
     out first, so junk far-future times cannot push the watermark ahead."""
     cal = calendar(spark, folder)
-    known = known_features(table(spark, folder, "feature_specs"))
+    specs = table(spark, folder, "feature_specs")
     span = calendar_span(cal)
     root = root or new_workspace(spark, "stream_weekly")
     out, ckpt = f"{root}/output", f"{root}/checkpoint"
 
     def counts() -> DataFrame:
-        checked = check_observations(_observations(spark, folder), known, span)
+        checked = check_observations(_observations(spark, folder), specs, span)
         valid = checked.where(F.col("reason").isNull())
         # 7-day windows from the epoch start on Thursdays, like the panel weeks.
         weekly = (

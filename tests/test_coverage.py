@@ -10,6 +10,8 @@ from featurepanel.operators.coverage import (
     coverage_detail,
 )
 from featurepanel.operators.joins import attach
+from featurepanel.operators.panel import synthetic_panel as build_panel
+from featurepanel.plans.panels import SYNTHETIC_CALENDAR
 
 LEFT = [(1,), (1,), (2,), (3,), (4,), (None,)]
 RIGHT = [(1, 10.0), (1, 20.0), (2, None), (2, 5.0), (3, None), (9, 1.0), (None, 7.0)]
@@ -125,3 +127,11 @@ def test_attach_keeps_unmatched_and_multiplies(spark):
     assert len(rows) == 2 * 2 + 2 + 1 + 1 + 1
     assert sum(1 for x in rows if x.id is None) == 1
     assert F is not None
+
+
+def test_audit_of_generated_panels(spark):
+    """30 entities against 5: pairs of the 5 shared ones repeat 157 x 157 times."""
+    left = build_panel(spark, 30, 5, SYNTHETIC_CALENDAR)
+    right = build_panel(spark, 5, 2, SYNTHETIC_CALENDAR).select("id", "feat_0")
+    report = coverage_audit(left, right, on="id", feature="feat_0").head()
+    assert tuple(report) == (30, 25, 5, 3925, 123245)
