@@ -8,6 +8,7 @@ from featurepanel.operators.ingest import (
     latest_versions,
 )
 from featurepanel.operators.quality import dedupe_on_key, key_violations, off_grid_rows, orphans
+from featurepanel.operators.weekly import weekly_feature_panel
 
 D = dt.date
 NAN = float("nan")
@@ -77,7 +78,7 @@ def test_check_and_clean(spark):
         (7, 10, "feat_2", _ts(2023, 12, 28), 1.0, "web", t, None),          # first instant outside
     ]
     obs = spark.createDataFrame(rows, OBS)
-    checked = check_observations(obs, ["feat_1", "feat_2"], calendar_span(cal))
+    checked = check_observations(obs, spark.createDataFrame([("feat_1",), ("feat_2",), (None,)], "feature string"), calendar_span(cal))
     reasons = sorted((r.obs_id, r.reason) for r in checked.collect() if r.reason)
     assert reasons == [(2, "no_member"), (3, "unknown_feature"), (4, "unknown_feature"),
                        (5, "out_of_span"), (7, "out_of_span")]
@@ -91,3 +92,12 @@ def test_latest_versions(spark):
     t1, t2 = _ts(2021, 1, 1), _ts(2021, 1, 2)
     df = spark.createDataFrame([(1, "a", t1), (1, "b", t2), (1, "b", t2), (2, "c", t1)], "k bigint, v string, ver timestamp")
     assert sorted((r.k, r.v) for r in latest_versions(df, "k", "ver").collect()) == [(1, "b"), (2, "c")]
+
+
+def test_weekly_panel_is_not_shuffled_after_expansion(spark):
+    obs = spark.createDataFrame([], "member_id long, feature_key string, obs_ts timestamp, value double")
+    cal = Calendar("weeks", dt.date(2021, 1, 7), dt.date(2021, 3, 4), 7)
+    panel = weekly_feature_panel(obs, spark.range(3).withColumnRenamed("id", "member_id"), cal, ["feat_0"])
+    plan = panel._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate")]
+    assert panel.count() == 3 * 9 and panel.where("feat_0 is not null").isEmpty()
