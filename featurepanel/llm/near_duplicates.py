@@ -4,9 +4,11 @@ similarity join by MinHash banding.
 Equal texts count as one text from the start.  Signatures are cut into bands
 sized for a target recall, and texts that agree on a band meet in a bucket.
 In each bucket every text is paired with the two that come first and last in a
-fixed order, never with all others, so buckets of any size give a few pairs per
-text.  Pairs are verified on their full shingle sets, and verified links join
-texts into classes.
+fixed order, so buckets of any size give a few pairs per text.  Pairs are
+verified on their full shingle sets, and verified links join texts into classes.
+
+A bucket may then still hold several classes.  If it is small, its texts are
+compared across classes; if not, it is first split by further bands.
 """
 
 from __future__ import annotations
@@ -109,6 +111,45 @@ def _candidates(sketch: DataFrame) -> DataFrame:
     return met.select("node", F.explode("hubs").alias("hub")).where("node != hub").distinct()
 
 
+def _open_buckets(rows: DataFrame) -> DataFrame:
+    """rows (node, label, bucket, ...) of the buckets with several labels, with
+    the size of the bucket (texts) and its first and last text."""
+    sizes = rows.groupBy("bucket").agg(
+        F.count("*").alias("texts"), F.min("label").alias("low"), F.max("label").alias("high"), F.min("node").alias("first"), F.max("node").alias("last")
+    )
+    still = sizes.where("low < high").select(F.xxhash64("bucket").alias("key"), "texts", "first", "last")
+    return rows.join(still, F.xxhash64("bucket") == F.col("key")).drop("key")
+
+
+def _across(rows: DataFrame) -> DataFrame:
+    """All pairs (node, hub) with different labels in buckets of bounded size."""
+    texts = rows.groupBy("bucket").agg(F.collect_set(F.struct("node", "label")).alias("texts"))
+    pairs = texts.select(F.explode("texts").alias("a"), "texts").select("a", F.explode("texts").alias("b"))
+    return pairs.where("a.node < b.node and a.label != b.label").select(F.col("a.node").alias("node"), F.col("b.node").alias("hub"))
+
+
+def _open_pairs(sketch: DataFrame, labels: DataFrame, small: int = 64, splits: int = 4) -> DataFrame:
+    """Pairs (node, hub) of one bucket that are in different classes so far.
+
+    Buckets of up to ``small`` texts give all such pairs.  A larger one is split
+    by each of the next ``splits`` bands, since similar texts agree on several
+    bands; parts that are still larger pair their texts with the first and last.
+    """
+    texts = sketch.where("bands is not null").select("node", "bands").dropDuplicates(["node"])
+    texts = texts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    rows = texts.select("node", "label", F.posexplode("bands").alias("band", "value"))
+    # In a bucket of three texts the first round has compared all pairs.
+    met = stored(_open_buckets(rows.withColumn("bucket", F.xxhash64("band", "value"))).where("texts > 3").drop("first", "last"))
+    large = met.where(F.col("texts") > small).drop("texts")
+    turns = F.explode(F.sequence(F.lit(1), F.lit(splits))).alias("turn")
+    own = texts.select(F.col("node").alias("own"), "bands")
+    split = large.select("*", turns).join(own, F.col("node") == F.col("own"))
+    further = F.get("bands", (F.col("band") + F.col("turn")) % F.size("bands"))
+    parts = stored(_open_buckets(split.select("node", "label", F.xxhash64("bucket", "turn", further).alias("bucket"))))
+    hubs = parts.where(F.col("texts") > small).select("node", F.explode(F.array("first", "last")).alias("hub")).where("node != hub")
+    return _across(met.where(F.col("texts") <= small)).union(_across(parts.where(F.col("texts") <= small))).union(hubs).distinct()
+
+
 def _verified(docs: DataFrame, keepers: DataFrame, pairs: DataFrame, threshold: float, slice_rows: int = 2000) -> DataFrame:
     """The pairs whose shingle sets reach the threshold.
 
@@ -178,8 +219,14 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, doc_id: str
     keepers = reliable_checkpoint(sketch.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("copies")))
     pairs = reliable_checkpoint(_candidates(sketch))
     links = reliable_checkpoint(_verified(docs, keepers, pairs, threshold))
-    degree = links.select(F.explode(F.array("node", "hub")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    named = keepers.join(connected(links), "node", "left").join(degree, "node", "left")
+    labels = connected(links)
+    more = reliable_checkpoint(_verified(docs, keepers, reliable_checkpoint(_open_pairs(sketch, labels)), threshold))
+    if not more.isEmpty():
+        links = links.union(more)
+        labels = connected(links)
+    degree = links.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    degree = degree.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    named = keepers.join(labels, "node", "left").join(degree, "node", "left")
     named = named.withColumn("label", F.coalesce("label", "node"))
     # Texts without an id only stand for a class if none of its texts has one.
     order = F.struct(F.col("keeper").isNull(), "keeper", "node")

@@ -155,6 +155,16 @@ def test_near_duplicates_against_brute_force(spark):
     assert near_duplicates.one_per_class(docs.union(docs.where("doc_id = 3"))).count() == len(set(label)) + 2
 
 
+def test_near_duplicates_linked_only_inside_a_bucket(spark):
+    """Texts whose bucket begins and ends with unrelated texts still meet."""
+    sketch = make(spark, [(n, n, [7, n // 4, n // 4]) for n in range(12)] + [(99, None, None)], "doc_id long, node long, bands array<long>")
+    labels = make(spark, [(5, 4), (4, 4)], "node long, label long")
+    every = {(a, b) for a in range(12) for b in range(a + 1, 12)} - {(4, 5)}
+    assert set(map(tuple, near_duplicates._open_pairs(sketch, labels).collect())) == every
+    split = set(map(tuple, near_duplicates._open_pairs(sketch, labels, small=5, splits=1).collect()))
+    assert split == {(a, b) for a, b in every if a // 4 == b // 4}
+
+
 @pytest.mark.parametrize("most_frequent", [0, 2, 1000])
 def test_backoff_scores(spark, most_frequent):
     texts = ["a b a b", "a b c", "z", None, ""]
