@@ -18,7 +18,8 @@ from featurepanel.operators.coverage import (
     pair_counts,
 )
 from featurepanel.operators.joins import attach
-from featurepanel.plans._tables import calendar, table
+from featurepanel.operators.panel import synthetic_panel
+from featurepanel.plans._tables import SYNTHETIC_CALENDAR, calendar, table
 from featurepanel.operators.workflow import audit_and_store
 from featurepanel.sources.workspace import new_workspace
 
@@ -53,6 +54,14 @@ def audit_workflow(spark: SparkSession, folder: str, root: str | None = None, na
     return audit_and_store(left, right, "id", "f_0", root or new_workspace(spark, "audit"), name)
 
 
+def generated_panel_audit(spark: SparkSession, folder: str, root: str | None = None, name: str = "generated_panel_report") -> DataFrame:
+    """Audit a generated panel of 200 entities over one with as many entities as
+    there are members; the report is stored and read back as in ``audit_workflow``."""
+    left = synthetic_panel(spark, table(spark, folder, "members").count(), 5, SYNTHETIC_CALENDAR)
+    right = synthetic_panel(spark, 200, 2, SYNTHETIC_CALENDAR).select("id", F.col("feat_0").alias("f_0"), F.col("feat_1").alias("f_1"))
+    return audit_and_store(left, right, "id", "f_0", root or new_workspace(spark, "generated_audit"), name)
+
+
 def week_aligned_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage of feat_0 matching on (id, date_from); entities are ids."""
     left = _activity(spark, folder, "id", "date_from")

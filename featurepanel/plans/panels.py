@@ -3,25 +3,20 @@ the column-level building blocks they are made of."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurepanel.functions.dates import iso_week, utc_date
 from featurepanel.functions.hashing import seeded_uniform
-from featurepanel.operators.calendar import Calendar, expand_calendar, parse_calendars, with_panel_key
+from featurepanel.operators.calendar import expand_calendar, parse_calendars, with_panel_key
 from featurepanel.operators.features import spec_features, with_features
 from featurepanel.operators.panel import synthetic_panel as build_synthetic_panel
 from featurepanel.operators.windows import with_row_number
-from featurepanel.plans._tables import LEGACY_CALENDAR, PANEL_CALENDAR, calendar, table
+from featurepanel.plans._tables import LEGACY_CALENDAR, PANEL_CALENDAR, SYNTHETIC_CALENDAR, calendar, table
 from featurepanel.sources.datasets import read_dataset, write_dataset
 from featurepanel.sources.tables import entity_range as build_entity_range
 from featurepanel.sources.workspace import new_workspace
 
-# The weeks of generated panels.
-SYNTHETIC_CALENDAR = Calendar("synthetic", date(1984, 1, 1), date(1987, 1, 1), 7)
-
 
 def synthetic_panel(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible panel for ids 0..n-1 (n = members) over the legacy

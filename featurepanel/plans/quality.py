@@ -50,11 +50,15 @@ def orphan_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def panel_dedupe(spark: SparkSession, folder: str) -> DataFrame:
-    """activity_panel with exactly one row per (id, date_from)."""
-    return dedupe_on_key(table(spark, folder, "activity_panel"), ["id", "date_from"])
+    """activity_panel with exactly one row per member and ISO week; a row one
+    day off the calendar competes with the regular row of its week."""
+    panel = table(spark, folder, "activity_panel")
+    keyed = panel.withColumn("_week", F.date_trunc("week", "date_from").cast("date"))
+    return dedupe_on_key(keyed, ["id", "_week"]).select(panel.columns)
 
 
-def _checked(spark: SparkSession, folder: str) -> DataFrame:
+def checked_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """feature_values with feature_key and the reason a row is bad, if it is."""
     cal = calendar(spark, folder)
     specs = table(spark, folder, "feature_specs")
     obs = spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{folder.rstrip('/')}/feature_values.parquet")
@@ -64,7 +68,7 @@ def _checked(spark: SparkSession, folder: str) -> DataFrame:
 def feature_values_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Quarantine bad observations with a reason, keep the latest version of
     each good one, write both tables and return the clean one."""
-    checked = _checked(spark, folder)
+    checked = checked_observations(spark, folder)
     root = root or new_workspace(spark, "ingest")
     write_dataset(quarantined(checked), root, "feature_values_quarantine")
     write_dataset(clean_observations(checked), root, "feature_values_clean")
@@ -75,7 +79,7 @@ def weekly_feature_panel(spark: SparkSession, folder: str, root: str | None = No
     """Clean observations as the wide weekly panel: every member x panel
     week with the mean of each feature; stored and read back."""
     cal = calendar(spark, folder)
-    clean = clean_observations(_checked(spark, folder))
+    clean = clean_observations(checked_observations(spark, folder))
     members = table(spark, folder, "members").select("member_id")
     panel = build_weekly_panel(clean, members, cal, PANEL_FEATURES)
     root = root or new_workspace(spark, "weekly_panel")
@@ -110,7 +114,7 @@ def feature_lateness(spark: SparkSession, folder: str, accuracy: int = 10_000) -
     partitions, relative rank error 1/accuracy), so a hot feature never
     gathers its values in one task.  The figures size streaming watermarks.
     """
-    checked = _checked(spark, folder).where(F.col("reason").isNull())
+    checked = checked_observations(spark, folder).where(F.col("reason").isNull())
     lag_h = (F.unix_micros("ingested_at") - F.unix_micros("obs_ts")) / F.lit(3_600_000_000)
     per_feature = checked.select("feature_key", lag_h.alias("lag_h")).groupBy("feature_key").agg(
         F.count(F.lit(1)).alias("n_obs"),

@@ -11,7 +11,7 @@ from featurepanel.operators.coverage import (
 )
 from featurepanel.operators.joins import attach
 from featurepanel.operators.panel import synthetic_panel as build_panel
-from featurepanel.plans.panels import SYNTHETIC_CALENDAR
+from featurepanel.plans._tables import SYNTHETIC_CALENDAR
 
 LEFT = [(1,), (1,), (2,), (3,), (4,), (None,)]
 RIGHT = [(1, 10.0), (1, 20.0), (2, None), (2, 5.0), (3, None), (9, 1.0), (None, 7.0)]

@@ -4,7 +4,7 @@ odd copy (nulls, repeated rows and repeated keys)."""
 import pytest
 from pyspark.sql import functions as F
 
-from featurepanel.plans import coverage, merges, panels, quality, reference_sql, reference_sql_names, storage, streams
+from featurepanel.plans import coverage, history, merges, panels, quality, reference_sql, reference_sql_names, storage, streams
 from tests.oracle import assert_same, duckdb_rows
 
 JOBS = {
@@ -24,6 +24,10 @@ JOBS = {
     "conditional_count_distinct": coverage.conditional_count_distinct,
     "conditional_row_count": coverage.conditional_row_count,
     "project_rename": coverage.project_rename,
+    "generated_panel_audit": coverage.generated_panel_audit,
+    "feature_drift": history.feature_drift,
+    "point_in_time_features": history.point_in_time_features,
+    "trailing_feature_panel": history.trailing_feature_panel,
     "synthetic_panel": panels.synthetic_panel,
     "member_panel": panels.member_panel,
     "calendar_expand": panels.calendar_expand,
