@@ -3,12 +3,10 @@ similarity join by MinHash banding.
 
 Equal texts count as one text from the start.  Signatures are cut into bands
 sized for a target recall, and texts that agree on a band meet in a bucket.
-In each bucket every text is paired with the two that come first and last in a
-fixed order, so buckets of any size give a few pairs per text.  Pairs are
-verified on their full shingle sets, and verified links join texts into classes.
-
-A bucket may then still hold several classes.  If it is small, its texts are
-compared across classes; if not, it is first split by further bands.
+All texts of a bucket are compared with each other on their full shingle sets.
+Large buckets are cut into blocks, and each pair of blocks is a piece of work of
+bounded size, so that one bucket can spread over many tasks.  A piece returns
+counts and one link for each text, not its pairs; links join texts into classes.
 """
 
 from __future__ import annotations
@@ -100,88 +98,88 @@ def _sketch(docs: DataFrame, threshold: float) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, node long, bands array<long>")
 
 
-def _candidates(sketch: DataFrame) -> DataFrame:
-    """Pairs (node, hub): each text of a bucket with its first and last text."""
-    rows = sketch.select("node", F.posexplode("bands").alias("band", "value")).distinct()
-    ends = rows.groupBy("band", "value").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    # Hashing the key after the aggregation makes the join shuffle both sides,
-    # which lets Spark split the partition of a large bucket.
-    bucket = F.xxhash64("band", "value").alias("bucket")
-    met = rows.select("node", bucket).join(ends.select(bucket, F.array("first", "last").alias("hubs")), "bucket")
-    return met.select("node", F.explode("hubs").alias("hub")).where("node != hub").distinct()
-
-
-def _open_buckets(rows: DataFrame) -> DataFrame:
-    """rows (node, label, bucket, ...) of the buckets with several labels, with
-    the size of the bucket (texts) and its first and last text."""
-    sizes = rows.groupBy("bucket").agg(
-        F.count("*").alias("texts"), F.min("label").alias("low"), F.max("label").alias("high"), F.min("node").alias("first"), F.max("node").alias("last")
-    )
-    still = sizes.where("low < high").select(F.xxhash64("bucket").alias("key"), "texts", "first", "last")
-    return rows.join(still, F.xxhash64("bucket") == F.col("key")).drop("key")
-
-
-def _across(rows: DataFrame) -> DataFrame:
-    """All pairs (node, hub) with different labels in buckets of bounded size."""
-    texts = rows.groupBy("bucket").agg(F.collect_set(F.struct("node", "label")).alias("texts"))
-    pairs = texts.select(F.explode("texts").alias("a"), "texts").select("a", F.explode("texts").alias("b"))
-    return pairs.where("a.node < b.node and a.label != b.label").select(F.col("a.node").alias("node"), F.col("b.node").alias("hub"))
+def _meetings(sketch: DataFrame, block: int) -> DataFrame:
+    """The buckets in which each text meets others: node and ``met``, an array of
+    band, value and the number of blocks that the bucket is cut into.
 
-
-def _open_pairs(sketch: DataFrame, labels: DataFrame, small: int = 64, splits: int = 4) -> DataFrame:
-    """Pairs (node, hub) of one bucket that are in different classes so far.
-
-    Buckets of up to ``small`` texts give all such pairs.  A larger one is split
-    by each of the next ``splits`` bands, since similar texts agree on several
-    bands; parts that are still larger pair their texts with the first and last.
+    Of several buckets with the same texts only that of the first band counts.
     """
     texts = sketch.where("bands is not null").select("node", "bands").dropDuplicates(["node"])
-    texts = texts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    rows = texts.select("node", "label", F.posexplode("bands").alias("band", "value"))
-    # In a bucket of three texts the first round has compared all pairs.
-    met = stored(_open_buckets(rows.withColumn("bucket", F.xxhash64("band", "value"))).where("texts > 3").drop("first", "last"))
-    large = met.where(F.col("texts") > small).drop("texts")
-    turns = F.explode(F.sequence(F.lit(1), F.lit(splits))).alias("turn")
-    own = texts.select(F.col("node").alias("own"), "bands")
-    split = large.select("*", turns).join(own, F.col("node") == F.col("own"))
-    further = F.get("bands", (F.col("band") + F.col("turn")) % F.size("bands"))
-    parts = stored(_open_buckets(split.select("node", "label", F.xxhash64("bucket", "turn", further).alias("bucket"))))
-    hubs = parts.where(F.col("texts") > small).select("node", F.explode(F.array("first", "last")).alias("hub")).where("node != hub")
-    return _across(met.where(F.col("texts") <= small)).union(_across(parts.where(F.col("texts") <= small))).union(hubs).distinct()
-
-
-def _verified(docs: DataFrame, keepers: DataFrame, pairs: DataFrame, threshold: float, slice_rows: int = 2000) -> DataFrame:
-    """The pairs whose shingle sets reach the threshold.
-
-    Texts travel to their hubs.  A hub with many partners is copied to several
-    slices; each slice is read as a stream behind its hub, so one shingle set is
-    held at a time.
+    rows = texts.select("node", F.posexplode("bands").alias("band", "value"))
+    members = [F.count("*").alias("texts"), F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("two")]
+    shared = rows.groupBy("band", "value").agg(*members).where("texts > 1")
+    first = shared.groupBy("texts", "one", "two").agg(F.min(F.struct("band", "value")).alias("bucket"))
+    # Hashing the key after the aggregation makes the join shuffle both sides,
+    # which lets Spark split the partition of a large bucket.
+    kept = stored(first.select(F.xxhash64("bucket.band", "bucket.value").alias("key"), F.ceil(F.col("texts") / block).alias("blocks")))
+    found = rows.join(kept, F.xxhash64("band", "value") == F.col("key"))
+    return found.groupBy("node").agg(F.collect_list(F.struct("band", "value", "blocks")).alias("met"))
+
+
+def _block_pairs(texts: DataFrame) -> DataFrame:
+    """Send each text of ``_meetings`` to every pair of blocks (low, high) that
+    its own block is part of; any two texts of a bucket then meet in one pair."""
+    spots = texts.select("*", F.explode("met").alias("at")).select("*", "at.*").drop("at")
+    placed = spots.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    paired = placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    return paired.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("blocks", "other")
+
+
+def _overlaps(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many shingles each two sets share."""
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = counts[codes] > 1
+    codes, owners = (np.cumsum(counts > 1) - 1)[codes[common]], owners[common]
+    order = np.argsort(codes, kind="stable")
+    codes, owners = codes[order], owners[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(codes[-1]) + 1 if len(codes) else 0, width):
+        part = slice(*np.searchsorted(codes, [start, start + width]))
+        holds = np.zeros((len(sets), min(width, int(codes[-1]) + 1 - start)), dtype=np.float32)
+        holds[owners[part], codes[part] - start] = 1
+        shared += holds @ holds.T
+    return shared
+
+
+def _links(docs: DataFrame, keepers: DataFrame, meetings: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of a bucket whose shingle sets reach the threshold, summed up for
+    each text and pair of blocks: node, links (the texts like it) and hub (the
+    first of the texts that these links join it with).
+
+    A pair counts only in the first band on which it agrees.
     """
-    slices = pairs.groupBy("hub").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-    hubs = slices.select(F.col("hub").alias("node"), "hub", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
-    sliced = pairs.join(slices.withColumnRenamed("hub", "of"), F.xxhash64("hub") == F.xxhash64("of"))
-    members = sliced.select("node", "hub", F.pmod(F.xxhash64("node"), F.col("slices")).alias("slice"))
-    routes = members.union(hubs).join(keepers.select("node", F.col("keeper").alias("at")), "node")
-    texts = docs.withColumnRenamed("node", "own")
-    sent = texts.join(routes, F.col("doc_id").eqNullSafe(F.col("at")) & (F.col("own") == F.col("node"))).select("hub", "slice", "node", "text")
-    grouped = sent.repartition("hub", "slice").sortWithinPartitions("hub", "slice", F.col("node") != F.col("hub"))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, shingles = None, np.zeros(0, np.uint64)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500).to_pydict()
-                found = []
-                for hub, node, own in zip(part["hub"], part["node"], shingle_sets(part["text"]), strict=True):
-                    if node == hub:
-                        current, shingles = hub, own
-                    elif hub == current:
-                        shared = len(np.intersect1d(own, shingles, assume_unique=True))
-                        if shared >= threshold * (len(own) + len(shingles) - shared):
-                            found.append((node, hub))
-                yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["node", "hub"])
-
-    return grouped.mapInArrow(verify, "node long, hub long").distinct()
+    routes = stored(meetings.join(keepers.select("node", F.col("keeper").alias("at")), "node"))
+    texts = docs.withColumnRenamed("node", "hash")
+    sent = texts.join(routes, F.col("doc_id").eqNullSafe(F.col("at")) & (F.col("hash") == F.col("node"))).select("node", "text", "met")
+
+    def compare(group: pa.Table) -> pa.Table:
+        # Rows can repeat a text together with its id.
+        nodes, rows = np.unique(group["node"].to_numpy(), return_index=True)
+        group = group.take(rows).combine_chunks()
+        sets = [s for at in range(0, len(nodes), 50) for s in shingle_sets(group["text"][at : at + 50].to_pylist())]
+        sizes, shared = np.array([len(s) for s in sets]), _overlaps(sets)
+        alike = shared >= threshold * (sizes[:, None] + sizes - shared)
+        np.fill_diagonal(alike, False)
+        if group["low"][0] != group["high"][0]:
+            own = group["own"].to_numpy()
+            alike &= own[:, None] != own
+        met = pa.concat_arrays(group["met"].chunks)
+        owners, spots = np.repeat(np.arange(len(nodes)), met.value_lengths()), met.flatten()
+        bands, values = spots.field("band").to_numpy(), spots.field("value").to_numpy()
+        for band in np.unique(bands[bands < group["band"][0].as_py()]):
+            at, value = owners[bands == band], values[bands == band]
+            alike[np.ix_(at, at)] &= value[:, None] != value
+        first = np.arange(len(nodes))
+        while True:
+            heard = np.minimum(first, np.where(alike, first, len(nodes)).min(axis=1))
+            if (heard == first).all():
+                break
+            first = heard
+        links = alike.sum(axis=1)
+        return pa.table({"node": nodes[links > 0], "hub": nodes[first[links > 0]], "links": links[links > 0]})
+
+    return _block_pairs(sent).groupBy("band", "value", "low", "high").applyInArrow(compare, "node long, hub long, links long")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -201,31 +199,25 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text", block: int = 256) -> DataFrame:
     """The class of each row: doc_id, class_id, copies, links, text_hash and
     keeper.
 
     Rows are in one class if their texts are equal or linked by a chain of texts
     whose shingle sets have a Jaccard similarity of at least ``threshold``.
     ``class_id`` is the smallest doc_id of the class, ``copies`` the number of
-    rows with the same text, ``links`` the number of other texts it was verified
-    against.  ``keeper`` marks the text that stands for its class (rows that
+    rows with the same text, ``links`` the number of other texts that reach the
+    threshold with it.  ``keeper`` marks the text that stands for its class (rows that
     repeat it with the same doc_id are marked too).  A null text is a class of
     its own; empty texts are copies of each other.  Texts are told apart by
-    64-bit hashes.
+    64-bit hashes.  Large buckets are compared in blocks of about ``block`` texts.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.when(F.col(text).isNotNull(), F.xxhash64(text)).alias("node"))
     sketch = reliable_checkpoint(_sketch(docs, threshold))
     keepers = reliable_checkpoint(sketch.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("copies")))
-    pairs = reliable_checkpoint(_candidates(sketch))
-    links = reliable_checkpoint(_verified(docs, keepers, pairs, threshold))
+    links = reliable_checkpoint(_links(docs, keepers, _meetings(sketch, block), threshold))
     labels = connected(links)
-    more = reliable_checkpoint(_verified(docs, keepers, reliable_checkpoint(_open_pairs(sketch, labels)), threshold))
-    if not more.isEmpty():
-        links = links.union(more)
-        labels = connected(links)
-    degree = links.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    degree = degree.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    degree = links.groupBy("node").agg(F.sum("links").alias("links"))
     named = keepers.join(labels, "node", "left").join(degree, "node", "left")
     named = named.withColumn("label", F.coalesce("label", "node"))
     # Texts without an id only stand for a class if none of its texts has one.

@@ -155,14 +155,38 @@ def test_near_duplicates_against_brute_force(spark):
     assert near_duplicates.one_per_class(docs.union(docs.where("doc_id = 3"))).count() == len(set(label)) + 2
 
 
-def test_near_duplicates_linked_only_inside_a_bucket(spark):
-    """Texts whose bucket begins and ends with unrelated texts still meet."""
+@pytest.mark.parametrize("block", [1, 5, 64])
+def test_all_texts_of_a_bucket_meet(spark, block):
     sketch = make(spark, [(n, n, [7, n // 4, n // 4]) for n in range(12)] + [(99, None, None)], "doc_id long, node long, bands array<long>")
-    labels = make(spark, [(5, 4), (4, 4)], "node long, label long")
-    every = {(a, b) for a in range(12) for b in range(a + 1, 12)} - {(4, 5)}
-    assert set(map(tuple, near_duplicates._open_pairs(sketch, labels).collect())) == every
-    split = set(map(tuple, near_duplicates._open_pairs(sketch, labels, small=5, splits=1).collect()))
-    assert split == {(a, b) for a, b in every if a // 4 == b // 4}
+    met = near_duplicates._block_pairs(near_duplicates._meetings(sketch, block)).toPandas()
+    # The third band repeats the buckets of the second.
+    assert set(zip(met.band, met.value)) == {(0, 7), (1, 0), (1, 1), (1, 2)}
+    pairs = []
+    for (band, _, low, high), texts in met.groupby(["band", "value", "low", "high"]):
+        both = [(a, b) for a in texts.itertuples() for b in texts.itertuples() if a.node < b.node]
+        pairs += [(band, a.node, b.node) for a, b in both if low == high or a.own != b.own]
+    every = [(a, b) for a in range(12) for b in range(a + 1, 12)]
+    assert sorted(pairs) == [(0, a, b) for a, b in every] + [(1, a, b) for a, b in every if a // 4 == b // 4]
+
+
+def alike_texts(texts):
+    """For each text the others with a similarity of at least 0.8."""
+    sets = [set(s.tolist()) for s in near_duplicates.shingle_sets(texts)]
+    return [{j for j, b in enumerate(sets) if j != i and len(a & b) >= 0.8 * len(a | b)} for i, a in enumerate(sets)]
+
+
+def test_near_duplicates_among_texts_with_a_common_passage(spark):
+    """Pairs of near duplicates are found among hundreds of texts that share a
+    long passage with all others but are not like them."""
+    passage = sentence(5000, 184)
+    texts = []
+    for i in range(200):
+        own = sentence(6000 + i, 30).split()
+        texts += [" ".join([passage, *own]), " ".join([passage, *own[:9], *sentence(7000 + i, 21).split()])]
+    alike = alike_texts(texts)
+    assert all(alike[i] == {i ^ 1} for i in range(400))
+    found = {r.doc_id: r for r in near_duplicates.near_duplicate_classes(make(spark, list(enumerate(texts)))).collect()}
+    assert [found[i].class_id for i in range(400)] == [i - i % 2 for i in range(400)]
 
 
 @pytest.mark.parametrize("most_frequent", [0, 2, 1000])
