@@ -189,6 +189,13 @@ def test_near_duplicates_among_texts_with_a_common_passage(spark):
     assert [found[i].class_id for i in range(400)] == [i - i % 2 for i in range(400)]
 
 
+def test_near_duplicate_links_count_every_text(spark):
+    words = sentence(8000, 120).split()
+    texts = [" ".join([*words[:i], "edited", *words[i + 1 :]]) for i in range(100)] + [sentence(8001)]
+    found = {r.doc_id: r for r in near_duplicates.near_duplicate_classes(make(spark, list(enumerate(texts))), block=30).collect()}
+    assert [found[i].links for i in range(101)] == [len(a) for a in alike_texts(texts)] == [99] * 100 + [0]
+
+
 @pytest.mark.parametrize("most_frequent", [0, 2, 1000])
 def test_backoff_scores(spark, most_frequent):
     texts = ["a b a b", "a b c", "z", None, ""]
