@@ -1,8 +1,9 @@
 """Find benchmark items inside documents.
 
 Windows as long as an item are laid over a document wherever it shares five
-consecutive words with that item; no other window can come near it.  Windows
-and items get 64-bit SimHash fingerprints.  Cutting fingerprints into one more
+consecutive words with that item; no other window can come near it.  At the
+ends of a document, where part of an item can be missing, windows are shorter.
+Windows and items get 64-bit SimHash fingerprints.  Cutting fingerprints into one more
 block than the allowed distance makes any pair within that distance agree on a
 block, so an equality join on blocks finds all of them.  Candidates count only
 if their weighted shingles are similar enough, which is checked exactly.
@@ -86,14 +87,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", word_hashes(F.col("text")).alias("words"))
     windows = None
     for group in range(groups):
-        found = _windows(texts, spread.where(F.col("group") == group))
+        found = _windows(texts, spread.where(F.col("group") == group), threshold)
         windows = found if windows is None else windows.union(found)
     windows = reliable_checkpoint(windows.distinct())
 
     # The same passage in many documents is fingerprinted and compared once.
-    passages = _blocks(windows.select(F.col("window").alias("words")).distinct(), [])
-    wanted = _blocks(items, ["item_id"]).select("item_id", "n_words", "block", F.col("shingles").alias("wanted"))
-    pairs = passages.join(wanted, ["n_words", "block"]).select("words", "item_id", "shingles", "wanted").distinct()
+    passages = _blocks(windows.select(F.col("window").alias("words"), "length").distinct(), ["length"])
+    wanted = _blocks(items.withColumn("length", F.size("words")), ["item_id", "length"]).select("item_id", "length", "block", F.col("shingles").alias("wanted"))
+    pairs = passages.join(wanted, ["length", "block"]).select("words", "item_id", "shingles", "wanted").distinct()
     own, other = _numbered(F.col("shingles")), _numbered(F.col("wanted"))
     similarity = F.size(F.array_intersect(own, other)) / F.size(F.array_union(own, other))
     alike = pairs.select("words", "item_id", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
@@ -104,18 +105,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     return matches.select("doc_id", "item_id", "similarity", "best.start_word", "best.n_words")
 
 
-def _windows(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Item-sized windows of the texts, aligned on a shared shingle."""
+def _windows(texts: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Windows of the texts, each where an item of ``length`` words would lie that
+    is aligned on a shared shingle.  Those that the end or start of a text leaves
+    too short to reach the threshold are left out."""
     known = _shingles(items.withColumn("length", F.size("words")), "words", ["length"])
     known = known.select("shingle", F.col("at").alias("item_at"), "length").distinct()
     found = _shingles(texts, "words", ["doc_id", "words"]).join(F.broadcast(known), "shingle")
-    start = F.greatest(F.col("at") - F.col("item_at"), F.lit(0))
-    return found.select("doc_id", start.alias("start_word"), F.slice("words", start + 1, F.col("length")).alias("window"))
+    start = F.col("at") - F.col("item_at")
+    inside = F.greatest(start, F.lit(0))
+    window = F.slice("words", inside + 1, F.col("length") + start - inside)
+    laid = found.select("doc_id", inside.alias("start_word"), "length", window.alias("window"))
+    return laid.where((F.size("window") - SHINGLE + 1) / (F.col("length") - SHINGLE + 1) >= threshold)
 
 
 def _blocks(df: DataFrame, keep: list[str]) -> DataFrame:
-    """One row for each fingerprint block; ``block`` holds its number and bits.
-    Windows at the end of a text can be short, and then match short items."""
-    hashed = df.select(*keep, "words", F.size("words").alias("n_words"), _hashed(F.col("words")).alias("shingles"))
+    """One row for each fingerprint block; ``block`` holds its number and bits."""
+    hashed = df.select(*keep, "words", _hashed(F.col("words")).alias("shingles"))
     number = hashed.select("*", F.posexplode(fingerprint_blocks(F.col("shingles"))).alias("number", "bits"))
-    return number.select(*keep, "words", "n_words", "shingles", (F.col("number") * (1 << BLOCK_BITS) + F.col("bits")).alias("block"))
+    return number.select(*keep, "words", "shingles", (F.col("number") * (1 << BLOCK_BITS) + F.col("bits")).alias("block"))

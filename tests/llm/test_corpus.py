@@ -134,6 +134,14 @@ def test_benchmark_matches(spark):
     assert {r.doc_id: r.similarity for r in found}[10] == 1.0
 
 
+def test_benchmark_items_cut_off_by_the_ends_of_a_text(spark):
+    item = sentence(902, 38)
+    words = item.split()
+    docs = [(1, sentence(5) + " " + " ".join(words[:-1])), (2, " ".join(words[:-1])), (3, " ".join(words[4:]) + " " + sentence(6)), (4, " ".join(words[:20]))]
+    found = decontamination.benchmark_matches(make(spark, docs), make(spark, [(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: (r.start_word, r.n_words, r.similarity) for r in found} == {1: (60, 37, 33 / 34), 2: (0, 37, 33 / 34), 3: (0, 34, 30 / 34)}
+
+
 def test_near_duplicates_against_brute_force(spark):
     texts = [sentence(i, 80) for i in range(40)]
     for i in range(20):
