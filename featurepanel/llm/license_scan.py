@@ -1,9 +1,13 @@
-"""Find license notices: an exact set-similarity join of text blocks with
+"""Find license notices: an exact set-similarity join of passages with
 templates.
 
+A passage is a run of words little longer than the template, anywhere in the
+text and across line breaks.  Only texts that hold enough of a template's words
+at all are searched for passages.
+
 Template words are put in one global order, rarest in the corpus first.  A
-block that contains at least a share ``threshold`` of a template's words must
-contain one of the template's first (rarest) words, so only blocks that hold
+text that contains at least a share ``threshold`` of a template's words must
+contain one of the template's first (rarest) words, so only texts that hold
 such a word become candidates.  Counts of shared vocabulary and the positions
 of the first shared word bound the overlap of the rest before it is counted.
 The bounds never exclude a match.
@@ -13,7 +17,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -31,7 +35,7 @@ _LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 @dataclass(frozen=True)
 class Template:
     """Words of a notice and the label they prove.  A ``phrase`` must stand in
-    the text word for word; other templates are compared with each line as
+    the text word for word; other templates are compared with passages as
     sets."""
 
     label: str
@@ -87,6 +91,7 @@ class TemplateIndex:
         vocabulary = {word for t in templates for word in words_of(t.text)}
         order = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
         self.rank = {word: k for k, word in enumerate(order)}
+        self.threshold = threshold
         self.templates = []
         self.by_word: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for k, t in enumerate(templates):
@@ -118,8 +123,7 @@ class TemplateIndex:
         return found
 
     def scan(self, text: str) -> dict:
-        lines = [words_of(line) for line in text.split("\n")]
-        words = [word for line in lines for word in line]
+        words = words_of(text)
         places, labels, best = [], set(), 0.0
         base = set()
         for k in self.matches(words, phrases=True):
@@ -128,14 +132,33 @@ class TemplateIndex:
                 places += starts
                 base.add(template.label)
                 best = 1.0
-        for line in lines:
-            if not self.by_word.keys().isdisjoint(line):
-                for k, share in self.matches(line, phrases=False).items():
-                    labels.add(self.templates[k][0].label)
-                    best = max(best, share)
+        for k in self.matches(words, phrases=False):
+            template, notice, members, least = self.templates[k]
+            overlap = _densest(words, members, math.ceil(len(notice) / self.threshold))
+            if overlap >= least:
+                labels.add(template.label)
+                best = max(best, overlap / len(members))
         return {"n_words": len(words), "places": sorted(places), "phrases": sorted(base), "labels": sorted(labels | base), "score": best}
 
 
+def _densest(words: list[str], members: frozenset[str], width: int) -> int:
+    """The most members that stand within ``width`` words of the text."""
+    held: deque[tuple[int, str]] = deque()
+    counts: Counter = Counter()
+    most = 0
+    for at, word in enumerate(words):
+        if word in members:
+            held.append((at, word))
+            counts[word] += 1
+            while held[0][0] <= at - width:
+                _, left = held.popleft()
+                counts[left] -= 1
+                if not counts[left]:
+                    del counts[left]
+            most = max(most, len(counts))
+    return most
+
+
 def _places(words: list[str], phrase: list[str]) -> list[int]:
     """Where the phrase's words stand one after another."""
     found, at = [], -1

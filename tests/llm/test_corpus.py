@@ -51,6 +51,15 @@ def test_license_notices(spark):
     assert rows[5].phrases == ["cc-by"] and "cc-by-nc-4.0" in rows[5].labels
 
 
+def test_license_notices_across_lines_but_not_scattered(spark):
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed"
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    scattered = "released last week " + sentence(1) + " under the bridge " + sentence(2) + " a fishing license"
+    docs = make(spark, [(0, mpl), (1, bsd), (2, scattered), (3, sentence(3) + " released under the MIT license " + sentence(4))])
+    found = {r.doc_id: r.labels for r in docs.select("doc_id", license_scan.license_notices(docs)["labels"].alias("labels")).collect()}
+    assert found == {0: ["mpl-2.0"], 1: ["bsd"], 2: [], 3: ["mit"]}
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, sentence(i, 5 + i % 40), 1) for i in range(400)] + [(1000 + i, sentence(i // 2), 1) for i in range(60)]
     rows += [(2000 + i, "same text everywhere", 1) for i in range(300)] + [(None, None, None), (None, None, None), (7, "", 1)]
