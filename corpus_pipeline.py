@@ -29,8 +29,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without benchmark items."""
-    leaks = decontamination.benchmark_matches(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(stored(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    # Ids can be missing or repeated, so texts are told apart by their hash.
+    texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = decontamination.benchmark_matches(texts, read_table(spark, folder, "benchmark"))
+    leaked = stored(leaks.select(F.col("doc_id").alias("_hash")).distinct())
+    return docs.join(leaked, F.xxhash64(docs["text"]) == F.col("_hash"), "left_anti")
 
 
 def mix_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from featurepanel.llm import decontamination, knn, language_model, license_scan, mixing, near_duplicates, secret_scan, sharding, toxicity, warc
 
 DOCS = "doc_id long, text string, extra int"
@@ -151,6 +152,14 @@ def test_benchmark_items_cut_off_by_the_ends_of_a_text(spark):
     assert {r.doc_id: (r.start_word, r.n_words, r.similarity) for r in found} == {1: (60, 37, 33 / 34), 2: (0, 37, 33 / 34), 3: (0, 34, 30 / 34)}
 
 
+def test_leaks_are_dropped_by_text_not_by_id(spark, tmp_path):
+    item = sentence(903, 30)
+    make(spark, [(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = make(spark, [(None, item), (7, "before " + item), (7, sentence(7)), (None, sentence(8)), (None, None)])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(7, sentence(7)), (None, sentence(8)), (None, None)}
+
+
 def test_near_duplicates_against_brute_force(spark):
     texts = [sentence(i, 80) for i in range(40)]
     for i in range(20):
