@@ -7,10 +7,26 @@ production.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurepanel.llm import decontamination, knn, language_model, license_scan, mixing, near_duplicates, secret_scan, sharding, toxicity, warc
+from featurepanel.llm import (
+    decontamination,
+    knn,
+    language_model,
+    lexical_search,
+    license_scan,
+    mixing,
+    near_duplicates,
+    secret_scan,
+    sharding,
+    token_files,
+    toxicity,
+    warc,
+    whitening,
+)
 from featurepanel.sources.datasets import read_table
 from featurepanel.sources.workspace import new_workspace, reliable_checkpoint
 
@@ -142,3 +158,39 @@ def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a language model of all documents."""
     return language_model.backoff_scores(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, one a row."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", whitening.whole_vector(F.col("embedding")).alias("vector")).where("vector is not null")
+    model = whitening.fit_whitening(vectors, 4)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    found = vectors.select("vec_id", whitening.whitened(F.col("vector"), model).alias("found"))
+    parts = found.select("vec_id", "found.deviation", F.posexplode("found.components").alias("place", "whitened"))
+    explained = F.array(*[F.lit(float(share)) for share in model.explained])
+    return parts.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).cast("double").alias("identity_error"),
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as token files and list what the files hold.
+
+    ``tokenizer`` is a definition file, by default byte_bpe_50k.json in the folder
+    that TOKENIZER_DIR names."""
+    path = new_workspace(spark, "tokens")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer)
+    return token_files.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 10)
