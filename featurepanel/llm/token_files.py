@@ -19,23 +19,62 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 _FILES = "part int, file string, tokens long, sequences long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 # Before a blank that a word follows, byte-level tokenizers always cut.
 _CUT = re.compile(r"(?= [!-~\w])")
+# All places where they cut.
+_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _START = pa.struct([("doc_id", pa.int64()), ("at", pa.int32())])
 
 
+def _byte_letters() -> list[str]:
+    """The letters by which byte-level vocabularies spell bytes: printable
+    Latin-1 characters stand for themselves, the others for those from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(byte if byte in printable else next(others)) for byte in range(256)]
+
+
+class _Places(dict):
+    """Numbers what is looked up, in order; the end of a text (None) is 0."""
+
+    def __init__(self) -> None:
+        super().__init__({None: 0})
+        self.new: list[str | tuple[str]] = []
+
+    def __missing__(self, word: str | tuple[str]) -> int:
+        self.new.append(word)
+        self[word] = place = len(self)
+        return place
+
+
+class _Parts(dict):
+    """The ids of what a text is cut into, encoded when first looked up."""
+
+    def __init__(self, model: Model) -> None:
+        super().__init__()
+        self.model, self.letters = model, _byte_letters()
+
+    def __missing__(self, part: str) -> tuple[int, ...]:
+        spelled = "".join([self.letters[byte] for byte in part.encode()])
+        self[part] = ids = tuple([token.id for token in self.model.tokenize(spelled)])
+        return ids
+
+
 class Encoder:
     """Encodes texts as a ``tokenizers`` definition does, with an end token
     after each.
@@ -57,38 +96,43 @@ class Encoder:
         )
         self.added = [token["content"] for token in plan.get("added_tokens", [])]
         self.end_id, self.most = end_id, most
+        # The smaller of two types if it holds the whole vocabulary.
+        self.id_type = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self._forget()
 
-    @property
-    def id_type(self) -> np.dtype:
-        """The smallest of two id types that holds the whole vocabulary."""
-        return np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-
     def _forget(self) -> None:
-        self.places: dict[str | None, int] = {None: 0}
+        self.places = _Places()
+        self.parts = _Parts(self.tokenizer.model)
         self.ids, self.lengths = np.array([self.end_id], dtype=self.id_type), np.array([1])
 
-    def _learn(self, words: list[str]) -> None:
-        found = [np.array(e.ids, dtype=self.id_type) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
-        self.ids = np.concatenate([self.ids, *found])
-        self.lengths = np.concatenate([self.lengths, [len(f) for f in found]])
+    def _learn(self, words: list[str | tuple[str]]) -> None:
+        ids: list[int] = []
+        ends = [0]
+        for word in words:
+            if isinstance(word, tuple):
+                ids += self.tokenizer.encode(word[0], add_special_tokens=False).ids
+            else:
+                for part in _SPLIT.findall(word):
+                    ids += self.parts[part]
+            ends.append(len(ids))
+        self.ids = np.concatenate([self.ids, np.array(ids, dtype=self.id_type)])
+        self.lengths = np.concatenate([self.lengths, np.diff(ends)])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each has."""
         if len(self.ids) > self.most:
             self._forget()
-        words: list[str | None] = []
+        words: list[str | tuple[str] | None] = []
         ends = []
         for text in texts:
             text = text or ""
-            words += _CUT.split(text) if self.by_word and not any(a in text for a in self.added) else [text]
+            words += _CUT.split(text) if self.by_word and not any(a in text for a in self.added) else [(text,)]
             words.append(None)
             ends.append(len(words))
-        new = set(words) - self.places.keys()
-        if new:
-            self._learn(sorted(new))
         codes = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        if self.places.new:
+            self._learn(self.places.new)
+            self.places.new = []
         lengths = self.lengths[codes]
         first = np.cumsum(self.lengths) - self.lengths
         until = np.cumsum(lengths)
