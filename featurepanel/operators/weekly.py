@@ -56,13 +56,18 @@ def weekly_feature_panel(
 ) -> DataFrame:
     """The full grid: every entity x every calendar date, with the feature
     means of ``weekly_means`` (NULL where nothing was observed).
-    Observations of ids outside ``entities`` are ignored.
+    Observations of ids outside ``entities`` are ignored."""
+    return fill_weeks(weekly_means(obs, cal, features, member_col=member_col), entities, cal, features, member_col)
 
-    Each member's weeks (at most one per calendar date) are gathered into one
-    row and joined by member; the weeks without observations are filled in
-    last, so the full grid is never shuffled."""
+
+def fill_weeks(means: DataFrame, entities: DataFrame, cal: Calendar, features: Sequence[str], member_col: str = "member_id") -> DataFrame:
+    """Every entity x every calendar date, with the values of ``means`` (one row
+    per entity and date) where there are any.
+
+    Each entity's weeks (at most one per calendar date) are gathered into one
+    row and joined by entity; the weeks without values are filled in last, so
+    the full grid is never shuffled."""
     week = F.struct("date_from", *features)
-    means = weekly_means(obs, cal, features, member_col=member_col)
     seen = means.groupBy(member_col).agg(F.collect_list(week).alias("_weeks"))
     dates = F.sequence(F.lit(cal.start), F.lit(cal.last_date), F.make_dt_interval(days=F.lit(cal.step_days)))
     weeks = F.coalesce("_weeks", F.array().cast(seen.schema["_weeks"].dataType))

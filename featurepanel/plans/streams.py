@@ -8,6 +8,8 @@ is the job's output as stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from featurepanel.functions.keys import feature_key
 from featurepanel.operators.calendar import expand_calendar
 from featurepanel.operators.features import with_features
 from featurepanel.operators.ingest import CLEAN_COLUMNS, calendar_span, check_observations
-from featurepanel.plans._tables import calendar, table
-from featurepanel.plans.merges import observation_table
+from featurepanel.operators.panel_versions import add_observations, panel_tables, read_panel
+from featurepanel.operators.versions import VersionedTables
+from featurepanel.plans._tables import PANEL_FEATURES, calendar, table
+from featurepanel.plans.merges import merge_observations, merged_observations, observation_table
 from featurepanel.plans.quality import OBSERVATION_SCHEMA
 from featurepanel.sources import files
 from featurepanel.sources.workspace import new_workspace
@@ -153,17 +157,43 @@ def stream_calendar_expand(spark: SparkSession, folder: str, root: str | None =
     return spark.read.parquet(out)
 
 
+def _once(tables: VersionedTables, take_in: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Skips micro-batches that ``tables`` have committed already, which Spark
+    repeats if the job stopped before its own checkpoint was written."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if tables.mark is None or int(tables.mark) < batch_id:
+            take_in(batch, batch_id)
+
+    return write
+
+
 def stream_feature_values_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Streaming upsert by obs_id: each micro-batch is merged into a keyed
-    table, keeping the version with the latest ingested_at.  Merging a replayed
-    micro-batch again changes nothing."""
+    """Streaming upsert by obs_id: each micro-batch adds its rows to a stored
+    table, of which the version with the latest ingested_at counts."""
     root = root or new_workspace(spark, "stream_merge")
     merged = observation_table(spark, f"{root}/table")
-    merged.declare(_observations(spark, folder))
-    ckpt = f"{root}/checkpoint"
-    _run_twice(lambda: epoch_folders(_observations(spark, folder), ckpt, lambda df, i: merged.upsert(df, str(i))))
-    cols = [c.split()[0] for c in OBSERVATION_SCHEMA.split(", ")]
-    return merged.read().select(*cols)
+    write = _once(merged, lambda df, i: merge_observations(merged, df, F.lit(i), str(i)))
+    _run_twice(lambda: epoch_folders(_observations(spark, folder), f"{root}/checkpoint", write))
+    return merged_observations(merged)
+
+
+def stream_weekly_panel(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The weekly feature panel, kept current while files of observations arrive.
+
+    Files can come in any order.  A micro-batch changes only the member-weeks of
+    its rows and those that a correction moves an observation away from."""
+    cal = calendar(spark, folder)
+    specs = table(spark, folder, "feature_specs")
+    root = root or new_workspace(spark, "stream_weekly_panel")
+    tables = panel_tables(spark, f"{root}/panel", PANEL_FEATURES)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        good = check_observations(batch, specs, calendar_span(cal)).where("reason is null")
+        add_observations(tables, good.withColumn("since", F.lit(batch_id)), cal, PANEL_FEATURES, str(batch_id))
+
+    _run_twice(lambda: epoch_folders(_observations(spark, folder), f"{root}/checkpoint", _once(tables, take_in)))
+    return read_panel(tables, table(spark, folder, "members").select("member_id"), cal, PANEL_FEATURES)
 
 
 def stream_weekly_counts_late(

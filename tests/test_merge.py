@@ -1,111 +1,71 @@
+"""Tables that keep all versions of their rows, and the jobs built on them, on
+rows made up for the tests."""
+
 import datetime as dt
 import glob
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from featurepanel.operators.merge import KeyedTable, pending_batches, week_of
-from featurepanel.plans import merges, quality
-
-SCHEMA = "obs_id bigint, v string, ingested_at timestamp, day int"
-
-
-def _ts(d, h=0):
-    return dt.datetime(2021, 1, d, h, tzinfo=dt.timezone.utc)
+from featurepanel.operators.versions import PART, VersionedTables
+from featurepanel.plans import merges, quality, streams
+from featurepanel.sources import files
 
 
-# Made-up observation versions arriving over three days.
-ROWS = [
-    (1, "a1", _ts(1), 1), (2, "b1", _ts(1), 1), (2, "b1", _ts(1), 1),   # re-delivery
-    (1, "a2", _ts(2), 2), (3, "c1", _ts(2), 2),
-    (2, "b0", dt.datetime(2020, 12, 31, tzinfo=dt.timezone.utc), 3),    # older version arriving late
-    (3, "c2", _ts(3), 3), (4, "d1", _ts(3), 3),
-]
-EXPECTED = [(1, "a2"), (2, "b1"), (3, "c2"), (4, "d1")]
+def _ts(d, h=0, month=1):
+    return dt.datetime(2021, month, d, h, tzinfo=dt.timezone.utc)
 
 
 def _folder(name):
     return os.path.join(tempfile.mkdtemp(prefix="merge-", dir="/tmp"), name)
 
 
-def _table(spark, path):
-    return KeyedTable(spark, path, "obs_id", week_of(F.col("ingested_at")), version="ingested_at")
-
-
-def _state(t):
-    return sorted((r.obs_id, r.v) for r in t.read().collect())
-
+def _tables(spark, path):
+    return VersionedTables(spark, path, {"a": "k int, v string, since int", "b": "k int, since int"})
 
-def test_upsert_keeps_latest_and_is_idempotent(spark):
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    t = _table(spark, _folder("t"))
-    for day in (1, 2, 3):
-        t.upsert(df.where(f"day = {day}").drop("day"), str(day))
-    assert _state(t) == EXPECTED
-    assert t.last_commit() == (3, "3")
-    t.upsert(df.where("day = 2").drop("day"), "2")
-    t.upsert(df.where("day = 1").drop("day"), "1")
-    assert _state(t) == EXPECTED
 
+def _add(spark, tables, rows, mark):
+    tables.commit({"a": spark.createDataFrame(rows, "k int, v string, since int").withColumn(PART, F.col("k") % 2)}, mark)
 
-def test_result_does_not_depend_on_split(spark):
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    one, reverse = _table(spark, _folder("t")), _table(spark, _folder("t"))
-    one.upsert(df.drop("day"))
-    for day in (3, 2, 1):
-        reverse.upsert(df.where(f"day = {day}").drop("day"))
-    assert _state(one) == _state(reverse) == EXPECTED
 
+def _state(tables, until=None):
+    return sorted((r.k, r.v) for r in tables.latest("a", ["k"], until).collect())
 
-def test_replace_mode(spark):
-    schema = "m bigint, w int, x double"
-    t = KeyedTable(spark, _folder("p"), ["m", "w"], F.col("w"))
-    t.upsert(spark.createDataFrame([(1, 1, None), (1, 2, None), (2, 1, None)], schema))
-    t.upsert(spark.createDataFrame([(1, 2, 5.0)], schema))
-    t.upsert(spark.createDataFrame([(1, 2, None), (2, 1, 7.0)], schema))
-    assert sorted(map(tuple, t.read().select("m", "w", "x").collect())) == [(1, 1, None), (1, 2, None), (2, 1, 7.0)]
 
+def test_tables_read_as_of_each_version(spark):
+    t = _tables(spark, _folder("t"))
+    assert t.mark is None and t.rows("a").count() == 0
+    _add(spark, t, [(1, "x", 1), (2, "y", 1), (1, "x2", 3)], "3")
+    _add(spark, t, [(2, None, 5), (1, "x3", 3)], "5")  # version 3 again, then 5
+    for _ in range(2):
+        assert [_state(t, n) for n in (0, 1, 3, None)] == [[], [(1, "x"), (2, "y")], [(1, "x3"), (2, "y")], [(1, "x3"), (2, None)]]
+        assert t.mark == "5" and {r.k for r in t.rows("a", [1]).collect()} == {1}
+        t.compact("a", ["k"])
+    assert t.folders("a") == 1 and t.rows("a").count() == 4
 
-def test_only_touched_weeks_are_rewritten_and_emptied_weeks_stay_empty(spark):
-    schema = "obs_id bigint, obs_ts timestamp, ingested_at timestamp"
-    t = KeyedTable(spark, _folder("t"), "obs_id", week_of(F.col("obs_ts")), version="ingested_at")
-    t.upsert(spark.createDataFrame([(1, _ts(1), _ts(20)), (2, _ts(10), _ts(20)), (3, _ts(17), _ts(20))], schema))
 
-    def stamps():
-        return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{t.path}/_part=*/*.parquet")}
+def test_readers_see_whole_commits_only(spark, monkeypatch):
+    t = _tables(spark, _folder("t"))
+    _add(spark, t, [(1, "x", 1)], "1")
+    reader = t.latest("a", ["k"])
+    stored = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{t.path}/*/*/*/*.parquet")}
 
-    before = stamps()
-    # A made-up correction moves observation 2 from its week to the first one.
-    t.upsert(spark.createDataFrame([(2, _ts(1), _ts(21))], schema))
-    after = stamps()
-    kept = [f for f in before if after.get(f) == before[f]]
-    assert len({os.path.dirname(f) for f in kept}) == 1
-    assert sorted((r.obs_id, r.obs_ts.day) for r in t.read().collect()) == [(1, 1), (2, 1), (3, 17)]
+    def stopped(*_):
+        raise RuntimeError("stopped")
 
-
-def test_interrupted_swap_is_finished_and_grown_input_is_merged(spark):
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    t = _table(spark, _folder("t"))
-    t.upsert(df.where("day = 1").drop("day"), "1")
-    swap, t._swap = t._swap, lambda number: (_ for _ in ()).throw(RuntimeError("stopped"))
+    monkeypatch.setattr(files, "write_text", stopped)
     with pytest.raises(RuntimeError):
-        t.upsert(df.where("day = 2 and obs_id = 1").drop("day"), "2")
-    t._swap = swap
-    assert t.mark == "1"
-    t.upsert(df.where("day >= 2").drop("day"), "3")
-    assert _state(t) == EXPECTED
-    assert _state(_table(spark, t.path)) == EXPECTED
-
-
-def test_batches_follow_landing_time(spark):
-    df = spark.createDataFrame([(1, _ts(1, 5)), (2, _ts(1, 9)), (3, _ts(4))], "id int, at timestamp")
-    runs = [([r.id for r in rows.collect()], mark) for rows, mark in pending_batches(df, "at", None)]
-    assert [ids for ids, _ in runs if ids] == [[1, 2], [3]]
-    again = [r.id for rows, _ in pending_batches(df, "at", runs[0][1]) for r in rows.collect()]
-    assert again == [3]
-    assert list(pending_batches(df.where("id > 9"), "at", None)) == []
+        _add(spark, t, [(1, "lost", 2)], "2")
+    monkeypatch.undo()
+    assert _state(t) == [(1, "x")] and t.mark == "1"
+    files.write_text(spark, f"{t.path}/commits/000000002.json", '{"mark": "2", "fol')  # cut off while it was written
+    assert _state(t) == [(1, "x")]
+    _add(spark, t, [(1, "z", 2)], "2")
+    assert _state(t) == [(1, "z")] and [tuple(r)[:2] for r in reader.collect()] == [(1, "x")]
+    assert all(os.stat(f).st_mtime_ns == at for f, at in stored.items())
 
 
 OBS = "obs_id bigint, member_id bigint, feature string, obs_ts timestamp, value double, source string, ingested_at timestamp, note string"
@@ -152,24 +112,77 @@ def test_panel_stays_equal_to_a_full_build(spark, small):
     for step in steps:
         step()
         expected = _panel(quality.weekly_feature_panel(spark, landing.path))
-        assert _panel(merges.weekly_panel_upsert(spark, landing.path, root, days=1000)) == expected
+        assert _panel(merges.weekly_panel_upsert(spark, landing.path, root)) == expected
 
 
-def test_panel_is_right_after_a_stop_between_its_two_tables(spark, small, monkeypatch):
+def test_panel_is_right_after_a_stopped_commit(spark, small, monkeypatch):
     landing, root = Landing(spark, small), _folder("root")
     landing.land((1, 1, _ts(5), 1.0, _ts(6)), (2, 1, _ts(5), 3.0, _ts(6)))
     merges.weekly_panel_upsert(spark, landing.path, root)
     landing.land((1, 1, _ts(15), 4.0, _ts(16)))
-    upsert = KeyedTable.upsert
+    write = VersionedTables._write
 
-    def stopping(self, rows, mark=None):
-        if "clean_observations" in self.path:
+    def stopping(self, rows, table, number):
+        if table == "panel":
             raise RuntimeError("stopped")
-        upsert(self, rows, mark)
+        write(self, rows, table, number)
 
-    monkeypatch.setattr(KeyedTable, "upsert", stopping)
+    monkeypatch.setattr(VersionedTables, "_write", stopping)
     with pytest.raises(RuntimeError):
         merges.weekly_panel_upsert(spark, landing.path, root)
     monkeypatch.undo()
     expected = _panel(quality.weekly_feature_panel(spark, landing.path))
     assert _panel(merges.weekly_panel_upsert(spark, landing.path, root)) == expected
+
+
+def _busy_days(days=6):
+    """Observations of three members over several days: corrections that move to
+    another member, week or feature, return, or come with a null."""
+    rng, rows = random.Random(5), []
+    for day in range(1, days + 1):
+        for obs in rng.sample(range(12), 7):
+            value = rng.choice([1.0, 2.0, 1e15, -1.0, None, float("nan")])
+            rows.append((obs, rng.randint(1, 3), _ts(rng.choice([5, 6, 14, 20])), value, _ts(20 + day, rng.randint(0, 23))))
+    return rows
+
+
+def test_panel_equals_a_full_build_after_each_day(spark, small):
+    rows, root = _busy_days(), _folder("root")
+    landing = Landing(spark, small)
+    landing.members(1, 2)
+    expected = {}
+    for day in range(1, 7):
+        landing.land(*[r for r in rows if r[-1].day == 20 + day])
+        expected[day] = _panel(quality.weekly_feature_panel(spark, landing.path))
+        if day in (2, 3, 6):  # some runs take in several days
+            assert _panel(merges.weekly_panel_upsert(spark, landing.path, root)) == expected[day]
+    for day in (1, 4, 5):
+        assert _panel(merges.weekly_panel_upsert(spark, landing.path, root, until=dt.date(2021, 1, 20 + day))) == expected[day]
+
+
+def test_streamed_panel_takes_files_in_any_order(spark, small, monkeypatch):
+    rows, root = _busy_days(), _folder("root")
+    landing = Landing(spark, small)
+    landing.members(1, 2)
+    for days in ((5, 6), (1, 2), (3, 4)):
+        landing.land(*[r for r in rows if r[-1].day - 20 in days])
+        found = _panel(streams.stream_weekly_panel(spark, landing.path, root))
+        assert found == _panel(quality.weekly_feature_panel(spark, landing.path))
+    # A micro-batch that was committed before the job stopped comes again.
+    tables = merges.panel_tables(spark, f"{root}/panel", merges.PANEL_FEATURES)
+    before = tables.folders("panel")
+    streams._once(tables, lambda df, i: pytest.fail("taken in twice"))(None, int(tables.mark))
+    assert tables.folders("panel") == before
+
+
+def test_merging_a_batch_again_changes_nothing(spark, small):
+    landing, root = Landing(spark, small), _folder("root")
+    landing.land((1, 1, _ts(5), 1.0, _ts(6)), (1, 1, _ts(5), 2.0, _ts(7)), (2, 1, _ts(5), 5.0, _ts(7)), (2, 1, _ts(5), 5.0, _ts(7)))
+    first = sorted(merges.feature_values_merge(spark, landing.path, root).collect())
+    assert [(r.obs_id, r.value) for r in first] == [(1, 2.0), (2, 5.0)]
+    stored = merges.observation_table(spark, f"{root}/feature_values_merged")
+    rows = stored.rows("observations").count()
+    assert sorted(merges.feature_values_merge(spark, landing.path, root).collect()) == first
+    assert stored.rows("observations").count() == rows == 3
+    day = (dt.date(2021, 1, 6) - dt.date(1970, 1, 1)).days
+    assert [(r.obs_id, r.value) for r in merges.merged_observations(stored, day).collect()] == [(1, 1.0)]

@@ -62,12 +62,14 @@ JOBS = {
     "weekly_feature_panel": quality.weekly_feature_panel,
     "feature_values_merge": merges.feature_values_merge,
     "weekly_panel_upsert": merges.weekly_panel_upsert,
+    "panel_snapshots": merges.panel_snapshots,
     "stream_microbatch": streams.stream_microbatch,
     "stream_dedupe": streams.stream_dedupe,
     "stream_ingest_quarantine": streams.stream_ingest_quarantine,
     "stream_coverage_counts": streams.stream_coverage_counts,
     "stream_calendar_expand": streams.stream_calendar_expand,
     "stream_feature_values_merge": streams.stream_feature_values_merge,
+    "stream_weekly_panel": streams.stream_weekly_panel,
 }
 
 
