@@ -73,9 +73,9 @@ class VersionedTables:
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{COMMIT}={number}" for number in found])
         return rows if parts is None else rows.where(F.col(PART).isin(list(parts)))
 
-    def latest(self, table: str, keys: Sequence[str], until: int | None = None) -> DataFrame:
+    def latest(self, table: str, keys: Sequence[str], until: int | None = None, parts: Sequence[int] | None = None) -> DataFrame:
         """The newest row of each key; with ``until``, as of that version."""
-        rows = self.rows(table).drop(PART)
+        rows = self.rows(table, parts).drop(PART)
         if until is not None:
             rows = rows.where(F.col("since") <= until)
         rest = [c for c in rows.columns if c not in keys and c != COMMIT]

@@ -17,9 +17,12 @@ from featurepanel.operators.coverage import (
     coverage_report,
     pair_counts,
 )
+from featurepanel.operators.coverage_history import coverage_reports, extend_history, history_tables
+from featurepanel.operators.gaps import missing_runs
 from featurepanel.operators.joins import attach
 from featurepanel.operators.panel import synthetic_panel
 from featurepanel.plans._tables import SYNTHETIC_CALENDAR, calendar, table
+from featurepanel.plans.quality import checked_observations
 from featurepanel.operators.workflow import audit_and_store
 from featurepanel.sources.workspace import new_workspace
 
@@ -102,6 +105,23 @@ def calendar_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     return calendar_grid_coverage(members, right, cal, entity="id", feature="feat_0").select(*REPORT)
 
 
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbroken run of weeks in which activity_panel lacks a member."""
+    covered = _activity(spark, folder, "id", "date_from", "feat_0").where("feat_0 is not null")
+    covered = covered.select(F.col("id").alias("member_id"), "date_from")
+    return missing_runs(table(spark, folder, "members").select("member_id"), covered, calendar(spark, folder))
+
+
+def incremental_coverage(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The coverage of every registered feature after each day of landings.
+
+    Another run on the same ``root`` reads only the days that are new and adds
+    their reports to the stored ones."""
+    tables = history_tables(spark, f"{root or new_workspace(spark, 'coverage')}/coverage_history")
+    extend_history(tables, checked_observations(spark, folder), table(spark, folder, "members"), table(spark, folder, "feature_specs"))
+    return coverage_reports(tables)
+
+
 def feature_values_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage of the raw feature feat_3 in feature_values over all members."""
     members = table(spark, folder, "members").select("member_id")

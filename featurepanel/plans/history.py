@@ -8,9 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurepanel.operators.gaps import interpolated
 from featurepanel.operators.history import known_features, monthly_drift, trailing_means
 from featurepanel.operators.ingest import calendar_span, clean_observations
-from featurepanel.operators.weekly import weekly_feature_panel
+from featurepanel.operators.weekly import weekly_feature_panel, weekly_means
 from featurepanel.plans._tables import PANEL_FEATURES, calendar, table
 from featurepanel.plans.quality import checked_observations
 from featurepanel.sources.datasets import read_dataset, write_dataset
@@ -38,6 +39,17 @@ def trailing_feature_panel(spark: SparkSession, folder: str, root: str | None =
     return read_dataset(spark, root, "trailing_feature_panel")
 
 
+def interpolated_panel(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The weekly feature panel with the holes between observed weeks filled by
+    straight lines, and the length of each hole; stored and read back."""
+    cal = calendar(spark, folder)
+    means = weekly_means(clean_observations(checked_observations(spark, folder)), cal, PANEL_FEATURES)
+    panel = interpolated(means, table(spark, folder, "members").select("member_id"), cal, PANEL_FEATURES)
+    root = root or new_workspace(spark, "interpolated_panel")
+    write_dataset(panel, root, "interpolated_panel")
+    return read_dataset(spark, root, "interpolated_panel")
+
+
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature's values of each month have moved from those of the
     baseline year, and how many are missing."""

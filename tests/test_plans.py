@@ -4,7 +4,7 @@ odd copy (nulls, repeated rows and repeated keys)."""
 import pytest
 from pyspark.sql import functions as F
 
-from featurepanel.plans import coverage, history, merges, panels, quality, reference_sql, reference_sql_names, storage, streams
+from featurepanel.plans import coverage, history, merges, panels, quality, reference_sql, reference_sql_names, storage, streams, summaries
 from tests.oracle import assert_same, duckdb_rows
 
 JOBS = {
@@ -28,6 +28,11 @@ JOBS = {
     "feature_drift": history.feature_drift,
     "point_in_time_features": history.point_in_time_features,
     "trailing_feature_panel": history.trailing_feature_panel,
+    "interpolated_panel": history.interpolated_panel,
+    "coverage_gaps": coverage.coverage_gaps,
+    "incremental_coverage": coverage.incremental_coverage,
+    "feature_correlation": summaries.feature_correlation,
+    "stratified_member_sample": summaries.stratified_member_sample,
     "synthetic_panel": panels.synthetic_panel,
     "member_panel": panels.member_panel,
     "calendar_expand": panels.calendar_expand,
@@ -114,6 +119,21 @@ def test_approx_members_per_feature(spark, medium):
         assert got[f] == e if e <= 100 else abs(got[f] - e) <= 0.05 * e
 
 
+def test_trailing_active_members(spark, medium):
+    got = {r.date_from: (r.active_4, r.active_13, r.active_52) for r in summaries.trailing_active_members(spark, medium).collect()}
+    _, exact = duckdb_rows(
+        """WITH a AS (SELECT DISTINCT member_id AS m, ((obs_ts AT TIME ZONE 'UTC')::DATE - DATE '2020-12-24') // 7 AS w
+                      FROM feature_values WHERE member_id IS NOT NULL AND obs_ts >= TIMESTAMPTZ '2020-12-24 00:00:00+00')
+           SELECT DATE '2020-12-24' + (7 * i)::INTEGER, count(DISTINCT m) FILTER (WHERE w > i - 4),
+                  count(DISTINCT m) FILTER (WHERE w > i - 13), count(DISTINCT m)
+           FROM range(157) t(i) LEFT JOIN a ON w <= i AND w > i - 52 GROUP BY i""",
+        medium,
+    )
+    assert set(got) == {day for day, *_ in exact}
+    off = [abs(g - e) / max(e, 1) for day, *counts in exact for g, e in zip(got[day], counts, strict=True) if abs(g - e) > 1]
+    assert sum(x > 0.03 for x in off) <= 0.05 * 3 * 157 and max(off, default=0) <= 0.1
+
+
 def test_panel_dedupe(spark, odd):
     out = quality.panel_dedupe(spark, odd)
     raw = spark.read.parquet(f"{odd}/activity_panel.parquet")
