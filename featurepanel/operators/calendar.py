@@ -6,18 +6,16 @@ start + step, ... up to end, with end included only if a step lands on it.
 The definitions are typed by people, so they are parsed tolerantly (blanks
 around dates, bare years meaning 1 January) and checked before use.
 
-Expansion repeats every input row once per calendar date.  For calendars of
-up to ``MAX_LITERAL_DATES`` dates -- every weekly calendar of the next two
-centuries -- the dates, ISO keys and in-calendar index are computed once by
-Spark on the calendar, then attached to each row by exploding a literal
-array.  That is a narrow, code-generated step: no shuffle, no join and no
-window over the (large) expanded table.
+Expansion repeats every input row once per calendar date.  The dates, ISO keys
+and in-calendar index are computed once by Spark, as a subquery that returns the
+whole calendar as one array, and each row explodes that array.  That is a narrow,
+code-generated step: no shuffle, no join and no window over the (large)
+expanded table, however long the calendar is.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,15 +29,6 @@ from featurepanel.functions.dates import (
     valid_date_sequence,
 )
 
-# Calendars up to this many dates are attached as a literal array.
-MAX_LITERAL_DATES = 20_000
-
-# Expansion multiplies rows by the number of dates; the input is first
-# spread over enough partitions that each task grows its slice at most
-# about this many times.
-GROWTH_PER_TASK = 8
-
-
 @dataclass(frozen=True)
 class Calendar:
     """A validated calendar definition."""
@@ -122,22 +111,14 @@ def calendar_frame(spark: SparkSession, cal: Calendar) -> DataFrame:
     return frame.withColumn("idx", F.row_number().over(order).cast("int"))
 
 
-def spread_for_growth(df: DataFrame, growth: int) -> DataFrame:
-    """Round-robin ``df`` over enough partitions that a step multiplying
-    each row ``growth`` times keeps tasks of about the input's size.
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df``, dealt to all cores if it has fewer partitions than there are.
 
-    A members file of one 128 MB partition expanded over three years of
-    weeks would otherwise become one 20 GB task.  Shuffling the input costs
-    a fraction of the output it balances.
-    """
-    factor = math.ceil(growth / GROWTH_PER_TASK)
-    if factor <= 1:
-        return df
-    sc = df.sparkSession.sparkContext
-    if df.isStreaming:
-        # A micro-batch's size is unknown up front; spread it over the cores.
-        return df.repartition(sc.defaultParallelism)
-    return df.repartition(max(sc.defaultParallelism, df.rdd.getNumPartitions() * factor))
+    Steps that multiply rows are as parallel as their input, and a small table
+    of entities often is a single partition."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    # The size of a micro-batch is unknown before it runs.
+    return df.repartition(cores) if df.isStreaming or df.rdd.getNumPartitions() < cores else df
 
 
 def expand_calendar(
@@ -147,46 +128,21 @@ def expand_calendar(
     year_col: str | None = None,
     week_col: str | None = "weekofyear",
     index_col: str | None = None,
-    index_by: list[str] | None = None,
     spread: bool = True,
 ) -> DataFrame:
     """Repeat every row of ``df`` once per calendar date.
 
     Adds ``date_col`` and, when named, the ISO week-year, the ISO week and
     the row's index among its entity's rows ordered by (ISO week, date).
-    ``index_by`` names the entity columns; it is only needed for calendars
-    too long to attach literally, where the index falls back to a window.
-    ``spread`` first spreads the input over more partitions in proportion to
-    the growth (see ``spread_for_growth``); pass False when the input is
-    already generated with the right parallelism.
+    ``spread`` first deals the input to all cores (see ``spread_over_cores``);
+    pass False when the input is already generated with the right parallelism.
     """
-    spark = df.sparkSession
     if spread:
-        df = spread_for_growth(df, cal.n_dates)
+        df = spread_over_cores(df)
     wanted = [("date_from", date_col), ("year", year_col), ("weekofyear", week_col), ("idx", index_col)]
-    wanted = [(src, dst) for src, dst in wanted if dst]
-    if cal.n_dates <= MAX_LITERAL_DATES:
-        rows = calendar_frame(spark, cal).orderBy("date_from").collect()
-        literal = F.array(
-            *[F.struct(*[F.lit(r[src]).alias(dst) for src, dst in wanted]) for r in rows]
-        )
-        return df.select("*", F.inline(literal))
-    # Exact fallback for very long calendars: per-row sequence and a window.
-    seq = F.sequence(F.lit(cal.start), F.lit(cal.end), F.make_dt_interval(days=F.lit(cal.step_days)))
-    out = df.select("*", F.explode(seq).alias(date_col))
-    if year_col:
-        out = out.withColumn(year_col, iso_year(date_col))
-    if week_col or index_col:
-        wk = week_col or "_week"
-        out = out.withColumn(wk, iso_week(date_col))
-        if index_col:
-            if not index_by:
-                raise ValueError("index_by is required to index a long calendar")
-            w = Window.partitionBy(*index_by).orderBy(wk, date_col)
-            out = out.withColumn(index_col, F.row_number().over(w).cast("int"))
-        if not week_col:
-            out = out.drop(wk)
-    return out
+    row = F.struct(*[F.col(src).alias(dst) for src, dst in wanted if dst])
+    dates = calendar_frame(df.sparkSession, cal).agg(F.sort_array(F.collect_list(row)))
+    return df.select("*", F.inline(dates.scalar()))
 
 
 def with_panel_key(

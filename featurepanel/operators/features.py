@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from featurepanel.functions.hashing import seeded_uniform
 
-# A feature registry is a small lookup; more entries than this is a mistake.
-MAX_SPECS = 10_000
-
 
 def _needs_escape(df: DataFrame, keys: Sequence[str]) -> bool:
     types = dict(df.dtypes)
@@ -70,31 +67,18 @@ def spec_features(
     """Long-form synthetic values: one row per input row and active spec,
     with ``feature`` and ``value = U(salt, key) * scale``.
 
-    The registry is collected once (it is checked to be small) and attached
-    as a literal array, so the expansion is a narrow explode rather than a
-    join against every input row.
+    A subquery returns the registry as one array, which every row explodes, so
+    the expansion is a narrow step rather than a join against every input row.
     """
     active = specs
     if retired_col:
         active = active.where(~F.coalesce(F.col(retired_col), F.lit(False)))
-    rows = active.select(feature_col, salt_col, scale_col).limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} feature specs; expected a small registry")
-    if not rows:
-        return df.select(
-            F.col(key), F.lit(None).cast("string").alias("feature"), F.lit(None).cast("double").alias("value")
-        ).where(F.lit(False))
-    literal = F.array(
-        *[
-            F.struct(
-                F.lit(r[feature_col]).cast("string").alias("_feature"),
-                F.lit(r[salt_col]).cast("int").alias("_salt"),
-                F.lit(r[scale_col]).cast("double").alias("_scale"),
-            )
-            for r in rows
-        ]
+    spec = F.struct(
+        F.col(feature_col).cast("string").alias("_feature"),
+        F.col(salt_col).cast("int").alias("_salt"),
+        F.col(scale_col).cast("double").alias("_scale"),
     )
-    exploded = df.select(F.col(key), F.inline(literal))
+    exploded = df.select(F.col(key), F.inline(active.agg(F.collect_list(spec)).scalar()))
     return exploded.select(
         F.col(key),
         F.col("_feature").alias("feature"),

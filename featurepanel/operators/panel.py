@@ -39,8 +39,7 @@ def synthetic_panel(
     """
     parts = num_partitions or generation_partitions(spark, n_entities * cal.n_dates)
     ids = entity_range(spark, n_entities, parts)
-    panel = expand_calendar(ids, cal, week_col="weekofyear", index_col="idx", index_by=["gid"],
-                            spread=False)
+    panel = expand_calendar(ids, cal, week_col="weekofyear", index_col="idx", spread=False)
     panel = with_features(panel, n_features, keys=["id", "date_from"], seed=seed)
     feats = [f"feat_{i}" for i in range(max(n_features, 0))]
     return panel.select("id", "gid", "date_from", "weekofyear", "idx", *feats)

@@ -30,8 +30,7 @@ def member_panel(spark: SparkSession, folder: str, root: str | None = None) -> D
     hashed features, stored as a Parquet dataset and read back."""
     cal = calendar(spark, folder, PANEL_CALENDAR)  # raises on invalid bounds
     members = table(spark, folder, "members").select("member_id")
-    panel = expand_calendar(members, cal, year_col="year", week_col="weekofyear", index_col="idx",
-                            index_by=["member_id"])
+    panel = expand_calendar(members, cal, year_col="year", week_col="weekofyear", index_col="idx")
     panel = panel.withColumn("gid", F.col("member_id").cast("string"))
     panel = with_features(panel, 3, keys=["member_id", "date_from"])
     cols = ["member_id", "gid", "date_from", "year", "weekofyear", "idx", "feat_0", "feat_1", "feat_2"]

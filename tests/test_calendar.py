@@ -2,7 +2,6 @@ import datetime as dt
 
 import pytest
 
-from featurepanel.operators import calendar as calmod
 from featurepanel.operators.calendar import Calendar, expand_calendar, load_calendar, parse_calendars
 
 D = dt.date
@@ -12,7 +11,7 @@ AS_MEANT = Calendar("as_meant", D(2020, 12, 24), D(2023, 12, 24), 7)
 
 def _expanded(spark, cal):
     one = spark.createDataFrame([(1,)], "id bigint")
-    rows = expand_calendar(one, cal, year_col="year", week_col="weekofyear", index_col="idx", index_by=["id"]).collect()
+    rows = expand_calendar(one, cal, year_col="year", week_col="weekofyear", index_col="idx").collect()
     return {r["date_from"]: r for r in rows}
 
 
@@ -37,13 +36,18 @@ def test_meant_calendar(spark):
     assert sorted(r.idx for r in rows.values()) == list(range(1, 158))
 
 
-def test_long_calendar_fallback_matches_literal(spark, monkeypatch):
-    people = spark.createDataFrame([(1,), (2,), (None,)], "id bigint")
-    kw = dict(year_col="year", week_col="weekofyear", index_col="idx", index_by=["id"])
-    literal = sorted(map(tuple, expand_calendar(people, AS_MEANT, **kw).collect()), key=repr)
-    monkeypatch.setattr(calmod, "MAX_LITERAL_DATES", 10)
-    fallback = sorted(map(tuple, expand_calendar(people, AS_MEANT, **kw).collect()), key=repr)
-    assert literal == fallback
+def test_calendar_of_30000_days(spark):
+    people = spark.createDataFrame([(1,), (None,)], "id bigint")
+    days = Calendar("daily", D(1950, 1, 1), D(1950, 1, 1) + dt.timedelta(days=29_999), 1)
+    rows = expand_calendar(people, days, year_col="year", index_col="idx").where("id = 1").collect()
+    order = sorted(rows, key=lambda r: (r.date_from.isocalendar()[1], r.date_from))
+    assert len({r.date_from for r in rows}) == 30_000 and [r.idx for r in order] == list(range(1, 30_001))
+    assert all((r.year, r.weekofyear) == r.date_from.isocalendar()[:2] for r in rows)
+
+
+def test_only_inputs_with_few_partitions_are_shuffled(spark):
+    plans = [expand_calendar(spark.range(0, 100, 1, n), AS_MEANT)._jdf.queryExecution().toString() for n in (1, 64)]
+    assert ["Exchange RoundRobin" in plan for plan in plans] == [True, False]
 
 
 def test_equal_bounds_and_invalid_calendars(spark):

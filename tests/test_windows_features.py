@@ -72,6 +72,13 @@ def test_spec_features(spark):
             assert r.value == by_member[r.member_id]
 
 
+def test_registry_of_20000_specs(spark):
+    specs = spark.range(20_000).select(F.concat(F.lit("f"), "id").alias("feature"), F.col("id").alias("salt"), F.lit(1.0).alias("scale"))
+    out = spec_features(spark.createDataFrame([(10,), (11,)], "member_id bigint"), specs, "member_id", retired_col=None)
+    assert out.select("member_id", "feature").distinct().count() == 40_000
+    assert spec_features(spark.range(3), specs.where("false"), "id", retired_col=None).count() == 0
+
+
 def test_rand_method_and_string_keys(spark):
     df = spark.createDataFrame([("a|b", "c"), ("a", "b|c")], "x string, y string")
     rows = with_features(df, 1, ["x", "y"]).collect()
