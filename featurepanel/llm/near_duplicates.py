@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurepanel.llm.tables import stored
+from featurepanel.llm.tables import key_filter, stored
 from featurepanel.sources.workspace import reliable_checkpoint
 
 WORD = re.compile(r"\w+")
@@ -150,7 +150,7 @@ def _links(docs: DataFrame, keepers: DataFrame, meetings: DataFrame, threshold:
     A pair counts only in the first band on which it agrees.
     """
     routes = stored(meetings.join(keepers.select("node", F.col("keeper").alias("at")), "node"))
-    texts = docs.withColumnRenamed("node", "hash")
+    texts = docs.where(key_filter(routes, "node")(F.col("node"))).withColumnRenamed("node", "hash")
     sent = texts.join(routes, F.col("doc_id").eqNullSafe(F.col("at")) & (F.col("hash") == F.col("node"))).select("node", "text", "met")
 
     def compare(group: pa.Table) -> pa.Table:
@@ -223,7 +223,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, doc_id: str
     # Texts without an id only stand for a class if none of its texts has one.
     order = F.struct(F.col("keeper").isNull(), "keeper", "node")
     first = named.groupBy("label").agg(F.min("keeper").alias("class_id"), F.min_by("node", order).alias("chosen"))
-    classes = named.join(first, "label").select(
+    # Hashed again, so that Spark can split the partition of a large class.
+    named = named.join(first.withColumnRenamed("label", "of"), F.xxhash64("label") == F.xxhash64("of"))
+    classes = named.select(
         F.xxhash64("node").alias("key"), "class_id", "copies", "links", F.when(F.col("node") == F.col("chosen"), F.struct("keeper")).alias("stands")
     )
     joined = sketch.select("doc_id", "node", F.xxhash64("node").alias("at")).join(reliable_checkpoint(classes), F.col("node").isNotNull() & (F.col("at") == F.col("key")), "left")
@@ -243,9 +245,13 @@ def one_per_class(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id
     classes = near_duplicate_classes(docs, threshold, doc_id, text)
     dropped = stored(classes.where("not keeper").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
     again = stored(classes.where("keeper and text_hash is not null").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).count().where("count > 1"))
-    same = docs[doc_id].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_hash"))
-    kept = docs.join(dropped, same, "left_anti")
-    if again.isEmpty():
-        return kept
-    # Rows that repeat a kept row, id and all.
-    return kept.join(again, same, "left_anti").union(docs.join(again, same, "left_semi").dropDuplicates([doc_id, text]))
+    hashed = F.xxhash64(docs[text])
+    same = docs[doc_id].eqNullSafe(F.col("_id")) & (hashed == F.col("_hash"))
+    # Only rows that may have to go are moved; null texts have no duplicates.
+    listed = dropped.select("_hash").union(again.select("_hash"))
+    moved = docs[text].isNotNull() & key_filter(listed, "_hash")(hashed)
+    kept = docs.where(moved).join(dropped, same, "left_anti")
+    if not again.isEmpty():
+        # Rows that repeat a kept row, id and all.
+        kept = kept.join(again, same, "left_anti").union(docs.where(moved).join(again, same, "left_semi").dropDuplicates([doc_id, text]))
+    return docs.where(~moved).union(kept)
