@@ -12,7 +12,7 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def ranked(docs, items, k):
-    """The contract of the scores, read off document by document."""
+    """The scores by their definition, document by document."""
     def words(text):
         return re.findall(TERM, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
