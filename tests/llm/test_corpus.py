@@ -222,10 +222,10 @@ def test_near_duplicate_links_count_every_text(spark):
     assert [found[i].links for i in range(101)] == [len(a) for a in alike_texts(texts)] == [99] * 100 + [0]
 
 
-@pytest.mark.parametrize("most_frequent", [0, 2, 1000])
-def test_backoff_scores(spark, most_frequent):
+@pytest.mark.parametrize("most_frequent, most_common", [(0, 0), (2, 0), (2, 100), (1000, 0), (1000, 2), (1000, 100)])
+def test_backoff_scores(spark, most_frequent, most_common):
     texts = ["a b a b", "a b c", "z", None, ""]
-    found = {r.doc_id: r for r in language_model.backoff_scores(make(spark, list(enumerate(texts))), most_frequent=most_frequent).collect()}
+    found = {r.doc_id: r for r in language_model.backoff_scores(make(spark, list(enumerate(texts))), most_frequent=most_frequent, most_common=most_common).collect()}
     pairs, singles = {}, {"^": 0}
     for text in filter(None, texts):
         words = ["^", *text.split()]
