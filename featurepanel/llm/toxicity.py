@@ -14,6 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from itertools import count, islice
 
 import numpy as np
@@ -22,9 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters: written without blanks
+# between words, so each counts as a word and the filters see their sequence.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
+WORD_OR_CHARACTER = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 BUCKETS = 1 << 17
 # Lengths in bytes of the beginnings that are hashed beside the whole word, and
-# the number of bytes by which whole words are told apart.
+# the length beyond which words are hashed one by one.
 STEMS = range(4, 11)
 LONGEST = 24
 WIDTHS = (1, 2, 3)
@@ -37,13 +43,17 @@ RARE = 8.0
 def pieces(words: Sequence[str]) -> np.ndarray:
     """Hash buckets of each word (one row): the word itself and its longer
     beginnings.  Bucket 0 stands for beginnings that a short word lacks."""
-    letters = np.array([w.encode()[:LONGEST] for w in words], dtype=f"S{LONGEST}").view(np.uint8).reshape(len(words), LONGEST)
+    encoded = [w.encode() for w in words]
+    letters = np.array([w[:LONGEST] for w in encoded], dtype=f"S{LONGEST}").view(np.uint8).reshape(len(words), LONGEST)
     found = np.zeros((len(words), len(STEMS) + 1), dtype=np.int32)
     rolling = np.full(len(words), 14695981039346656037, dtype=np.uint64)
     for at in range(LONGEST):
         rolling = (rolling ^ letters[:, at]) * np.uint64(1099511628211)
         if at + 1 in STEMS:
             found[:, STEMS.index(at + 1) + 1] = np.where(letters[:, at] > 0, _bucket(rolling), 0)
+    for row, word in enumerate(encoded):
+        if len(word) > LONGEST:
+            rolling[row] ^= np.uint64(int.from_bytes(blake2b(word, digest_size=8).digest(), "little"))
     found[:, 0] = np.where(letters[:, 0] > 0, _bucket(~rolling), 0)
     return found
 
@@ -71,7 +81,9 @@ class Vocabulary:
     def encode(self, text: str | None) -> np.ndarray:
         """Word numbers of a text, with blanks so that the widest filter fits
         and an empty text has a place to look at."""
-        words = WORD.findall((text or "").lower())
+        text = (text or "").lower()
+        spaced = text.isascii() or not HAS_UNSPACED.search(text)
+        words = (WORD if spaced else WORD_OR_CHARACTER).findall(text)
         return np.array([*map(self.numbers.__getitem__, words), *[0] * max(WIDTHS)], dtype=np.int32)
 
     def pieces(self, since: int = 0) -> np.ndarray:
