@@ -89,6 +89,17 @@ def test_mix_reaches_targets_and_keeps_documents(spark):
     assert mixing.fit_mix(marked, none, {"good": 1.0}).apply(marked).where("mix.rate != 1").isEmpty()
 
 
+def test_toxicity_reads_whole_words():
+    """Long words that differ at their end, and text without blanks."""
+    first, second = toxicity.pieces(["a" * 40 + "b", "a" * 40 + "c"])
+    assert first[0] != second[0] and (first[1:] == second[1:]).all()
+    assert len(set(toxicity.pieces([w * 30 for w in "abcdef"])[:, 0])) == 6
+    words = toxicity.Vocabulary()
+    assert len(words.encode("今天天气很好我们去公园 and home")) == 11 + 2 + max(toxicity.WIDTHS)
+    assert words.encode("今天天气很好我们去公园").tolist() != words.encode("今天天气很好我们去学校").tolist()
+    assert len(words.encode("Äpfel und Öl")) == 3 + max(toxicity.WIDTHS)
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(3)
     rows = []
@@ -152,6 +163,47 @@ def test_benchmark_items_cut_off_by_the_ends_of_a_text(spark):
     assert {r.doc_id: (r.start_word, r.n_words, r.similarity) for r in found} == {1: (60, 37, 33 / 34), 2: (0, 37, 33 / 34), 3: (0, 34, 30 / 34)}
 
 
+def test_short_benchmark_items_match_word_by_word(spark):
+    items = [(1, "name the capital"), (2, "Seven"), (3, sentence(903, 20)), (4, "")]
+    docs = [(1, sentence(7) + " Name the capital!"), (2, "name that capital"), (3, "seven"), (4, "name the"), (5, None), (6, sentence(903, 20) + " seven seven")]
+    found = decontamination.benchmark_matches(make(spark, docs), make(spark, items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.start_word, r.n_words) for r in found} == {(1, 1, 60, 3), (3, 2, 0, 1), (6, 2, 20, 1), (6, 3, 0, 20)}
+
+
+def test_benchmark_matches_equal_all_windows(spark):
+    """Every window of an item's length with a similarity of 0.8 is found."""
+    rng = random.Random(3)
+    items = [(i, sentence(910 + i, 60)) for i in range(6)]
+    docs = []
+    for i in range(60):
+        words = items[i % 6][1].split()
+        for at in rng.sample([0, 1, 2, 58, 59, 20, 40], i % 4):
+            words[at] = "edited"
+        docs.append((i, " ".join([sentence(920 + i, i), *words, sentence(990 + i, 9)])))
+
+    def shingles(words):
+        return {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+
+    want = set()
+    for doc_id, text in docs:
+        words = text.split()
+        for item_id, item in items:
+            other = shingles(item.split())
+            windows = [shingles(words[k : k + 60]) for k in range(len(words) - 59)]
+            if any(len(w & other) >= 0.8 * len(w | other) for w in windows):
+                want.add((doc_id, item_id))
+    found = decontamination.benchmark_matches(make(spark, docs), make(spark, items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want and 30 <= len(want) < 60
+
+
+def test_few_unrelated_passages_are_compared_with_an_item(spark):
+    def side(key, seed):
+        texts = make(spark, [(i, sentence(seed + i, 33)) for i in range(100)], f"{key} long, text string")
+        return texts.select(key, decontamination.word_hashes(F.col("text")).alias("words"), F.lit(33).alias("length"))
+
+    assert decontamination.candidates(side("passage", 2000), side("item", 3000)).count() < 0.05 * 100 * 100
+
+
 def test_leaks_are_dropped_by_text_not_by_id(spark, tmp_path):
     item = sentence(903, 30)
     make(spark, [(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
