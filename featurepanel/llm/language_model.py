@@ -66,16 +66,24 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "single long, n long").groupBy("single").agg(F.sum("n").alias("count"))
 
 
-def frequent_words(singles: DataFrame, most: int) -> pd.DataFrame:
-    """The words above a count that at most ``most`` words reach, by falling
-    count: single and count."""
+def frequent_words(singles: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words above a count that at most ``most`` words reach, and these
+    counts, by falling count."""
     level = F.floor(F.log2("count") * 8)
     words = singles.where(F.col("single") != START)
     sizes = words.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
     fits = sizes["level"][sizes["count"].cumsum() <= most]
     if fits.empty:
-        return pd.DataFrame({"single": np.zeros(0, np.int64), "count": np.zeros(0, np.int64)})
-    return words.where(level >= int(fits.min())).toPandas().sort_values(["count", "single"], ascending=[False, True])
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    single, count = _columns(words.where(level >= int(fits.min())).select("single", "count"))
+    order = np.lexsort((single, -count))
+    return single[order], count[order]
+
+
+def _columns(df: DataFrame) -> list[np.ndarray]:
+    """The columns of a small table of numbers.  Arrow keeps them compact, where
+    rows of Python objects would take many times the memory."""
+    return [column.to_numpy() for column in df.toArrow().columns]
 
 
 def _pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -202,17 +210,17 @@ def backoff_scores(docs: DataFrame, least: int = 2, most_frequent: int = (1 << 1
     singles = reliable_checkpoint(word_counts(docs))
     sums = {r.start: r.n for r in singles.groupBy((F.col("single") == START).alias("start")).agg(F.sum("count").alias("n")).collect()}
     total = sums.get(False) or 1
-    frequent = frequent_words(singles, most_frequent)
-    log_counts = np.log(np.append(max(1, sums.get(True) or 1), frequent["count"]))
-    table = pd.DataFrame({"place": np.arange(len(frequent) + 1), "log_count": log_counts})
-    table = F.broadcast(docs.sparkSession.createDataFrame(table, "place long, log_count double"))
+    frequent, counts = frequent_words(singles, most_frequent)
+    log_counts = np.log(np.append(max(1, sums.get(True) or 1), counts))
+    table = pa.table({"place": np.arange(len(log_counts)), "log_count": log_counts})
+    table = F.broadcast(docs.sparkSession.createDataFrame(table))
 
     shift = len(frequent).bit_length()
-    names = frequent["single"].to_numpy(np.int64)
-    pairs = common_bigrams(docs, names, shift, most_common).where(F.col("total") >= least).toPandas().sort_values("pair")
+    pair, times = _columns(common_bigrams(docs, frequent, shift, most_common).where(F.col("total") >= least))
+    order = np.argsort(pair)
     backoff = math.log(BACKOFF / total)
-    common = CommonBigrams(most_common, shift, pairs["pair"].to_numpy(np.int64), np.log(pairs["total"].to_numpy(np.float64)), log_counts, backoff)
-    bigrams = document_bigrams(docs, names, common)
+    common = CommonBigrams(most_common, shift, pair[order], np.log(times[order]), log_counts, backoff)
+    bigrams = document_bigrams(docs, frequent, common)
     pairs = bigrams.withColumn("total", F.sum("n").over(Window.partitionBy("pair")))
     before = F.coalesce("before", F.shiftright("pair", shift))
     word = F.coalesce("word", F.col("pair").bitwiseAND(F.lit((1 << shift) - 1)))
