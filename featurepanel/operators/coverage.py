@@ -269,14 +269,16 @@ def approx_coverage_audit(
 
     Row counts stay exact.  With ``lg_config_k=14`` the relative standard
     error is about 0.8%; small counts are held exactly in the sketch's list
-    mode.  The sketches merge across partitions, so no task ever holds the
-    set of entities.
+    mode.  Only the right side is grouped by key.  Left rows look up their key
+    there and go straight into the sketches of their task, so a left side of
+    any size is not shuffled as long as the right summary is small enough for
+    Spark to broadcast.
     """
     on = _names(on)
     entity = entity or on[0]
-    pairs = pair_counts(left, right, on, feature, keep=[entity])
-    if not set(on) <= {entity}:
-        pairs = pairs.groupBy(entity).agg(F.sum("_miss").alias("_miss"), F.sum("_pres").alias("_pres"))
+    rsum = right_key_summary(right.select(*on, feature), on, feature)
+    pairs = left.select(*_unique([*on, entity])).join(rsum, on, "left")
+    pairs = pairs.select(entity, F.coalesce("_m", F.lit(1)).alias("_miss"), F.coalesce("_p", F.lit(0)).alias("_pres"))
     e = F.col(entity)
 
     def est(c: Column) -> Column:

@@ -103,6 +103,14 @@ def test_approx_matches_exact_on_small_counts(spark):
     assert _report(approx_coverage_audit(l, r, "id", "f_0")) == (4, 3, 2, 4, 5)
 
 
+def test_approx_report_on_a_key_wider_than_the_entity(spark):
+    """Repeated keys multiply, null keys and unmatched weeks are missing."""
+    l = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (2, 1), (None, 1), (3, None)], "id long, week int")
+    r = spark.createDataFrame([(1, 1, 5.0), (1, 1, None), (2, 1, float("nan")), (None, 1, 1.0), (3, None, 1.0)], "id long, week int, f_0 double")
+    assert _report(approx_coverage_audit(l, r, ["id", "week"], "f_0", entity="id")) == (3, 2, 2, 5, 3)
+    assert _report(approx_coverage_audit(l.limit(0), r, ["id", "week"], "f_0", entity="id")) == (0, 0, 0, None, None)
+
+
 def test_single_key_plan_has_no_expand(spark):
     l, r = _frames(spark, LEFT, RIGHT)
     plan = coverage_audit(l, r, "id", "f_0")._jdf.queryExecution().executedPlan().toString()
