trailing_feature_panel: size the tasks of the sort by the full grid

Symptom: trailing_feature_panel spills while it sorts each member's weeks for the trailing averages.
Evidence: Partitions were sized by the shuffled weeks with values, but the sort holds every week of every member. With 100,000 members one task held up to 287 MB; with 1.5 GB of memory for 6 tasks, 75 MB were spilled (Spark's event log).
Fix: The weekly panel can deal members to tasks by the rows of the full grid, about 500,000 a task. This counts the members first and writes more, smaller files.
Effect: at 1 GB of input CPU 1673 -> 1542 s, shuffle 1.21 -> 1.19 GB, spill 0.98 -> 0.00 GB, read 0.76 -> 0.77 GB, longest task 106 -> 22 s, peak JVM execution memory of a task 1015 -> 369 MB; at 6 GB of input CPU 8331 -> 8122 s, shuffle 7.32 -> 7.21 GB, spill 8.66 -> 0.00 GB, read 4.69 -> 4.64 GB, longest task 328 -> 18 s, peak JVM execution memory of a task 3876 -> 738 MB; with hot keys, at 1 GB of input CPU 1594 -> 1601 s, shuffle 1.12 -> 1.11 GB, spill 0.96 -> 0.00 GB, read 0.72 -> 0.73 GB, longest task 108 -> 16 s, peak JVM execution memory of a task 1015 -> 336 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from featurepanel.functions.dates import utc_date
 from featurepanel.operators.calendar import Calendar
 
+# Rows of the full grid in one task where a later step sorts them.
+SORTED_ROWS = 500_000
+
 
 def period_start(ts: Column, cal: Calendar) -> Column:
     """The calendar date whose period ``[d, d + step)`` holds the UTC date of
@@ -53,20 +57,36 @@ def weekly_feature_panel(
     cal: Calendar,
     features: Sequence[str],
     member_col: str = "member_id",
+    to_sort: bool = False,
 ) -> DataFrame:
     """The full grid: every entity x every calendar date, with the feature
     means of ``weekly_means`` (NULL where nothing was observed).
-    Observations of ids outside ``entities`` are ignored."""
-    return fill_weeks(weekly_means(obs, cal, features, member_col=member_col), entities, cal, features, member_col)
+    Observations of ids outside ``entities`` are ignored.  ``to_sort``: see
+    ``fill_weeks``."""
+    return fill_weeks(weekly_means(obs, cal, features, member_col=member_col), entities, cal, features, member_col, to_sort)
 
 
-def fill_weeks(means: DataFrame, entities: DataFrame, cal: Calendar, features: Sequence[str], member_col: str = "member_id") -> DataFrame:
+def fill_weeks(
+    means: DataFrame,
+    entities: DataFrame,
+    cal: Calendar,
+    features: Sequence[str],
+    member_col: str = "member_id",
+    to_sort: bool = False,
+) -> DataFrame:
     """Every entity x every calendar date, with the values of ``means`` (one row
     per entity and date) where there are any.
 
     Each entity's weeks (at most one per calendar date) are gathered into one
     row and joined by entity; the weeks without values are filled in last, so
-    the full grid is never shuffled."""
+    the full grid is never shuffled.
+
+    Partitions are sized by what is shuffled, and the full grid is many times
+    larger.  With ``to_sort``, for steps that sort each entity's weeks, they are
+    sized by the rows of the grid instead."""
+    if to_sort:
+        tasks = max(1, math.ceil(entities.count() * cal.n_dates / SORTED_ROWS))
+        means, entities = means.repartition(tasks, member_col), entities.repartition(tasks, member_col)
     week = F.struct("date_from", *features)
     seen = means.groupBy(member_col).agg(F.collect_list(week).alias("_weeks"))
     dates = F.sequence(F.lit(cal.start), F.lit(cal.last_date), F.make_dt_interval(days=F.lit(cal.step_days)))

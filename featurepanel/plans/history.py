@@ -33,7 +33,7 @@ def trailing_feature_panel(spark: SparkSession, folder: str, root: str | None =
     each average rests on; stored and read back."""
     clean = clean_observations(checked_observations(spark, folder))
     members = table(spark, folder, "members").select("member_id")
-    panel = weekly_feature_panel(clean, members, calendar(spark, folder), PANEL_FEATURES)
+    panel = weekly_feature_panel(clean, members, calendar(spark, folder), PANEL_FEATURES, to_sort=True)
     root = root or new_workspace(spark, "trailing_panel")
     write_dataset(trailing_means(panel, PANEL_FEATURES, 13), root, "trailing_feature_panel")
     return read_dataset(spark, root, "trailing_feature_panel")
