weekly_panel_upsert: deal observations and member-weeks out fewer times

Symptom: weekly_panel_upsert shuffles far more than it reads: 561 MB for 52 MB of observations.
Evidence: The plan had 22 exchanges. Rows were dealt again by observation to find those that moved to another week, the versions were sorted twice, once for the times and once for the values of a week, and the finished panel was shuffled before it was written and twice when read.
Fix: Observations are dealt by id once for duplicates and moves, windows replace the joins of a table with itself, rows without a value of the panel's features are left out before the weeks are summed up, and the panel is written where it is and read with one shuffle. All versions of one observation now meet in one task. panel_snapshots and stream_weekly_panel use the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1022 -> 901 s, shuffle 5.70 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.02 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 738 -> 336 MB; at 6 GB of input CPU 4727 -> 3508 s, shuffle 34.67 -> 20.82 GB, spill 2.19 -> 0.00 GB, read 6.16 -> 6.14 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 805 -> 872 MB; with hot keys, at 1 GB of input CPU 880 -> 817 s, shuffle 5.33 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.99 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -64,31 +64,38 @@ def _numbers(df: DataFrame, column: str) -> list[int]:
 def _with_markers(new: DataFrame, known: DataFrame) -> DataFrame:
     """New versions, and for observations that have been in several weeks a
     marker of each version in all of their other weeks."""
-    columns = VERSION_KEY[:3] + ["since"]
-    places = known.select(columns).union(new.select(columns))
-    moved = places.groupBy("obs_id").agg(F.min("date_from").alias("a"), F.max("date_from").alias("b")).where("a != b")
-    places = places.join(moved.select("obs_id"), "obs_id", "left_semi")
-    others = places.select("obs_id", F.col("date_from").alias("_other")).distinct()
-    left = places.join(others, "obs_id").where("_other != date_from").drop("date_from").withColumnRenamed("_other", "date_from").distinct()
-    return new.withColumn("here", F.lit(True)).unionByName(left.withColumn("here", F.lit(False)), allowMissingColumns=True)
+    places = known.select(*VERSION_KEY[:3], "since").withColumn("_stored", F.lit(True))
+    versions = new.withColumn("_stored", F.lit(False)).unionByName(places, allowMissingColumns=True)
+    weeks = F.collect_set("date_from").over(Window.partitionBy("obs_id"))
+    # Rows without an id are not versions of one observation.
+    versions = versions.withColumn("_weeks", F.when(F.col("obs_id").isNull(), F.array("date_from")).otherwise(weeks))
+    placed = versions.withColumn("_week", F.explode("_weeks")).withColumn("here", F.col("_week") == F.col("date_from"))
+    content = [F.when(F.col("here"), F.col(c)).alias(c) for c in new.columns if c not in (*VERSION_KEY, "since")]
+    return placed.where("not (here and _stored)").select("obs_id", F.col("_week").alias("date_from"), "ingested_at", "since", "here", *content)
 
 
 def _changes(versions: DataFrame, first: int, features: Sequence[str]) -> DataFrame:
     """The means of each member-week that changes in version ``first`` or later,
     from each such version on.  ``versions`` holds all rows of these weeks."""
     later = Window.partitionBy("obs_id", "date_from").orderBy("ingested_at").rowsBetween(1, Window.unboundedFollowing)
-    spans = versions.withColumn("until", F.coalesce(F.min("since").over(later), F.lit(2**31 - 1)))
-    spans = spans.where("here").select(*PANEL_KEY, "feature_key", "value", "since", "until")
-    times = spans.select(*PANEL_KEY, F.explode(F.array("since", "until")).alias("at")).where(F.col("at").between(first, 2**31 - 2)).distinct()
-    usable = spans.where((F.col("since") < F.col("until")) & F.col("feature_key").isin(list(features)) & F.col("value").isNotNull() & ~F.isnan("value"))
+    spans = versions.withColumn("until", F.coalesce(F.min("since").over(later), F.lit(2**31 - 1))).where("here")
+    # Means change only where a row with a value begins or ceases to count.
+    usable = spans.where(F.col("feature_key").isin(list(features)) & F.col("value").isNotNull() & ~F.isnan("value"))
     # Rows that count for the same versions are added up first: what a member's
-    # week brings to the join is bounded by the versions, not by its rows.
+    # week brings to the next steps is bounded by the versions, not by its rows.
     sums = usable.groupBy(*PANEL_KEY, "feature_key", "since", "until").agg(F.sum("value").alias("total"), F.count("*").alias("n"))
-    t, s = times.alias("t"), sums.alias("s")
-    same = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in PANEL_KEY]
-    met = t.join(s, same[0] & same[1] & (F.col("at") >= F.col("s.since")) & (F.col("at") < F.col("s.until")), "left")
-    means = [F.try_divide(F.sum(F.when(F.col("feature_key") == f, F.col("total"))), F.sum(F.when(F.col("feature_key") == f, F.col("n")))).alias(f) for f in features]
-    return met.groupBy("t.member_id", "t.date_from", F.col("at").alias("since")).agg(*means)
+    week = Window.partitionBy(*PANEL_KEY)
+    times = F.array_union(F.collect_set("since").over(week), F.collect_set("until").over(week))
+    at, since, until = F.col("at"), F.col("since"), F.col("until")
+    counts = (at >= since) & (at < until)
+    met = sums.withColumn("_times", times).withColumn("at", F.explode("_times")).where(at.between(first, 2**31 - 2) & (counts | (at == since) | (at == until)))
+    # Dealt anew, so that no task holds the sorted weeks and the means at once.
+    met = met.select(*PANEL_KEY, "at", F.when(counts, F.col("feature_key")).alias("feature_key"), "total", "n").repartition(*PANEL_KEY, "at")
+
+    def added_up(f: str, what: str) -> Column:
+        return F.sum(F.when(F.col("feature_key") == f, F.col(what)))
+
+    return met.groupBy(*PANEL_KEY, at.alias("since")).agg(*[F.try_divide(added_up(f, "total"), added_up(f, "n")).alias(f) for f in features])
 
 
 def add_observations(tables: VersionedTables, good: DataFrame, cal: Calendar, features: Sequence[str], mark: str) -> None:
@@ -102,10 +109,12 @@ def add_observations(tables: VersionedTables, good: DataFrame, cal: Calendar, fe
     new = good.select("obs_id", "member_id", "feature_key", period_start(F.col("obs_ts"), cal).alias("date_from"), "value", "ingested_at", "since")
     new = new.where("date_from is not null")
     first_copy = F.min_by(F.struct("member_id", "feature_key", "date_from", "value", "since"), "since").alias("_row")
-    new = reliable_checkpoint(new.groupBy("obs_id", "ingested_at").agg(first_copy).select("obs_id", "ingested_at", "_row.*"))
+    # Dealt by id, so that the versions of an observation are together from here on.
+    new = new.repartition("obs_id").groupBy("obs_id", "ingested_at").agg(first_copy).select("obs_id", "ingested_at", "_row.*")
     if tables.mark is None:
         known = tables.rows("places")
     else:
+        new = reliable_checkpoint(new)
         known = tables.rows("places", _numbers(new.select(_bucket("obs_id").alias("b")), "b")).join(new.select("obs_id"), "obs_id", "left_semi")
         known = reliable_checkpoint(known)
         new = new.join(known.select("obs_id", "ingested_at"), ["obs_id", "ingested_at"], "left_anti")
@@ -119,7 +128,7 @@ def add_observations(tables: VersionedTables, good: DataFrame, cal: Calendar, fe
         {
             "observations": added,
             "places": added.where("here").withColumn(PART, _bucket("obs_id")),
-            "panel": _changes(stored.unionByName(added), first, features).withColumn(PART, F.lit(0)),
+            "panel": _changes(stored.unionByName(added), first, features),
         },
         mark,
     )
@@ -131,5 +140,5 @@ def add_observations(tables: VersionedTables, good: DataFrame, cal: Calendar, fe
 def read_panel(tables: VersionedTables, members: DataFrame, cal: Calendar, features: Sequence[str], until: int | None = None) -> DataFrame:
     """Every member and calendar date with the means as they stand now, or as
     they stood after version ``until``."""
-    means = tables.latest("panel", PANEL_KEY, until).select(*PANEL_KEY, *features)
+    means = tables.latest("panel", PANEL_KEY, until, deal_by="member_id").select(*PANEL_KEY, *features)
     return fill_weeks(means, members, cal, features)

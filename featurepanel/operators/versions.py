@@ -32,7 +32,8 @@ class VersionedTables:
 
     ``schemas`` gives the columns of each table, ``since int`` among them.  Files
     are stored by ``_part``, a number that the rows of a commit bring along and by
-    which readers can leave out what they do not need.  One writer at a time.
+    which readers can leave out what they do not need.  Rows without it are part 0
+    and are written where they are, without a shuffle.  One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, str]) -> None:
@@ -68,16 +69,22 @@ class VersionedTables:
         found = self._last()["folders"][table]
         schema = StructType.fromDDL(f"{self.schemas[table]}, {COMMIT} int, {PART} int")
         if not found:
-            return self.spark.createDataFrame([], schema)
+            # The condition tells the optimizer that there are no rows.
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
         base = f"{self.path}/{table}"
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{COMMIT}={number}" for number in found])
         return rows if parts is None else rows.where(F.col(PART).isin(list(parts)))
 
-    def latest(self, table: str, keys: Sequence[str], until: int | None = None, parts: Sequence[int] | None = None) -> DataFrame:
-        """The newest row of each key; with ``until``, as of that version."""
+    def latest(self, table: str, keys: Sequence[str], until: int | None = None, parts: Sequence[int] | None = None, deal_by: str | None = None) -> DataFrame:
+        """The newest row of each key; with ``until``, as of that version.
+
+        ``deal_by``, one of the keys, keeps its rows together, so that later steps
+        by this column need no shuffle of their own."""
         rows = self.rows(table, parts).drop(PART)
         if until is not None:
             rows = rows.where(F.col("since") <= until)
+        if deal_by is not None:
+            rows = rows.repartition(deal_by)
         rest = [c for c in rows.columns if c not in keys and c != COMMIT]
         newest = F.max_by(F.struct(*rest), F.struct("since", COMMIT)).alias("_row")
         return rows.groupBy(*keys).agg(newest).select(*keys, "_row.*")
@@ -108,8 +115,12 @@ class VersionedTables:
 
     def _write(self, rows: DataFrame, table: str, number: int) -> None:
         columns = [field.name for field in StructType.fromDDL(self.schemas[table])]
-        # Rebalancing splits a large part over several tasks and files.
-        rows.select(*columns, PART).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.path}/{table}/{COMMIT}={number}")
+        if PART in rows.columns:
+            # Rebalancing splits a large part over several tasks and files.
+            rows = rows.select(*columns, PART).hint("rebalance", PART)
+        else:
+            rows = rows.select(*columns, F.lit(0).alias(PART))
+        rows.write.partitionBy(PART).parquet(f"{self.path}/{table}/{COMMIT}={number}")
 
     def _list(self, state: dict, number: int) -> None:
         files.write_text(self.spark, f"{self.path}/commits/{number:09d}.json", json.dumps(state))

@@ -10,6 +10,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from featurepanel.operators.calendar import Calendar
+from featurepanel.operators.panel_versions import add_observations, panel_tables, read_panel
 from featurepanel.operators.versions import PART, VersionedTables
 from featurepanel.plans import merges, quality, streams
 from featurepanel.sources import files
@@ -160,6 +162,43 @@ def test_panel_equals_a_full_build_after_each_day(spark, small):
         assert _panel(merges.weekly_panel_upsert(spark, landing.path, root, until=dt.date(2021, 1, 20 + day))) == expected[day]
 
 
+def test_panel_of_odd_observations(spark):
+    cal = Calendar("weekly", dt.date(2021, 1, 7), dt.date(2021, 1, 28), 7)
+    rows = [
+        (None, 1, "feat_0", _ts(8), 1.0, _ts(9), 9),  # without an id, rows do not replace each other
+        (None, 1, "feat_0", _ts(15), 2.0, _ts(16), 16),
+        (5, None, "feat_0", _ts(8), 3.0, _ts(9), 9),
+        (6, 2, "feat_0", _ts(8), 4.0, _ts(9), 9),
+        (6, 2, "feat_0", _ts(8), 4.0, _ts(9), 9),
+        (6, 2, "other", _ts(8), 4.0, _ts(10), 10),  # the correction belongs to another feature
+        (7, 2, "other", _ts(22), 5.0, _ts(23), 23),
+        (8, 2, None, _ts(22), 5.0, _ts(23), 23),
+    ]
+    good = spark.createDataFrame(rows, "obs_id long, member_id long, feature_key string, obs_ts timestamp, value double, ingested_at timestamp, since int")
+    tables = panel_tables(spark, _folder("panel"), ["feat_0"])
+    add_observations(tables, good, cal, ["feat_0"], "1")
+    members = spark.createDataFrame([(1,), (2,), (None,)], "member_id long")
+
+    def known(until=None):
+        return {(r.member_id, r.date_from.day): r.feat_0 for r in read_panel(tables, members, cal, ["feat_0"], until).collect() if r.feat_0 is not None}
+
+    assert read_panel(tables, members, cal, ["feat_0"]).count() == 12
+    assert known(9) == {(1, 7): 1.0, (2, 7): 4.0} and known() == {(1, 7): 1.0, (1, 14): 2.0}
+    # Weeks that never had a value of the panel's features are not stored.
+    stored = tables.rows("panel").where("member_id is not null").select("member_id", F.day("date_from"), "since", "feat_0").collect()
+    assert {tuple(r) for r in stored} == {(1, 7, 9, 1.0), (1, 14, 16, 2.0), (2, 7, 9, 4.0), (2, 7, 10, None)}
+
+
+def test_panel_is_read_with_one_shuffle_of_its_rows(spark):
+    cal = Calendar("weekly", dt.date(2021, 1, 7), dt.date(2021, 1, 28), 7)
+    good = spark.createDataFrame([(1, 1, "feat_0", _ts(8), 1.0, _ts(9), 9)], "obs_id long, member_id long, feature_key string, obs_ts timestamp, value double, ingested_at timestamp, since int")
+    tables = panel_tables(spark, _folder("panel"), ["feat_0"])
+    add_observations(tables, good, cal, ["feat_0"], "1")
+    members = spark.range(3).withColumnRenamed("id", "member_id").hint("merge")
+    plan = read_panel(tables, members, cal, ["feat_0"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the panel's rows and the members
+
+
 def test_streamed_panel_takes_files_in_any_order(spark, small, monkeypatch):
     rows, root = _busy_days(), _folder("root")
     landing = Landing(spark, small)
